@@ -162,3 +162,96 @@ def visitor_features(sessions: DataFrame, count_once: bool = False) -> DataFrame
             "last_visit_unixts",
         )
     )
+
+
+def visitor_engagement(sessions: DataFrame) -> DataFrame:
+    """A roll-up that reads no hits: distinct visits and summed pageviews, seconds, transactions."""
+    narrow = sessions.select(
+        VISITOR,
+        VISIT,
+        nz("totals.pageviews").cast("long").alias("pageviews"),
+        nz("totals.timeOnSite").cast("long").alias("time_on_site_sec"),
+        nz("totals.transactions").cast("long").alias("transactions"),
+    )
+    visits = narrow.groupBy(VISITOR, VISIT).agg(
+        F.sum("pageviews").alias("pageviews"),
+        F.sum("time_on_site_sec").alias("time_on_site_sec"),
+        F.sum("transactions").alias("transactions"),
+    )
+    return visits.groupBy(VISITOR).agg(
+        F.count(F.lit(1)).alias("session_count"),
+        F.sum("pageviews").alias("total_pageviews"),
+        F.sum("time_on_site_sec").alias("total_time_on_site_sec"),
+        F.sum("transactions").alias("purchases"),
+    )
+
+
+def hit_totals(sessions: DataFrame) -> DataFrame:
+    """Per visitor over every hit of every row: funnel counts, hit count, and transactions
+    summed once per hit (a row's transactions repeat for each of its hits).
+
+    Visitors whose rows carry no hits are absent.
+    """
+    signals = session_signals(sessions, with_skus=False)
+    return (
+        signals.groupBy(VISITOR)
+        .agg(
+            F.sum("hit_count").alias("hit_count"),
+            *[F.sum(c).alias(c) for c in FUNNEL_COLUMNS],
+            F.sum(F.col("hit_count") * F.col("transactions")).alias("hit_transactions"),
+        )
+        .where(F.col("hit_count") > 0)
+    )
+
+
+def buyer_test_disagreement(sessions: DataFrame) -> DataFrame:
+    """Visitors with purchase hits but no transactions, or transactions but no purchase hits."""
+    signals = session_signals(sessions, with_skus=False)
+    per_visitor = signals.groupBy(VISITOR).agg(
+        F.sum(ACTION_PURCHASE_COLUMN).alias("purchase_hits"),
+        F.sum("transactions").alias("transactions"),
+    )
+    return per_visitor.where((F.col("purchase_hits") > 0) != (F.col("transactions") > 0))
+
+
+ACTION_PURCHASE_COLUMN = next(k for k, v in FUNNEL_ACTIONS.items() if v == ACTION_PURCHASE)
+
+
+def extra_features(sessions: DataFrame, as_of) -> DataFrame:
+    """Recency, device consistency and referrer loyalty per visitor.
+
+    One grouping-sets aggregation counts rows per (visitor, device) and per
+    (visitor, source) and takes each visitor's latest date; a second
+    aggregation turns the counts into the share of the most frequent value.
+    """
+    narrow = sessions.select(
+        VISITOR,
+        "session_date",
+        F.col("device.deviceCategory").alias("device_category"),
+        F.col("trafficSource.source").alias("source"),
+    )
+    counted = narrow.groupingSets(
+        [[VISITOR, "device_category"], [VISITOR, "source"], [VISITOR]],
+        VISITOR,
+        "device_category",
+        "source",
+    ).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("session_date").alias("last_date"),
+        F.grouping_id().alias("gid"),
+    )
+    # grouping_id bits: device_category is bit 1, source is bit 0 (1 = aggregated away).
+    device_set = (F.col("gid") == 1) & F.col("device_category").isNotNull()
+    source_set = (F.col("gid") == 2) & F.col("source").isNotNull()
+    visitor_set = F.col("gid") == 3
+    return counted.groupBy(VISITOR).agg(
+        F.datediff(F.lit(as_of), F.max(F.when(visitor_set, F.col("last_date")))).cast("long").alias(
+            "days_since_last_visit"
+        ),
+        ratio(F.max(F.when(device_set, F.col("rows"))), F.sum(F.when(device_set, F.col("rows")))).alias(
+            "device_consistency"
+        ),
+        ratio(F.max(F.when(source_set, F.col("rows"))), F.sum(F.when(source_set, F.col("rows")))).alias(
+            "source_loyalty"
+        ),
+    )
