@@ -72,4 +72,4 @@ def fixed_two_places(x: ColumnOrName) -> Column:
     v = _col(x).cast("double")
     eighths = v * F.lit(8.0)
     exact_tie = (eighths == F.floor(eighths)) & (F.pmod(F.floor(eighths), F.lit(2)) == 1)
-    return F.when(exact_tie, F.format_string("%.2f", v)).otherwise(F.format_number(v, "0.00"))
+    return F.when(exact_tie, F.format_string("%.2f", v)).otherwise(F.call_function("format_number", v, F.lit("0.00")))

@@ -1,0 +1,18 @@
+"""Size-checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a broadcast side may hold; above it the join shuffles instead.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting that it holds at most ``max_rows``.
+
+    The count stops early: it reads at most ``max_rows + 1`` rows.
+    """
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df
