@@ -7,6 +7,7 @@ session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -40,6 +41,11 @@ def run_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/leadlens/{name}/{uuid.uuid4().hex}"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """A stable folder for a table that reruns update in place."""
-    return f"{checkpoint_root(spark)}/leadlens/tables/{name}"
+def table_path(spark: SparkSession, name: str, scope: str = "") -> str:
+    """A stable folder for a table that reruns update in place.
+
+    ``scope`` (for example the input folder) keeps tables built from
+    different inputs apart.
+    """
+    tag = hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/leadlens/tables/{tag}/{name}"
