@@ -34,12 +34,14 @@ def with_positions(
     by: Sequence[str] = (),
     stats_of: str | None = None,
     ranges: int | None = None,
+    keep_range: bool = False,
 ) -> DataFrame:
     """Add ``row_position`` (0-based, ascending by ``order`` within each ``by`` group)
     and ``group_rows``; with ``stats_of``, also that column's ``group_min`` and ``group_max``.
 
     ``by + order`` must identify a row uniquely for the positions to be a
-    total order.
+    total order. ``keep_range`` keeps ``_range`` and ``_local``: the stored
+    range of each row and its index inside it.
     """
     by, order = list(by), list(order)
     keys = by + order
@@ -76,9 +78,8 @@ def with_positions(
     )
     joined = tagged.join(F.broadcast(offsets), ["_range", *by])
     position = F.col("_before_group") + F.col("_local") - F.col("_before_in_range")
-    return joined.withColumn("row_position", position).drop(
-        "_range", "_local", "_before_in_range", "_before_group"
-    )
+    dropped = ["_before_in_range", "_before_group"] + ([] if keep_range else ["_range", "_local"])
+    return joined.withColumn("row_position", position).drop(*dropped)
 
 
 def ntile_of(position: Column, rows: Column, n: int) -> Column:
