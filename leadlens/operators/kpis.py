@@ -43,16 +43,26 @@ def baseline_kpis(sessions: DataFrame, by: Sequence[Column | str] = ()) -> DataF
         F.sum("_rev").alias("_revenue_micros"),
         F.sum("_tos").alias("_seconds"),
     )
-    revenue = F.col("_revenue_micros").cast("double") / F.lit(1e6)
-    return agg.select(
-        *group_cols,
-        "total_sessions",
-        "total_users",
-        F.coalesce("_conversions", F.lit(0)).cast("long").alias("total_conversions"),
-        round_half_away(F.lit(100.0) * ratio("_conversions", "total_sessions"), 4).alias("conversion_rate_pct"),
-        round_half_away(ratio(revenue, F.nullif(F.col("_conversions"), F.lit(0))), 2).alias(
+    return agg.select(*group_cols, *kpi_measures())
+
+
+def kpi_measures(
+    sessions: str = "total_sessions",
+    users: str = "total_users",
+    conversions: str = "_conversions",
+    revenue_micros: str = "_revenue_micros",
+    seconds: str = "_seconds",
+) -> list[Column]:
+    """The seven KPI columns from summed counts; shared by the batch and streaming jobs."""
+    revenue = F.col(revenue_micros).cast("double") / F.lit(1e6)
+    return [
+        F.col(sessions).cast("long").alias("total_sessions"),
+        F.col(users).cast("long").alias("total_users"),
+        F.coalesce(F.col(conversions), F.lit(0)).cast("long").alias("total_conversions"),
+        round_half_away(F.lit(100.0) * ratio(conversions, sessions), 4).alias("conversion_rate_pct"),
+        round_half_away(ratio(revenue, F.nullif(F.col(conversions), F.lit(0))), 2).alias(
             "average_order_value_usd"
         ),
-        round_half_away(ratio("_seconds", "total_sessions"), 1).alias("average_session_duration_sec"),
+        round_half_away(ratio(seconds, sessions), 1).alias("average_session_duration_sec"),
         round_half_away(revenue, 2).alias("total_revenue_usd"),
-    )
+    ]
