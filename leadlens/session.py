@@ -47,5 +47,5 @@ def table_path(spark: SparkSession, name: str, scope: str = "") -> str:
     ``scope`` (for example the input folder) keeps tables built from
     different inputs apart.
     """
-    tag = hashlib.sha1(scope.encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(scope.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/leadlens/tables/{tag}/{name}"
