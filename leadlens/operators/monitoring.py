@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadlens.config import TIER_1, TIER_3, TIERS, Tier
 from leadlens.functions import nz, ratio, round_half_away
+from leadlens.operators.sizing import broadcast_if_small
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -129,11 +130,42 @@ def day_coverage(sessions: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     return joined.select("session_date", sessions_col.alias("sessions"), (sessions_col == 0).alias("empty"))
 
 
-def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact sessions and HyperLogLog++ distinct visitors per (date, traffic source)."""
-    return sessions.groupBy("session_date", F.col("trafficSource.source").alias("source")).agg(
+def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
+    """Exact sessions and estimated distinct visitors per (date, traffic source).
+
+    Spark's HyperLogLog++ keeps dense registers, so a single register
+    collision in a group of a few visitors is already an error of several
+    percent. Groups whose sketch estimates fewer than ``exact_below``
+    visitors are therefore counted exactly - their distinct (group, visitor)
+    pairs are few by construction - and larger groups keep the sketch,
+    whose standard error is ``rsd``.
+    """
+    keyed = sessions.select(
+        "session_date", F.col("trafficSource.source").alias("source"), F.col("fullVisitorId")
+    )
+    sketch = keyed.groupBy("session_date", "source").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("fullVisitorId", rsd).cast("double").alias("approx_visitors"),
+        F.approx_count_distinct("fullVisitorId", rsd).alias("_estimate"),
+    )
+    small = sketch.where(F.col("_estimate") < exact_below).select(
+        F.col("session_date").alias("_d"), F.col("source").alias("_s")
+    )
+    small = broadcast_if_small(small)
+    same_group = (keyed["session_date"] == small["_d"]) & keyed["source"].eqNullSafe(small["_s"])
+    exact = (
+        keyed.join(small, same_group, "left_semi")
+        .distinct()
+        .groupBy(F.col("session_date").alias("_d"), F.col("source").alias("_s"))
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    joined = sketch.join(
+        exact, (sketch["session_date"] == exact["_d"]) & sketch["source"].eqNullSafe(exact["_s"]), "left"
+    )
+    return joined.select(
+        "session_date",
+        "source",
+        "sessions",
+        F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("approx_visitors"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,8 +61,14 @@ def run(
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A stored table, or an empty frame of ``schema`` before its first write."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+
+
+def with_batch_id(schema: T.StructType) -> T.StructType:
+    """The schema of a table written by :func:`write_batch_partition`."""
+    return T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType(), True)])

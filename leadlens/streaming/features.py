@@ -16,7 +16,13 @@ from leadlens import schemas
 from leadlens.config import DateRange
 from leadlens.functions import ratio
 from leadlens.operators.features import FEATURE_COLUMNS, FUNNEL_COLUMNS, VISIT, VISITOR, session_signals
-from leadlens.streaming.common import read_stream, run, write_batch_partition
+from leadlens.streaming.common import (
+    read_parquet_or_empty,
+    read_stream,
+    run,
+    with_batch_id,
+    write_batch_partition,
+)
 
 DEFAULT_BUCKETS = 64
 
@@ -95,15 +101,17 @@ def start_visitor_features(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("session_date").between(F.lit(window.start), F.lit(window.end)))
-        write_batch_partition(visit_partials(rows, buckets), visits_path, batch_id, ("bucket",))
-        write_batch_partition(sku_partials(rows, buckets), skus_path, batch_id, ("bucket",))
-        visits = spark.read.parquet(visits_path)
+        new_visits, new_skus = visit_partials(rows, buckets), sku_partials(rows, buckets)
+        write_batch_partition(new_visits, visits_path, batch_id, ("bucket",))
+        write_batch_partition(new_skus, skus_path, batch_id, ("bucket",))
+        visits = read_parquet_or_empty(spark, visits_path, with_batch_id(new_visits.schema))
+        skus = read_parquet_or_empty(spark, skus_path, with_batch_id(new_skus.schema))
         touched = visits.where(F.col("batch_id") == batch_id).select("bucket").distinct()
         # At most ``buckets`` rows; the semi-joins prune the partial scans to touched buckets.
         touched = F.broadcast(touched)
         features = features_from_partials(
             visits.join(touched, "bucket", "left_semi"),
-            spark.read.parquet(skus_path).join(touched, "bucket", "left_semi"),
+            skus.join(touched, "bucket", "left_semi"),
         )
         (
             features.write.mode("overwrite")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlens import schemas
 from leadlens.functions import nz
 from leadlens.operators.kpis import kpi_measures
-from leadlens.streaming.common import read_stream, run, write_batch_partition
+from leadlens.streaming.common import read_parquet_or_empty, read_stream, run, with_batch_id, write_batch_partition
 
 KPI_SCHEMA = (
     "session_date date, total_sessions bigint, total_users bigint, total_conversions bigint, "
@@ -49,8 +49,9 @@ def start_daily_kpis(
     partials_path, kpis_path = f"{state}/partials", f"{state}/kpis"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(daily_partials(batch), partials_path, batch_id, ("session_date",))
-        stored = spark.read.parquet(partials_path)
+        partials = daily_partials(batch)
+        write_batch_partition(partials, partials_path, batch_id, ("session_date",))
+        stored = read_parquet_or_empty(spark, partials_path, with_batch_id(partials.schema))
         touched = stored.where(F.col("batch_id") == batch_id).select("session_date").distinct()
         # The join on the partition column lets the scan skip untouched dates.
         affected = stored.join(F.broadcast(touched), "session_date", "left_semi")
