@@ -28,13 +28,15 @@ def _action_count(code: str) -> Column:
 
 
 def _breadth_skus() -> Column:
-    qualifying = F.filter(
-        F.col("hits"),
-        lambda h: h["eCommerceAction"]["action_type"].isin(*BREADTH_ACTIONS),
-    )
-    per_hit = F.transform(
-        qualifying,
-        lambda h: F.coalesce(h["product"]["productSKU"], F.array().cast("array<string>")),
+    # Both inputs are field paths, so the scan reads only the action type and the
+    # product structs of each hit; a lambda over whole hits would read every leaf.
+    actions = F.col("hits.eCommerceAction.action_type")
+    products = F.col("hits.product")
+    empty = F.array().cast("array<string>")
+    per_hit = F.zip_with(
+        actions,
+        products,
+        lambda a, p: F.when(a.isin(*BREADTH_ACTIONS), F.coalesce(p["productSKU"], empty)).otherwise(empty),
     )
     return F.filter(F.flatten(per_hit), lambda s: s.isNotNull())
 
@@ -88,7 +90,8 @@ def visit_funnel_counts(sessions: DataFrame) -> DataFrame:
 
 def product_breadth(signals: DataFrame) -> DataFrame:
     """Exact count of distinct qualifying SKUs per visitor (text compared exactly)."""
-    pairs = signals.select(VISITOR, F.explode("skus").alias("sku")).distinct()
+    # explode_outer keeps Catalyst from re-evaluating the SKU expression in an inferred filter.
+    pairs = signals.select(VISITOR, F.explode_outer("skus").alias("sku")).where(F.col("sku").isNotNull()).distinct()
     return pairs.groupBy(VISITOR).agg(F.count(F.lit(1)).alias("unique_products_viewed"))
 
 

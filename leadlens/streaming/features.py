@@ -46,7 +46,7 @@ def visit_partials(sessions: DataFrame, buckets: int) -> DataFrame:
 
 def sku_partials(sessions: DataFrame, buckets: int) -> DataFrame:
     signals = session_signals(sessions)
-    return signals.select(_bucket(buckets), VISITOR, F.explode("skus").alias("sku")).distinct()
+    return signals.select(_bucket(buckets), VISITOR, F.explode_outer("skus").alias("sku")).where(F.col("sku").isNotNull()).distinct()
 
 
 def features_from_partials(visits: DataFrame, skus: DataFrame) -> DataFrame:

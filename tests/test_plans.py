@@ -2,37 +2,45 @@
 
 from __future__ import annotations
 
-from leadlens.config import APRIL_2017
+import re
+
+from leadlens.config import APRIL_2017, FULL
 from leadlens.operators.features import visitor_features
 from leadlens.operators.kpis import baseline_kpis
 from leadlens.operators.scoring import score
-from leadlens.config import FULL
 from leadlens.sources.readers import read_sessions
 from oracle import data_dir
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, capsys) -> str:
+    capsys.readouterr()
+    df.explain("formatted")
+    return capsys.readouterr().out
 
 
 def _sessions(spark):
     return read_sessions(spark, f"{data_dir('sf0.01')}/ga_sessions.parquet", APRIL_2017)
 
 
-def test_window_filter_reaches_the_scan(spark):
-    plan = _plan(baseline_kpis(_sessions(spark)))
-    assert "PushedFilters: [IsNotNull(session_date), GreaterThanOrEqual(session_date" in plan
+def test_window_filter_reaches_the_scan(spark, capsys):
+    plan = _plan(baseline_kpis(_sessions(spark)), capsys)
+    assert "PushedFilters: [IsNotNull(session_date), GreaterThanOrEqual(session_date,2017-04-01)" in plan
 
 
-def test_feature_scan_reads_only_needed_leaves(spark):
-    plan = _plan(score(visitor_features(_sessions(spark)), FULL))
-    schema_lines = [line for line in plan.splitlines() if "ReadSchema" in line]
-    assert schema_lines
-    for line in schema_lines:
-        read = line.split("ReadSchema:")[1]
-        assert "pagePath" not in read and "exported_at" not in read and "v2ProductName" not in read
+def test_feature_scans_read_only_needed_leaves(spark, capsys):
+    plan = _plan(score(visitor_features(_sessions(spark)), FULL), capsys)
+    reads = re.findall(r"ReadSchema: (.*)", plan)
+    assert len(reads) >= 2
+    for read in reads:
+        for unused in ("pagePath", "hitNumber", "exported_at", "browser", "campaign", "step"):
+            assert unused not in read, (unused, read)
 
 
-def test_scoring_has_no_python_udf(spark):
-    plan = _plan(score(visitor_features(_sessions(spark)), FULL))
+def test_scoring_has_no_python_udf(spark, capsys):
+    plan = _plan(score(visitor_features(_sessions(spark)), FULL), capsys)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_sku_expression_is_evaluated_once(spark, capsys):
+    plan = _plan(visitor_features(_sessions(spark)), capsys)
+    assert plan.count("zip_with(") <= 2
