@@ -170,12 +170,15 @@ def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01, exact_below: i
 
 
 def signal_density(conversions: DataFrame, clicks: DataFrame, threshold: int = 30) -> DataFrame:
-    """Distinct conversions per (keyword, UTC month) of clicks matched on gclid."""
-    # Copies of a click share its gclid; keep one row per click.
-    click_keywords = clicks.select("gclid", "keyword").dropDuplicates(["gclid"])
+    """Distinct conversions per (keyword, UTC month) of clicks matched on gclid.
+
+    Copies of a click share its gclid and keyword, so they cannot change a
+    distinct count of conversions; the click table is joined as it is rather
+    than shuffled once more to remove them.
+    """
     matched = conversions.where(F.col("gclid").isNotNull()).select(
         "conversion_id", "gclid", "conversion_time"
-    ).join(click_keywords, "gclid")
+    ).join(clicks.select("gclid", "keyword"), "gclid")
     per_month = matched.groupBy(
         "keyword", F.trunc(utc_date(F.col("conversion_time")), "month").alias("month")
     ).agg(F.count_distinct("conversion_id").alias("conversions"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.config import APRIL_2017, CART_CHECKOUT, HOLDOUT_OUTCOME, HOLDOUT_SCORING, ScoringModel
@@ -86,6 +86,28 @@ def holdout_report(deciles: DataFrame) -> DataFrame:
     )
 
 
+def holdout_gains_of(deciles: DataFrame) -> DataFrame:
+    """Gain curve: share of users and of converters in the top deciles, best first.
+
+    ``deciles`` has at most one row per decile, so the ordered windows run over
+    a table of at most ten rows.
+    """
+    best_first = Window.orderBy(F.col("decile").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy()
+    users = F.sum("scored_users").over(best_first)
+    converters = F.sum("converters").over(best_first)
+    users_pct = F.lit(100.0) * ratio(users, F.sum("scored_users").over(everything))
+    converters_pct = F.lit(100.0) * ratio(converters, F.sum("converters").over(everything))
+    return deciles.select(
+        "decile",
+        "scored_users",
+        "converters",
+        round_half_away(users_pct, 2).alias("cumulative_users_pct"),
+        round_half_away(converters_pct, 2).alias("cumulative_converters_pct"),
+        round_half_away(ratio(converters_pct, users_pct), 3).alias("cumulative_lift"),
+    )
+
+
 def lift_gate_of(deciles: DataFrame, ratio_needed: float = 3.0, top: int = 10, bottom: int = 1) -> DataFrame:
     """Pass, block, or report no evidence, from the top and bottom deciles' purchase rates."""
     rate = F.lit(100.0) * ratio("converters", "scored_users")
@@ -131,6 +153,11 @@ def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_report(_holdout(spark, data_dir))
 
 
+def holdout_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative share of April 21-30 converters captured by the top April 1-20 deciles."""
+    return holdout_gains_of(_holdout(spark, data_dir))
+
+
 def lift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block the export when the top decile converts at under three times the bottom one."""
     return lift_gate_of(_holdout(spark, data_dir))
