@@ -33,6 +33,16 @@ def tier_rank(tier: Column, config: ActivationConfig) -> Column:
     return expr
 
 
+def filter_min_tier(scored: DataFrame, config: ActivationConfig = ActivationConfig(),
+                    strict: bool = True) -> DataFrame:
+    """Keep rows whose tier ranks at or above the minimum; an unknown tier raises when strict."""
+    rank = tier_rank(F.col("activation_tier"), config)
+    if strict:
+        rank = F.coalesce(rank, F.raise_error(F.concat(
+            F.lit("unknown activation tier: "), F.coalesce(F.col("activation_tier"), F.lit("NULL")))))
+    return scored.where(rank >= F.lit(config.tier_rank(config.min_tier)))
+
+
 def reject_reason(config: ActivationConfig) -> Column:
     """First failing check of a row whose tier passed; NULL when the row is valid."""
     vid = F.col("fullVisitorId")

@@ -68,6 +68,46 @@ def session_signals(
     return sessions.select(*cols)
 
 
+def flatten_sessions(sessions: DataFrame) -> DataFrame:
+    """Session rows with nested totals lifted (NULL as 0), plus device, source, medium and revenue."""
+    return sessions.select(
+        VISITOR,
+        VISIT,
+        "session_date",
+        "visitStartTime",
+        nz("totals.pageviews").cast("long").alias("pageviews"),
+        nz("totals.timeOnSite").cast("long").alias("time_on_site_sec"),
+        nz("totals.transactions").cast("long").alias("transactions"),
+        nz("totals.bounces").cast("long").alias("bounces"),
+        nz("totals.transactionRevenue").cast("long").alias("revenue_micros"),
+        F.col("device.deviceCategory").alias("device_category"),
+        F.col("trafficSource.source").alias("source"),
+        F.col("trafficSource.medium").alias("medium"),
+    )
+
+
+def explode_hits(sessions: DataFrame, products: bool = False) -> DataFrame:
+    """One row per hit (action type), or per hit and product (with SKU).
+
+    Inner semantics: a session with an empty or NULL ``hits`` array, or a hit
+    without products, yields no rows. The jobs count hits with array
+    expressions instead; this form serves ad-hoc hit-level analysis.
+    """
+    hits = sessions.select(
+        VISITOR, VISIT, "session_date", "totals", F.explode("hits").alias("hit")
+    )
+    flat = hits.select(
+        VISITOR, VISIT, "session_date", "totals", F.col("hit.eCommerceAction.action_type").alias("action_type"),
+        F.col("hit.product").alias("_products"),
+    )
+    if not products:
+        return flat.drop("_products")
+    return flat.select(
+        VISITOR, VISIT, "session_date", "totals", "action_type",
+        F.explode("_products.productSKU").alias("productSKU"),
+    )
+
+
 def visit_rollup(signals: DataFrame) -> DataFrame:
     """Pool the rows of each (visitor, visit): row count, summed totals and funnel counts."""
     return signals.groupBy(VISITOR, VISIT).agg(

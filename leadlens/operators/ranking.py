@@ -143,6 +143,29 @@ def percentile_rank(
     return joined.withColumn(out, value).drop("_lower")
 
 
+def select_top_deciles(ranked: DataFrame, minimum: int = 9, decile_col: str = "score_decile",
+                       label: str = TIERS[0].name) -> DataFrame:
+    """Keep deciles ``minimum`` and up, labelled with the top tier."""
+    return ranked.where(F.col(decile_col) >= minimum).withColumn("activation_tier", F.lit(label))
+
+
+def score_bounds(scored: DataFrame, score_col: str = "raw_score", by: Sequence[str] = ()) -> DataFrame:
+    """Minimum and maximum score per group (one row without groups); a partial aggregation."""
+    grouped = scored.groupBy(*by) if by else scored.groupBy()
+    return grouped.agg(F.min(score_col).alias("group_min"), F.max(score_col).alias("group_max"))
+
+
+def tier_distribution(tiered: DataFrame, tier_col: str = "activation_tier") -> DataFrame:
+    """Users per tier and their share of all rows, rounded to two places half away from zero."""
+    from leadlens.functions import ratio, round_half_away
+
+    counts = tiered.groupBy(tier_col).agg(F.count(F.lit(1)).alias("user_count"))
+    total = tiered.agg(F.count(F.lit(1))).scalar()
+    return counts.select(
+        tier_col, "user_count", round_half_away(F.lit(100.0) * ratio("user_count", total), 2).alias("share_pct")
+    )
+
+
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a parallel take-ordered."""
     return df.orderBy(*order).limit(k)

@@ -49,9 +49,12 @@ def exclude_converters(features: DataFrame, buyer_test: str | None) -> DataFrame
     return features.where(buyer_filter(buyer_test))
 
 
+def positive_scores(scored: DataFrame, column: str = "raw_score") -> DataFrame:
+    """Drop scores at or below zero before bounds and ranks are taken."""
+    return scored.where(F.col(column) > 0)
+
+
 def score(features: DataFrame, model: ScoringModel, column: str = "raw_score") -> DataFrame:
     """Exclude buyers, add the unrounded score, and keep positive scores if the model says so."""
     scored = exclude_converters(features, model.buyer_test).withColumn(column, score_column(model))
-    if model.positive_only:
-        scored = scored.where(F.col(column) > 0)
-    return scored
+    return positive_scores(scored, column) if model.positive_only else scored

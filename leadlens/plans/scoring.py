@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadlens.config import APRIL_2017, EXPORT, FULL, TIERS, DateRange, ScoringModel, Tier
 from leadlens.functions import round_half_away
 from leadlens.operators.features import visitor_features
-from leadlens.operators.ranking import assign_deciles, tier_of
+from leadlens.operators.ranking import assign_deciles, select_top_deciles, tier_of
 from leadlens.operators.scoring import score
 from leadlens.session import run_path
 from leadlens.sources.readers import read_sessions
@@ -107,11 +107,11 @@ def export_audience_of(sessions: DataFrame, ranges: int | None = None) -> DataFr
     """Top two deciles under the export formula, with the last visit as a UTC instant."""
     scored = score(visitor_features(sessions), EXPORT)
     ranked = rank_scored(scored, ranges=ranges)
-    return ranked.where(F.col("score_decile") >= 9).select(
+    return select_top_deciles(ranked, 9).select(
         "fullVisitorId",
         "propensity_score",
         F.timestamp_seconds("last_visit_unixts").alias("last_visit_timestamp"),
-        F.lit(TIERS[0].name).alias("activation_tier"),
+        "activation_tier",
     )
 
 

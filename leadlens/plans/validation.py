@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.config import APRIL_2017, CART_CHECKOUT, HOLDOUT_OUTCOME, HOLDOUT_SCORING, ScoringModel
 from leadlens.functions import nz, ratio, round_half_away
 from leadlens.operators.features import hit_totals, visitor_engagement
-from leadlens.operators.ranking import assign_deciles, tier_of, top_k
+from leadlens.operators.ranking import assign_deciles, tier_distribution, tier_of, top_k
 from leadlens.operators.scoring import score_column
 from leadlens.sources.readers import read_sessions
 
@@ -44,15 +44,7 @@ def tier_check_of(sessions: DataFrame, model: ScoringModel = CART_CHECKOUT) -> D
     visitors = hit_totals(sessions).where(F.col("hit_transactions") == 0)
     scored = visitors.withColumn("raw_score", score_column(model))
     ranked = assign_deciles(scored)
-    tiered = ranked.withColumn("activation_tier", tier_of(F.col("score_decile")))
-    counts = tiered.groupBy("activation_tier").agg(
-        F.count(F.lit(1)).alias("user_count"), F.max("group_rows").alias("_all")
-    )
-    return counts.select(
-        "activation_tier",
-        "user_count",
-        round_half_away(F.lit(100.0) * ratio("user_count", "_all"), 2).alias("share_pct"),
-    )
+    return tier_distribution(ranked.withColumn("activation_tier", tier_of(F.col("score_decile"))))
 
 
 def holdout_deciles(
@@ -61,17 +53,29 @@ def holdout_deciles(
     """Per score decile of the scoring window: users and converters in the outcome window."""
     scored = hit_totals(scoring_sessions).withColumn("raw_score", score_column(model))
     ranked = assign_deciles(scored).select("fullVisitorId", F.col("score_decile").alias("decile"))
-    buyers = (
-        outcome_sessions.select("fullVisitorId", nz("totals.transactions").alias("tx"))
-        .groupBy("fullVisitorId")
-        .agg(F.sum("tx").alias("tx"))
-        .where(F.col("tx") > 0)
-        .select("fullVisitorId", F.lit(True).alias("converted"))
+    return decile_conversion(attach_outcomes(ranked, holdout_purchases(outcome_sessions)))
+
+
+def holdout_purchases(outcome_sessions: DataFrame) -> DataFrame:
+    """Transactions per visitor in the outcome window (NULL as 0)."""
+    return outcome_sessions.select("fullVisitorId", nz("totals.transactions").alias("tx")).groupBy(
+        "fullVisitorId"
+    ).agg(F.sum("tx").alias("transactions"))
+
+
+def attach_outcomes(ranked: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Left-join later purchases; no match means no purchase; outcome-only visitors are ignored."""
+    buyers = outcomes.where(F.col("transactions") > 0).select("fullVisitorId", F.lit(True).alias("converted"))
+    return ranked.join(buyers, "fullVisitorId", "left").withColumn(
+        "converted", F.coalesce(F.col("converted"), F.lit(False))
     )
-    labelled = ranked.join(buyers, "fullVisitorId", "left")
+
+
+def decile_conversion(labelled: DataFrame) -> DataFrame:
+    """Scored users and converters per decile."""
     return labelled.groupBy("decile").agg(
         F.count(F.lit(1)).alias("scored_users"),
-        F.count_if(F.col("converted").isNotNull()).alias("converters"),
+        F.count_if(F.col("converted")).alias("converters"),
     )
 
 
