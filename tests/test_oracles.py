@@ -27,8 +27,8 @@ def _jobs():
 
 JOBS = _jobs()
 NAMES = sorted(JOBS)
-# Queries whose oracle is also checked on the small table with nulls and repeats.
-ODD = [n for n in NAMES if n not in ("rolling_scores", "merge_current_scores", "volume_anomalies")]
+# Every oracle is also checked on the small table with nulls, repeats and reused keys.
+ODD = NAMES
 
 
 def test_every_statement_has_a_job():
