@@ -1,8 +1,8 @@
 """Frozen configuration objects: date windows, scoring models, tiers, activation.
 
 Weights, caps, tier bands and activation defaults are data, not code: every
-operator takes them as parameters, and the presets below are the three score
-formulas of the original lead-scoring job.
+operator takes them as parameters, and the presets below are the three standard
+score formulas.
 """
 
 from __future__ import annotations
@@ -90,7 +90,7 @@ class ScoringModel:
         return tuple(t.feature for t in self.terms)
 
 
-# The three score formulas of the original job, terms in order of addition.
+# The three standard score formulas, terms in order of addition.
 FULL = ScoringModel(
     "FULL",
     (
