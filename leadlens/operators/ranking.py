@@ -125,22 +125,78 @@ def assign_tiers(ranked: DataFrame, decile_col: str = "score_decile", tiers: Seq
     return ranked.withColumn(out, tier_of(F.col(decile_col), tiers))
 
 
+def with_previous(positioned: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``_prev_<c>`` for each column: its value on the previous row of the total order,
+    and ``_has_prev``, false only on the first row.
+
+    Needs the ``_range`` and ``_local`` kept by :func:`with_positions`. Inside
+    a range the previous row is a ``lag``; the first row of a range takes the
+    last row of the nearest earlier non-empty range from a table with one row
+    per range.
+    """
+    lasts = positioned.groupBy("_range").agg(
+        F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("_local")).alias("_last")
+    )
+    carried = lasts.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carried"))
+    in_range = Window.partitionBy("_range").orderBy("_local")
+    joined = positioned.join(F.broadcast(carried), "_range")
+    prev = [F.coalesce(F.lag(c).over(in_range), F.col(f"_carried.{c}")).alias(f"_prev_{c}") for c in cols]
+    has_prev = F.lag(F.lit(True)).over(in_range).isNotNull() | F.col("_carried").isNotNull()
+    return joined.select(*positioned.columns, *prev, has_prev.alias("_has_prev"))
+
+
+def with_run_starts(flagged: DataFrame, flag_col: str, carry: str, out: str) -> DataFrame:
+    """Add ``out``: the value of ``carry`` on the latest row at or before this one whose
+    ``flag_col`` is true, in the total order of :func:`with_positions`.
+
+    A running maximum inside each range, plus a carry from earlier ranges
+    taken from a table with one row per range. ``carry`` must not decrease
+    along the order (a position does not).
+    """
+    marked = flagged.withColumn("_mark", F.when(F.col(flag_col), F.col(carry)))
+    per_range = marked.groupBy("_range").agg(F.max("_mark").alias("_range_max"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carries = per_range.select("_range", F.max("_range_max").over(earlier).alias("_carry"))
+    running = Window.partitionBy("_range").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        marked.join(F.broadcast(carries), "_range")
+        .withColumn(out, F.coalesce(F.max("_mark").over(running), F.col("_carry")))
+        .drop("_mark", "_carry")
+    )
+
+
 def percentile_rank(
-    ranked: DataFrame, score_col: str = "raw_score", by: Sequence[str] = (), out: str = "percentile_rank"
+    scored: DataFrame,
+    score_col: str = "raw_score",
+    id_col: str = "fullVisitorId",
+    by: Sequence[str] = (),
+    out: str = "percentile_rank",
+    ranges: int | None = None,
 ) -> DataFrame:
-    """``(rows with a strictly lower score) / (N - 1)``, 0.0 for a single row.
+    """``(rows with a strictly lower score) / (N - 1)`` per group, 0.0 for a single row.
 
-    Needs the ``row_position`` and ``group_rows`` of :func:`with_positions`
-    ordered by the score. The first position of each distinct score is found
-    with a partial aggregation and joined back; a hot score is split by the
-    adaptive skew-join handling.
+    Rows are put in (group, score, id) order by :func:`with_positions`. A tie
+    run starts where the group or the score differs from the previous row;
+    the number of lower scores is the position of the run's first row. No
+    join on the score is needed, so a score shared by a third of all rows is
+    still spread over the ranges.
     """
-    firsts = ranked.groupBy(*by, score_col).agg(F.min("row_position").alias("_lower"))
-    joined = ranked.join(firsts, [*by, score_col])
+    by = list(by)
+    positioned = with_positions(scored, [score_col, id_col], by, ranges=ranges, keep_range=True)
+    keys = [*by, score_col]
+    with_prev = with_previous(positioned, keys)
+    differs = F.lit(False)
+    for k in keys:
+        differs = differs | ~F.col(f"_prev_{k}").eqNullSafe(F.col(k))
+    starts = with_prev.withColumn("_first", ~F.col("_has_prev") | differs)
+    # A global, non-decreasing order value: range first, then the index inside it.
+    starts = starts.withColumn("_order", F.struct("_range", "_local", "row_position"))
+    runs = with_run_starts(starts, "_first", "_order", "_run")
     value = F.when(F.col("group_rows") <= 1, F.lit(0.0)).otherwise(
-        F.col("_lower").cast("double") / (F.col("group_rows") - F.lit(1)).cast("double")
+        F.col("_run.row_position").cast("double") / (F.col("group_rows") - F.lit(1)).cast("double")
     )
-    return joined.withColumn(out, value).drop("_lower")
+    helper = ["_range", "_local", "_first", "_order", "_run", "_has_prev"] + [f"_prev_{k}" for k in keys]
+    return runs.withColumn(out, value).drop(*helper)
 
 
 def select_top_deciles(ranked: DataFrame, minimum: int = 9, decile_col: str = "score_decile",

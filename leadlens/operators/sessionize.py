@@ -12,11 +12,11 @@ range plus a carry from earlier ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions import epoch_seconds_ntz
-from leadlens.operators.ranking import with_positions
+from leadlens.operators.ranking import with_positions, with_previous, with_run_starts
 
 # Action code of an event: its type and value threshold (value >= threshold).
 EVENT_ACTIONS = (
@@ -69,37 +69,14 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, ranges: int | None =
     # Everything after (user, time, event id) only makes the order of repeated events total.
     order = ["user_id", "ts", "event_id", "event_type", "value", "props"]
     positioned = with_positions(keyed, order, ranges=ranges, keep_range=True)
-
-    # Last row of every range; the previous row of a range's first row is the
-    # last row of the nearest earlier range (the table has one row per range).
-    lasts = positioned.groupBy("_range").agg(
-        F.max_by(F.struct("user_id", "sec"), F.col("_local")).alias("_last"),
-    )
-    carry_w = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = lasts.select(
-        "_range",
-        F.last("_last", ignorenulls=True).over(Window.orderBy("_range").rowsBetween(-1, -1)).alias("_prev_last"),
-    )
-    in_range = Window.partitionBy("_range").orderBy("_local")
-    with_prev = positioned.join(F.broadcast(carried), "_range").select(
-        "*",
-        F.coalesce(F.lag("user_id").over(in_range), F.col("_prev_last.user_id")).alias("_prev_user"),
-        F.coalesce(F.lag("sec").over(in_range), F.col("_prev_last.sec")).alias("_prev_sec"),
-    )
+    with_prev = with_previous(positioned, ["user_id", "sec"])
     is_start = (
-        F.col("_prev_user").isNull()
-        | (F.col("_prev_user") != F.col("user_id"))
+        ~F.col("_has_prev")
+        | (F.col("_prev_user_id") != F.col("user_id"))
         | ((F.col("sec") - F.col("_prev_sec")) > F.lit(gap_seconds))
     )
-    flagged = with_prev.withColumn("_start_pos", F.when(is_start, F.col("row_position")))
-    running = Window.partitionBy("_range").orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
-    range_max = flagged.groupBy("_range").agg(F.max("_start_pos").alias("_range_start"))
-    carries = range_max.select(
-        "_range", F.max("_range_start").over(carry_w).alias("_carry")
-    )
-    assigned = flagged.join(F.broadcast(carries), "_range").withColumn(
-        "_session", F.coalesce(F.max("_start_pos").over(running), F.col("_carry"))
-    )
+    flagged = with_prev.withColumn("_start", is_start)
+    assigned = with_run_starts(flagged, "_start", "row_position", "_session")
     return nest_sessions(assigned)
 
 

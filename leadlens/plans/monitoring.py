@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from leadlens.config import APRIL_2017, SESSION_SPAN
 from leadlens.operators import monitoring
 from leadlens.operators.ranking import percentile_rank as percentile_of
-from leadlens.operators.ranking import with_positions
 from leadlens.plans.scoring import stored_audience
 from leadlens.session import run_path
 from leadlens.sources.readers import read_sessions, read_table
@@ -28,8 +27,7 @@ def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored visitor's percentile position by unrounded raw score."""
     audience = stored_audience(spark, data_dir).select("fullVisitorId", "raw_score", "raw_score_exact")
-    positioned = with_positions(audience, ["raw_score_exact", "fullVisitorId"])
-    ranked = percentile_of(positioned, "raw_score_exact")
+    ranked = percentile_of(audience, "raw_score_exact")
     return ranked.select("fullVisitorId", "raw_score", "percentile_rank")
 
 

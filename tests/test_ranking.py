@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from leadlens.operators.ranking import assign_deciles, percentile_rank, with_positions
+from leadlens.operators.ranking import assign_deciles, percentile_rank
 
 
 def _scores(spark, n, ties, groups=1, seed=7):
@@ -52,10 +52,18 @@ def test_bucket_sizes_differ_by_at_most_one(spark):
     assert len(sizes) == 10 and max(sizes) - min(sizes) <= 1
 
 
-def test_percentile_rank_matches_window(spark):
-    df = _scores(spark, 200, 5)
+@pytest.mark.parametrize("n,ties,ranges", [(200, 5, 4), (300, 1, 7), (1, 0, 3), (57, 0, 5), (120, 2, 16)])
+def test_percentile_rank_matches_window(spark, n, ties, ranges):
+    df = _scores(spark, n, ties)
     want = {r.fullVisitorId: r.p for r in df.withColumn("p", F.percent_rank().over(Window.orderBy("raw_score"))).collect()}
-    positioned = with_positions(df, ["raw_score", "fullVisitorId"], ranges=4)
-    got = {r.fullVisitorId: r.percentile_rank for r in percentile_rank(positioned).collect()}
+    got = {r.fullVisitorId: r.percentile_rank for r in percentile_rank(df, ranges=ranges).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_grouped_percentile_rank_matches_window(spark):
+    df = _scores(spark, 400, 3, groups=5)
+    w = Window.partitionBy("g").orderBy("raw_score")
+    want = {(r.g, r.fullVisitorId): r.p for r in df.withColumn("p", F.percent_rank().over(w)).collect()}
+    got = {(r.g, r.fullVisitorId): r.percentile_rank for r in percentile_rank(df, by=["g"], ranges=6).collect()}
     assert got == pytest.approx(want)
 
