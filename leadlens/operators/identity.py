@@ -15,10 +15,14 @@ def normalized_email(col: str = "email"):
     return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
 
 
-def hashed_customer_ids(identities: DataFrame) -> DataFrame:
-    """Per visitor, the SHA-256 hex of the e-mail on its latest link (smallest e-mail on ties)."""
+def hashed_customer_ids(identities: DataFrame, consented_only: bool = False) -> DataFrame:
+    """Per visitor, the SHA-256 hex of the e-mail on its latest link (smallest e-mail on ties).
+
+    ``consented_only`` keeps only links whose consent is true.
+    """
+    linked = identities.where(F.col("consent")) if consented_only else identities
     usable = (
-        identities.where(F.col("email").isNotNull())
+        linked.where(F.col("email").isNotNull())
         .select("fullVisitorId", normalized_email().alias("email"), "linked_at")
         .where(F.col("email") != F.lit(""))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import APRIL_2017, ActivationConfig
-from leadlens.functions import round_half_away
+from leadlens.functions import fixed_two_places, round_half_away, utc_text_from_epoch
 from leadlens.operators import activation as act
 from leadlens.operators import identity, ledger
 from leadlens.plans.scoring import export_audience as stored_export_audience
@@ -140,3 +140,24 @@ def tier_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     audiences = tier_audiences_of(stored_audience(spark, data_dir, APRIL_2017),
                                   read_table(spark, data_dir, "tier_actions"))
     return store(audiences, run_path(spark, "tier_audiences"), partition_by=["activation_tier"])
+
+
+def customer_match_feed(spark: SparkSession, data_dir: str, config: ActivationConfig = ActivationConfig()) -> DataFrame:
+    """Conversion rows keyed by hashed e-mail for Tier 1 visitors that have no recent click.
+
+    Only consented identity links are used. Visitors with a click in the
+    lookback go to the click feed instead, and visitors with neither are left out.
+    """
+    attached = identity.attach_click_ids(
+        stored_export_audience(spark, data_dir),
+        read_table(spark, data_dir, "ad_clicks"),
+        identity.hashed_customer_ids(read_table(spark, data_dir, "visitor_identities"), consented_only=True),
+    )
+    matched = attached.where(F.col("id_type") == "hashed_email")
+    return matched.select(
+        F.col("identifier").alias("hashed_email"),
+        F.lit(config.conversion_name).alias("conversion_name"),
+        utc_text_from_epoch(F.unix_seconds("last_visit_timestamp")).alias("conversion_time"),
+        fixed_two_places(F.col("propensity_score") * F.lit(config.value_multiplier)).alias("conversion_value"),
+        F.lit(config.currency).alias("conversion_currency"),
+    )

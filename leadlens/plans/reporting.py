@@ -37,3 +37,8 @@ def kpis_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_kpis(
         _sessions(spark, data_dir), by=[F.col("device.deviceCategory").alias("device_category")]
     )
+
+
+def kpis_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """April 2017 KPIs per traffic campaign, exact text, NULL as its own group."""
+    return baseline_kpis(_sessions(spark, data_dir), by=[F.col("trafficSource.campaign").alias("campaign")])
