@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from leadlens.config import TIER_1, TIER_3, TIERS, Tier
 from leadlens.functions import nz, ratio, round_half_away
 from leadlens.operators.sizing import broadcast_if_small
+from leadlens.session import checkpoint_root
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -143,10 +144,12 @@ def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01, exact_below: i
     keyed = sessions.select(
         "session_date", F.col("trafficSource.source").alias("source"), F.col("fullVisitorId")
     )
+    # One row per group; checkpointed so the size check and the join share one scan.
+    checkpoint_root(sessions.sparkSession)
     sketch = keyed.groupBy("session_date", "source").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.approx_count_distinct("fullVisitorId", rsd).alias("_estimate"),
-    )
+    ).checkpoint(eager=True)
     small = sketch.where(F.col("_estimate") < exact_below).select(
         F.col("session_date").alias("_d"), F.col("source").alias("_s")
     )
