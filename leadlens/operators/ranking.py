@@ -23,11 +23,6 @@ from leadlens.session import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _default_ranges(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 def with_positions(
     df: DataFrame,
     order: Sequence[str],
@@ -46,8 +41,10 @@ def with_positions(
     by, order = list(by), list(order)
     keys = by + order
     checkpoint_root(df.sparkSession)
-    n = ranges or _default_ranges(df)
-    fixed = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    # Without an explicit count, adaptive execution sizes the ranges and may merge
+    # neighbouring ones, which keeps them ordered.
+    ranged = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    fixed = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
 
     mid = F.monotonically_increasing_id()
     tagged = (

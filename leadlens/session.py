@@ -49,3 +49,25 @@ def table_path(spark: SparkSession, name: str, scope: str = "") -> str:
     """
     tag = hashlib.sha1(scope.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/leadlens/tables/{tag}/{name}"
+
+
+def recommended_settings(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input (at
+    least two per core) and adaptive execution merges small ones and splits
+    skewed joins. Checkpoint files are removed once their data is no longer
+    referenced.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.optimizer.nestedSchemaPruning.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }

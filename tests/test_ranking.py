@@ -67,3 +67,29 @@ def test_grouped_percentile_rank_matches_window(spark):
     got = {(r.g, r.fullVisitorId): r.percentile_rank for r in percentile_rank(df, by=["g"], ranges=6).collect()}
     assert got == pytest.approx(want)
 
+
+
+@pytest.mark.parametrize("adaptive,shuffle", [("true", "64"), ("false", "5")])
+def test_adaptive_range_sizes_keep_exact_deciles(spark, adaptive, shuffle):
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+    try:
+        df = _scores(spark, 777, 3)
+        want = {r.fullVisitorId: r.d for r in df.withColumn(
+            "d", F.ntile(10).over(Window.orderBy("raw_score", "fullVisitorId"))).collect()}
+        got = {r.fullVisitorId: r.score_decile for r in assign_deciles(df).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert got == want
+
+
+def test_recommended_settings_scale_with_input():
+    from leadlens.session import recommended_settings
+
+    small = recommended_settings(1 << 30, cores=8)
+    big = recommended_settings(100 << 40, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
