@@ -276,3 +276,36 @@ def tier_drift(previous: DataFrame, current: DataFrame, tiers: Sequence[Tier] =
         round_half_away(cur, 2).alias("current_share_pct"),
         alert.alias("alert"),
     )
+
+
+def score_stability(history: DataFrame) -> DataFrame:
+    """Tier churn between consecutive activation dates of a score history.
+
+    Each date's rows are matched with the previous date's rows of the same
+    visitor (a full outer join on visitor and date, both unique per row).
+    Per date after the first: visitors scored on both days, how many changed
+    tier and their share, and how many entered or left the scored population.
+    """
+    current = history.select("fullVisitorId", "as_of", F.col("activation_tier").alias("_now"))
+    previous = history.select(
+        "fullVisitorId", F.date_add("as_of", 1).alias("as_of"), F.col("activation_tier").alias("_before")
+    )
+    first, last = history.agg(F.min("as_of")).scalar(), history.agg(F.max("as_of")).scalar()
+    paired = current.join(previous, ["fullVisitorId", "as_of"], "full_outer").where(
+        (F.col("as_of") > first) & (F.col("as_of") <= last)
+    )
+    both = F.col("_now").isNotNull() & F.col("_before").isNotNull()
+    per_day = paired.groupBy("as_of").agg(
+        F.count_if(both).alias("carried_over"),
+        F.count_if(both & (F.col("_now") != F.col("_before"))).alias("tier_changes"),
+        F.count_if(F.col("_before").isNull()).alias("entered"),
+        F.count_if(F.col("_now").isNull()).alias("left"),
+    )
+    return per_day.select(
+        "as_of",
+        "carried_over",
+        "tier_changes",
+        round_half_away(F.lit(100.0) * ratio("tier_changes", "carried_over"), 2).alias("change_pct"),
+        "entered",
+        "left",
+    )
