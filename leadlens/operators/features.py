@@ -2,11 +2,12 @@
 
 The plan is fused: each session row is reduced once to a narrow record (its
 totals, its funnel counts and the SKUs of its qualifying hits), read through
-field paths so that the scan prunes the nested hits to two leaves. Visit-level
-pooling and the visitor roll-up then run as two hash aggregations with
-map-side partial aggregation: the first shuffles on (visitor, visit), so a
-crawler with a third of all rows is spread over many tasks, and the second
-moves at most one partial row per visitor and task.
+field paths so that the scan prunes the nested hits to the action type and
+the products. Visit-level pooling and the visitor roll-up then run as two
+hash aggregations with map-side partial aggregation: the first shuffles on
+(visitor, visit) - or (visitor, SKU) for breadth - so a crawler with a third
+of all rows is spread over many tasks, and the second moves at most one
+partial row per visitor and task.
 """
 
 from __future__ import annotations
@@ -169,6 +170,33 @@ FEATURE_COLUMNS = (
 )
 
 
+_METRICS = ("pageviews", "time_on_site_sec", "transactions", "bounces", *FUNNEL_COLUMNS)
+
+
+def _tagged_records(signals: DataFrame) -> DataFrame:
+    """One visit record per session row plus one record per qualifying SKU, in one stream.
+
+    Both kinds come from a single scan; the first aggregation groups visit
+    records by (visitor, visit) and SKU records by (visitor, SKU).
+    """
+    visit = F.struct(
+        F.col(VISIT).alias("visit"),
+        F.lit(None).cast("string").alias("sku"),
+        F.col("visitStartTime").alias("start"),
+        *[F.col(m).alias(m) for m in _METRICS],
+    )
+    blank = [F.lit(None).cast("long").alias(m) for m in _METRICS]
+    skus = F.transform(
+        F.coalesce(F.col("skus"), F.array().cast("array<string>")),
+        lambda s: F.struct(
+            F.lit(None).cast("long").alias("visit"), s.alias("sku"), F.lit(None).cast("long").alias("start"), *blank
+        ),
+    )
+    # explode_outer: the array is never empty, and it keeps Catalyst from
+    # re-evaluating the array expression in an inferred filter.
+    return signals.select(VISITOR, F.explode_outer(F.concat(F.array(visit), skus)).alias("e"))
+
+
 def visitor_features(sessions: DataFrame, count_once: bool = False) -> DataFrame:
     """One feature row per visitor.
 
@@ -177,6 +205,10 @@ def visitor_features(sessions: DataFrame, count_once: bool = False) -> DataFrame
     definition the score weights were set against). ``count_once=True`` first
     collapses rows that are equal in every column but ``exported_at`` and then
     counts each hit once, so exact copies and re-exports change nothing.
+
+    The plan scans the sessions once: visit records and SKU records share
+    one stream and two aggregations, the first on (visitor, visit or SKU) and
+    the second on the visitor, with map-side partial aggregation at both.
     """
     if count_once:
         content = [c for c in sessions.columns if c != "exported_at"]
@@ -188,22 +220,40 @@ def visitor_features(sessions: DataFrame, count_once: bool = False) -> DataFrame
         signals = signals.dropDuplicates([VISITOR, VISIT, "_row_key"])
     else:
         signals = session_signals(sessions)
-    visits = visit_rollup(signals)
-    visitors = _visitor_rollup(visits, pooled=not count_once)
-    breadth = product_breadth(signals)
-    return (
-        visitors.join(breadth, VISITOR, "left")
-        .select(
-            VISITOR,
-            "session_count",
-            "total_pageviews",
-            "total_time_on_site_sec",
-            "total_transactions",
-            *FUNNEL_COLUMNS,
-            F.coalesce("unique_products_viewed", F.lit(0)).cast("long").alias("unique_products_viewed"),
-            ratio("_bounces", "_rows").alias("bounce_rate"),
-            "last_visit_unixts",
-        )
+    first = _tagged_records(signals).groupBy(
+        VISITOR, F.col("e.visit").alias("visit"), F.col("e.sku").alias("sku")
+    ).agg(
+        F.count(F.lit(1)).alias("visit_rows"),
+        F.max("e.start").alias("start"),
+        *[F.sum(f"e.{m}").alias(m) for m in _METRICS],
+    )
+    is_visit = F.col("visit").isNotNull()
+    if count_once:
+        funnel = [F.sum(c).alias(c) for c in FUNNEL_COLUMNS]
+    else:
+        # Each row of a visit adds the visit's pooled count.
+        funnel = [F.sum(F.col("visit_rows") * F.col(c)).alias(c) for c in FUNNEL_COLUMNS]
+    visitors = first.groupBy(VISITOR).agg(
+        F.count_if(is_visit).alias("session_count"),
+        F.sum("pageviews").alias("total_pageviews"),
+        F.sum("time_on_site_sec").alias("total_time_on_site_sec"),
+        F.sum("transactions").alias("total_transactions"),
+        *funnel,
+        F.sum("bounces").alias("_bounces"),
+        F.sum(F.when(is_visit, F.col("visit_rows"))).alias("_rows"),
+        F.max("start").alias("last_visit_unixts"),
+        F.count_if(F.col("sku").isNotNull()).alias("unique_products_viewed"),
+    )
+    return visitors.select(
+        VISITOR,
+        "session_count",
+        "total_pageviews",
+        "total_time_on_site_sec",
+        "total_transactions",
+        *FUNNEL_COLUMNS,
+        "unique_products_viewed",
+        ratio("_bounces", "_rows").alias("bounce_rate"),
+        "last_visit_unixts",
     )
 
 

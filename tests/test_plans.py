@@ -30,7 +30,7 @@ def test_window_filter_reaches_the_scan(spark, capsys):
 def test_feature_scans_read_only_needed_leaves(spark, capsys):
     plan = _plan(score(visitor_features(_sessions(spark)), FULL), capsys)
     reads = re.findall(r"ReadSchema: (.*)", plan)
-    assert len(reads) >= 2
+    assert len(reads) >= 1
     for read in reads:
         for unused in ("pagePath", "hitNumber", "exported_at", "browser", "campaign", "step"):
             assert unused not in read, (unused, read)
@@ -44,3 +44,9 @@ def test_scoring_has_no_python_udf(spark, capsys):
 def test_sku_expression_is_evaluated_once(spark, capsys):
     plan = _plan(visitor_features(_sessions(spark)), capsys)
     assert plan.count("zip_with(") <= 2
+
+
+def test_features_scan_the_sessions_once_without_a_join(spark, capsys):
+    plan = _plan(visitor_features(_sessions(spark)), capsys)
+    assert plan.count("Scan parquet") == 1
+    assert "Join" not in plan
