@@ -48,5 +48,5 @@ def test_sku_expression_is_evaluated_once(spark, capsys):
 
 def test_features_scan_the_sessions_once_without_a_join(spark, capsys):
     plan = _plan(visitor_features(_sessions(spark)), capsys)
-    assert plan.count("Scan parquet") == 1
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 1
     assert "Join" not in plan
