@@ -173,13 +173,15 @@ FEATURE_COLUMNS = (
 _METRICS = ("pageviews", "time_on_site_sec", "transactions", "bounces", *FUNNEL_COLUMNS)
 
 
-def _tagged_records(signals: DataFrame) -> DataFrame:
+def tagged_records(signals: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One visit record per session row plus one record per qualifying SKU, in one stream.
 
-    Both kinds come from a single scan; the first aggregation groups visit
-    records by (visitor, visit) and SKU records by (visitor, SKU).
+    Both kinds come from a single scan; an aggregation on (visitor, visit,
+    SKU, ``keys``) then groups visit records by visit and SKU records by SKU.
     """
+    extra = [F.col(k).alias(k) for k in keys]
     visit = F.struct(
+        *extra,
         F.col(VISIT).alias("visit"),
         F.lit(None).cast("string").alias("sku"),
         F.col("visitStartTime").alias("start"),
@@ -189,7 +191,11 @@ def _tagged_records(signals: DataFrame) -> DataFrame:
     skus = F.transform(
         F.coalesce(F.col("skus"), F.array().cast("array<string>")),
         lambda s: F.struct(
-            F.lit(None).cast("long").alias("visit"), s.alias("sku"), F.lit(None).cast("long").alias("start"), *blank
+            *extra,
+            F.lit(None).cast("long").alias("visit"),
+            s.alias("sku"),
+            F.lit(None).cast("long").alias("start"),
+            *blank,
         ),
     )
     # explode_outer: the array is never empty, and it keeps Catalyst from
@@ -220,7 +226,7 @@ def visitor_features(sessions: DataFrame, count_once: bool = False) -> DataFrame
         signals = signals.dropDuplicates([VISITOR, VISIT, "_row_key"])
     else:
         signals = session_signals(sessions)
-    first = _tagged_records(signals).groupBy(
+    first = tagged_records(signals).groupBy(
         VISITOR, F.col("e.visit").alias("visit"), F.col("e.sku").alias("sku")
     ).agg(
         F.count(F.lit(1)).alias("visit_rows"),
