@@ -24,8 +24,11 @@ VISIT = "visitId"
 
 
 def _action_count(code: str) -> Column:
+    # size(a) - size(array_remove(a, code)) counts the hits with that code using
+    # built-ins that stay in generated code; NULL elements cancel out.
     actions = F.col("hits.eCommerceAction.action_type")
-    return F.coalesce(F.size(F.filter(actions, lambda a: a == F.lit(code))), F.lit(0)).cast("long")
+    count = F.size(actions) - F.size(F.array_remove(actions, F.lit(code)))
+    return F.coalesce(count, F.lit(0)).cast("long")
 
 
 def _breadth_skus() -> Column:

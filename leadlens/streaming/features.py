@@ -100,10 +100,14 @@ def start_visitor_features(
     visits_path, skus_path, features_path = f"{state}/visits", f"{state}/skus", f"{state}/features"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("session_date").between(F.lit(window.start), F.lit(window.end)))
+        # Both partial tables read the batch; keep it for the second pass.
+        rows = batch.where(F.col("session_date").between(F.lit(window.start), F.lit(window.end))).persist()
         new_visits, new_skus = visit_partials(rows, buckets), sku_partials(rows, buckets)
-        write_batch_partition(new_visits, visits_path, batch_id, ("bucket",))
-        write_batch_partition(new_skus, skus_path, batch_id, ("bucket",))
+        try:
+            write_batch_partition(new_visits, visits_path, batch_id, ("bucket",))
+            write_batch_partition(new_skus, skus_path, batch_id, ("bucket",))
+        finally:
+            rows.unpersist()
         visits = read_parquet_or_empty(spark, visits_path, with_batch_id(new_visits.schema))
         skus = read_parquet_or_empty(spark, skus_path, with_batch_id(new_skus.schema))
         touched = visits.where(F.col("batch_id") == batch_id).select("bucket").distinct()
