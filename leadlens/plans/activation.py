@@ -161,3 +161,24 @@ def customer_match_feed(spark: SparkSession, data_dir: str, config: ActivationCo
         fixed_two_places(F.col("propensity_score") * F.lit(config.value_multiplier)).alias("conversion_value"),
         F.lit(config.currency).alias("conversion_currency"),
     )
+
+
+def tier_audience_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload-ready CSV of the April 2017 tiers 1 to 3, one folder per tier.
+
+    Each tier's rows carry that tier's conversion name, value multiplier and
+    currency from the tier table; values use the feed's two-place text.
+    """
+    audiences = tier_audiences_of(stored_audience(spark, data_dir, APRIL_2017),
+                                  read_table(spark, data_dir, "tier_actions"))
+    feed = audiences.where(F.col("conversion_value").isNotNull() & (F.col("last_visit_unixts") > 0)).select(
+        F.concat(F.lit(ActivationConfig().click_id_prefix), F.col("fullVisitorId")).alias("google_click_id"),
+        "conversion_name",
+        utc_text_from_epoch("last_visit_unixts").alias("conversion_time"),
+        fixed_two_places("conversion_value").alias("conversion_value"),
+        "conversion_currency",
+        "activation_tier",
+    )
+    path = run_path(spark, "tier_audience_csv")
+    write_conversions_csv(feed, path, partition_by=("activation_tier",))
+    return csv_lines(spark, path, partition_by=("activation_tier",))

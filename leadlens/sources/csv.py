@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlens.schemas import FEED, FEED_COLUMNS, FEED_HEADERS
 
@@ -22,10 +23,19 @@ CSV_OPTIONS = {
 }
 
 
-def write_conversions_csv(feed: DataFrame, path: str) -> None:
-    """Write the feed as CSV files under ``path``, each with the platform's header line."""
-    labelled = feed.select(*[F.col(c).alias(h) for c, h in zip(FEED_COLUMNS, FEED_HEADERS)])
-    labelled.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def write_conversions_csv(feed: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the feed as CSV files under ``path``, each with the platform's header line.
+
+    ``partition_by`` names feed columns that split the output into one folder
+    per value (they are not written into the files).
+    """
+    labelled = feed.select(
+        *[F.col(c).alias(h) for c, h in zip(FEED_COLUMNS, FEED_HEADERS)], *[F.col(c) for c in partition_by]
+    )
+    writer = labelled.write.mode("errorifexists").options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def encode_cell(c: Column) -> Column:
@@ -49,7 +59,15 @@ def read_conversions_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines of the written files (headers excluded), as text without the LF."""
-    rows = read_conversions_csv(spark, path)
-    return rows.select(encode_line(*[F.col(c) for c in FEED_COLUMNS]).alias("line"))
+def csv_lines(spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """The data lines of the written files (headers excluded), as text without the LF.
+
+    With ``partition_by``, the folder values come back as leading columns.
+    """
+    reader = spark.read.options(header="true", multiLine="true", quote='"', escape='"')
+    if partition_by:
+        schema = T.StructType(FEED.fields + [T.StructField(c, T.StringType(), True) for c in partition_by])
+        rows = reader.schema(schema).csv(path)
+    else:
+        rows = reader.schema(FEED).csv(path)
+    return rows.select(*partition_by, encode_line(*[F.col(c) for c in FEED_COLUMNS]).alias("line"))
