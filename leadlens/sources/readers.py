@@ -61,14 +61,32 @@ def read_sessions(
     return df
 
 
+class NotAJsonArrayError(ValueError):
+    """A multi-line JSON batch whose document is not an array of rows."""
+
+
+def require_json_arrays(spark: SparkSession, path: str) -> None:
+    """Fail unless every file under ``path`` holds one JSON array.
+
+    A multi-line JSON file is read by a single task anyway; this reads each
+    file once more as whole text and checks its first character.
+    """
+    docs = spark.read.text(path, wholetext=True)
+    bad = docs.where(~F.ltrim(F.col("value")).startswith("[")).limit(1).count()
+    if bad:
+        raise NotAJsonArrayError(f"{path}: a scored batch must be a JSON array of rows")
+
+
 def read_scored(spark: SparkSession, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """A scored-visitor batch with its 13 declared columns, every row as given.
 
-    JSON input is read as an array document (``multiLine``) or JSON Lines,
-    failing on malformed records.
+    JSON input is read as an array document (``multiLine``, anything but an
+    array is an error) or as JSON Lines, failing on malformed records.
     """
     if fmt == "json":
         options = {"mode": "FAILFAST", **options}
+        if str(options.get("multiLine", "false")).lower() == "true":
+            require_json_arrays(spark, path)
     df = read_declared(spark, path, schemas.SCORED_VISITORS, fmt=fmt, **options)
     return df.select(*[f.name for f in schemas.SCORED_VISITORS.fields])
 

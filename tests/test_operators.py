@@ -69,3 +69,13 @@ def test_scored_batch_rejects_malformed_json(spark, scratch):
         fh.write('{"fullVisitorId": "1", "session_count": "many"}\n')
     with pytest.raises(Exception):
         read_scored(spark, path, fmt="json").collect()
+
+
+def test_scored_batch_document_must_be_an_array(spark, scratch):
+    from leadlens.sources.readers import NotAJsonArrayError
+
+    path = os.path.join(scratch, "object.json")
+    with open(path, "w") as fh:
+        json.dump(DEFAULT, fh)
+    with pytest.raises(NotAJsonArrayError):
+        read_scored(spark, path, fmt="json", multiLine="true")
