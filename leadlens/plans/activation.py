@@ -182,3 +182,38 @@ def tier_audience_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_path(spark, "tier_audience_csv")
     write_conversions_csv(feed, path, partition_by=("activation_tier",))
     return csv_lines(spark, path, partition_by=("activation_tier",))
+
+
+def activate(scored: DataFrame, feed_path: str, rejects_path: str,
+             config: ActivationConfig = ActivationConfig()) -> DataFrame:
+    """One activation: write the feed as CSV and the rejects to a dead-letter folder,
+    and return the run counts.
+
+    The counts are observed while the feed is written, so the batch is not
+    read again for them.
+    """
+    from pyspark.sql import Observation
+
+    routed = act.route_conversions(scored, config)
+    route = F.col("route")
+    watch = Observation("activation")
+    observed = routed.observe(
+        watch,
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(route == act.EXPORTED).alias("exported"),
+        F.count_if(route == act.SKIPPED).alias("skipped"),
+        F.count_if(route == act.FAILED).alias("failed"),
+    )
+    write_conversions_csv(act.conversion_feed(observed, config), feed_path)
+    store(act.conversion_rejects(routed), rejects_path)
+    counts = watch.get
+    return scored.sparkSession.createDataFrame(
+        [(counts["input_rows"], counts["exported"], counts["skipped"], counts["failed"], counts["exported"])],
+        "input_rows bigint, exported bigint, skipped bigint, failed bigint, uploaded bigint",
+    )
+
+
+def activation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry-run activation of the scored batch: feed CSV, dead-letter rejects, run counts."""
+    base = run_path(spark, "activation_run")
+    return activate(_scored(spark, data_dir), f"{base}/feed", f"{base}/rejects")

@@ -27,6 +27,7 @@ RESULT_FIELDS = [T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS] +
     T.StructField("batch_no", T.LongType(), False),
     T.StructField("status", T.StringType(), False),
     T.StructField("attempts", T.LongType(), False),
+    T.StructField("duration_ms", T.LongType(), False),
     T.StructField("error", T.StringType(), True),
 ]
 RESULT_SCHEMA = T.StructType(RESULT_FIELDS)
@@ -70,17 +71,19 @@ def deliver(
     cols = list(FEED_COLUMNS)
 
     def emit(rows: pd.DataFrame, pid: int, batch_no: int) -> pd.DataFrame:
+        started = time.monotonic()
         if dry_run:
             status, attempts, error = UPLOADED, 0, None
         else:
             status, attempts, error = send_with_retries(send, rows[cols], max_retries, backoff_ms, sleep)
         out = rows[cols].copy()
+        out["duration_ms"] = int((time.monotonic() - started) * 1000)
         out["partition_id"] = pid
         out["batch_no"] = batch_no
         out["status"] = status
         out["attempts"] = attempts
         out["error"] = error
-        return out
+        return out[[f.name for f in RESULT_FIELDS]]
 
     def run_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -110,4 +113,5 @@ def receipts(results: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == UPLOADED).alias("uploaded"),
         F.count_if(F.col("status") == FAILED).alias("failed"),
         F.max("attempts").alias("attempts"),
+        F.max("duration_ms").alias("duration_ms"),
     )

@@ -120,3 +120,17 @@ def test_replacing_a_partition_keeps_the_others(spark, scratch):
     replace_partitions(spark.createDataFrame([("2017-04-02", 9)], "as_of string, v int"), path, ["as_of"])
     got = sorted((str(r.as_of), r.v) for r in spark.read.parquet(path).collect())
     assert got == [("2017-04-01", 1), ("2017-04-02", 9)]
+
+
+def test_activation_writes_feed_and_rejects_and_counts_once(spark, scratch):
+    from leadlens.plans.activation import activate
+    from test_activation import scored
+
+    batch = scored(spark, {}, {"fullVisitorId": ""}, {"activation_tier": "TIER_2_WARM"}, {"activation_tier": "x"})
+    feed_path, rejects_path = os.path.join(scratch, "feed"), os.path.join(scratch, "rejects")
+    counts = activate(batch, feed_path, rejects_path).first().asDict()
+    assert counts == dict(input_rows=4, exported=1, skipped=1, failed=2, uploaded=1)
+    lines = [line for text in _files(feed_path) for line in text.splitlines()]
+    assert lines.count(HEADER) >= 1 and "LEAD_SCORE_1234567890" in "".join(lines)
+    reasons = sorted(r.reject_reason for r in spark.read.parquet(rejects_path).collect())
+    assert reasons == ["missing_id", "unknown_tier"]
