@@ -1,94 +1,85 @@
 -- Export audience with the latest click in a 14-day lookback, else hashed e-mail, else synthetic id.
-WITH sessions_base AS (
+WITH row_signals AS (
   SELECT fullVisitorId, visitId, visitStartTime,
-         COALESCE(totals.pageviews, 0)    AS pageviews,
-         COALESCE(totals.timeOnSite, 0)   AS time_on_site_sec,
-         COALESCE(totals.transactions, 0) AS transactions,
-         COALESCE(totals.bounces, 0)      AS bounced
+         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS secs,
+         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS bo,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '2')) AS n2,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '3')) AS n3,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '5')) AS n5,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '6')) AS n6,
+         flatten(list_transform(
+             list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type IN ('2', '3', '5')),
+             lambda h: list_transform(COALESCE(h.product, []), lambda x: x.productSKU))) AS skus
   FROM ga_sessions
   WHERE session_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30'
 ),
-hit_rows AS (
-  SELECT fullVisitorId, visitId, UNNEST(hits) AS h
-  FROM ga_sessions
-  WHERE session_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30'
-),
-funnel_actions AS (
-  SELECT fullVisitorId, visitId,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '2') AS product_detail_views,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '3') AS add_to_cart_events,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '5') AS checkout_initiations,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '6') AS completed_purchases
-  FROM hit_rows
-  GROUP BY fullVisitorId, visitId
+visit_table AS (
+  SELECT fullVisitorId, visitId, COUNT(*) AS n_rows,
+         SUM(pv) AS pv, SUM(secs) AS secs, SUM(tx) AS tx, SUM(bo) AS bo, MAX(visitStartTime) AS last_start,
+         SUM(n2) AS n2, SUM(n3) AS n3, SUM(n5) AS n5, SUM(n6) AS n6
+  FROM row_signals GROUP BY fullVisitorId, visitId
 ),
-product_rows AS (
-  SELECT fullVisitorId, UNNEST(h.product) AS p
-  FROM hit_rows
-  WHERE h.eCommerceAction.action_type IN ('2', '3', '5')
-),
-product_breadth AS (
-  SELECT fullVisitorId, COUNT(DISTINCT p.productSKU) AS unique_products_viewed
-  FROM product_rows
+sku_counts AS (
+  SELECT fullVisitorId, COUNT(DISTINCT sku) AS u
+  FROM (SELECT fullVisitorId, UNNEST(skus) AS sku FROM row_signals)
   GROUP BY fullVisitorId
 ),
-user_aggregates AS (
-  SELECT s.fullVisitorId,
-         COUNT(DISTINCT s.visitId)                          AS session_count,
-         CAST(SUM(s.pageviews) AS BIGINT)                   AS total_pageviews,
-         CAST(SUM(s.time_on_site_sec) AS BIGINT)            AS total_time_on_site_sec,
-         CAST(SUM(COALESCE(f.product_detail_views, 0)) AS BIGINT) AS product_detail_views,
-         CAST(SUM(COALESCE(f.add_to_cart_events, 0)) AS BIGINT)   AS add_to_cart_events,
-         CAST(SUM(COALESCE(f.checkout_initiations, 0)) AS BIGINT) AS checkout_initiations,
-         CAST(SUM(COALESCE(f.completed_purchases, 0)) AS BIGINT)  AS completed_purchases,
-         CAST(SUM(s.transactions) AS BIGINT)                AS total_transactions,
-         CAST(SUM(s.bounced) AS DOUBLE) / COUNT(*)          AS bounce_rate,
-         MAX(s.visitStartTime)                              AS last_visit_unixts
-  FROM sessions_base s
-  LEFT JOIN funnel_actions f USING (fullVisitorId, visitId)
-  GROUP BY s.fullVisitorId
+feat AS (
+  SELECT v.fullVisitorId,
+         COUNT(*) AS session_count,
+         CAST(SUM(v.pv) AS BIGINT) AS total_pageviews,
+         CAST(SUM(v.secs) AS BIGINT) AS total_time_on_site_sec,
+         CAST(SUM(v.tx) AS BIGINT) AS total_transactions,
+         CAST(SUM(v.n_rows * v.n2) AS BIGINT) AS product_detail_views,
+         CAST(SUM(v.n_rows * v.n3) AS BIGINT) AS add_to_cart_events,
+         CAST(SUM(v.n_rows * v.n5) AS BIGINT) AS checkout_initiations,
+         CAST(SUM(v.n_rows * v.n6) AS BIGINT) AS completed_purchases,
+         CAST(COALESCE(ANY_VALUE(s.u), 0) AS BIGINT) AS unique_products_viewed,
+         CAST(SUM(v.bo) AS DOUBLE) / SUM(v.n_rows) AS bounce_rate,
+         MAX(v.last_start) AS last_visit_unixts
+  FROM visit_table v LEFT JOIN sku_counts s USING (fullVisitorId)
+  GROUP BY v.fullVisitorId
 ),
-raw_scoring AS (
-  SELECT u.*,
-         COALESCE(p.unique_products_viewed, 0) AS unique_products_viewed,
-         LEAST(u.product_detail_views, 20) * CAST(3 AS DOUBLE)
-         + LEAST(u.add_to_cart_events, 10) * CAST(8 AS DOUBLE)
-         + LEAST(u.checkout_initiations, 5) * CAST(15 AS DOUBLE)
-         + LEAST(u.session_count, 8) * CAST(4 AS DOUBLE)
-         + LEAST(CAST(u.total_time_on_site_sec AS DOUBLE) / 60, CAST(30 AS DOUBLE)) * CAST(1 AS DOUBLE)
-         + u.bounce_rate * CAST(-5 AS DOUBLE) AS raw
-  FROM user_aggregates u
-  LEFT JOIN product_breadth p USING (fullVisitorId)
-  WHERE u.total_transactions = 0
+candidates AS (
+  SELECT *, LEAST(CAST(product_detail_views AS DOUBLE), 20.0) * 3.0
+           + LEAST(CAST(add_to_cart_events AS DOUBLE), 10.0) * 8.0
+           + LEAST(CAST(checkout_initiations AS DOUBLE), 5.0) * 15.0
+           + LEAST(CAST(session_count AS DOUBLE), 8.0) * 4.0
+           + LEAST(CAST(total_time_on_site_sec AS DOUBLE) / 60, 30.0) * 1.0
+           + CAST(bounce_rate AS DOUBLE) * -5.0 AS raw
+  FROM feat WHERE total_transactions = 0
 ),
-kept AS (SELECT * FROM raw_scoring WHERE raw > 0),
-bounds AS (SELECT MIN(raw) AS lo, MAX(raw) AS hi FROM kept),
+kept AS (SELECT * FROM candidates WHERE raw > 0),
 ranked AS (
-  SELECT k.*, NTILE(10) OVER (ORDER BY raw, fullVisitorId) AS score_decile,
-         100 * (raw - lo) / NULLIF(hi - lo, 0) AS scaled
-  FROM kept k, bounds
+  SELECT *, NTILE(10) OVER (ORDER BY raw, fullVisitorId) AS score_decile,
+         ROUND(100 * (raw - MIN(raw) OVER ()) / NULLIF(MAX(raw) OVER () - MIN(raw) OVER (), 0), 2)
+           AS propensity_score
+  FROM kept
+),
+tiered AS (
+  SELECT *, CASE WHEN score_decile >= 9 THEN 'TIER_1_HIGH_INTENT' WHEN score_decile >= 7 THEN 'TIER_2_WARM'
+                 WHEN score_decile >= 4 THEN 'TIER_3_BROWSER' ELSE 'TIER_4_LOW_SIGNAL' END AS activation_tier
+  FROM ranked
 ),
 audience AS (
-SELECT fullVisitorId, ROUND(scaled, 2) AS propensity_score,
-       to_timestamp(last_visit_unixts) AS last_visit_timestamp,
+SELECT fullVisitorId, propensity_score, to_timestamp(last_visit_unixts) AS last_visit_timestamp,
        'TIER_1_HIGH_INTENT' AS activation_tier
-FROM ranked WHERE score_decile >= 9
+FROM tiered WHERE score_decile >= 9
 ),
-n AS (
+emails AS (
   SELECT fullVisitorId, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS email, linked_at
   FROM visitor_identities WHERE email IS NOT NULL
 ),
-r AS (
-  SELECT *, row_number() OVER (PARTITION BY fullVisitorId ORDER BY linked_at DESC, email) AS rn
-  FROM n WHERE email <> ''
+best_email AS (
+  SELECT fullVisitorId, sha256(email) AS hashed_email FROM emails WHERE email <> ''
+  QUALIFY row_number() OVER (PARTITION BY fullVisitorId ORDER BY linked_at DESC, email) = 1
 ),
-hashed AS (SELECT fullVisitorId, sha256(email) AS hashed_email FROM r WHERE rn = 1),
-matched AS (
-  SELECT a.fullVisitorId, c.gclid,
-         row_number() OVER (PARTITION BY a.fullVisitorId ORDER BY c.click_time DESC, c.gclid) AS rn
+best_click AS (
+  SELECT a.fullVisitorId, c.gclid
   FROM audience a JOIN ad_clicks c
     ON c.fullVisitorId = a.fullVisitorId
    AND c.click_time BETWEEN a.last_visit_timestamp - INTERVAL 14 DAY AND a.last_visit_timestamp
+  QUALIFY row_number() OVER (PARTITION BY a.fullVisitorId ORDER BY c.click_time DESC, c.gclid) = 1
 ),
 attached AS (
   SELECT a.fullVisitorId,
@@ -96,8 +87,6 @@ attached AS (
          CASE WHEN m.gclid IS NOT NULL THEN 'gclid' WHEN h.hashed_email IS NOT NULL THEN 'hashed_email'
               ELSE 'synthetic' END AS id_type,
          a.propensity_score, a.last_visit_timestamp
-  FROM audience a
-  LEFT JOIN (SELECT * FROM matched WHERE rn = 1) m USING (fullVisitorId)
-  LEFT JOIN hashed h USING (fullVisitorId)
+  FROM audience a LEFT JOIN best_click m USING (fullVisitorId) LEFT JOIN best_email h USING (fullVisitorId)
 )
 SELECT * FROM attached

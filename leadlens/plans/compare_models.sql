@@ -1,39 +1,43 @@
 -- Tier moves between the full model and every other weight set.
-WITH sb AS (
+WITH row_signals AS (
   SELECT fullVisitorId, visitId, visitStartTime,
-         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS tos,
-         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS b
+         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS secs,
+         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS bo,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '2')) AS n2,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '3')) AS n3,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '5')) AS n5,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '6')) AS n6,
+         flatten(list_transform(
+             list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type IN ('2', '3', '5')),
+             lambda h: list_transform(COALESCE(h.product, []), lambda x: x.productSKU))) AS skus
   FROM (SELECT * FROM ga_sessions WHERE session_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30')
 ),
-hr AS (SELECT fullVisitorId, visitId, UNNEST(hits) AS h FROM (SELECT * FROM ga_sessions WHERE session_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30')),
-fa AS (
-  SELECT fullVisitorId, visitId,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '2') AS v,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '3') AS c,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '5') AS k,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '6') AS p
-  FROM hr GROUP BY fullVisitorId, visitId
+visit_table AS (
+  SELECT fullVisitorId, visitId, COUNT(*) AS n_rows,
+         SUM(pv) AS pv, SUM(secs) AS secs, SUM(tx) AS tx, SUM(bo) AS bo, MAX(visitStartTime) AS last_start,
+         SUM(n2) AS n2, SUM(n3) AS n3, SUM(n5) AS n5, SUM(n6) AS n6
+  FROM row_signals GROUP BY fullVisitorId, visitId
 ),
-pr AS (SELECT fullVisitorId, UNNEST(h.product) AS p FROM hr WHERE h.eCommerceAction.action_type IN ('2', '3', '5')),
-br AS (SELECT fullVisitorId, COUNT(DISTINCT p.productSKU) AS u FROM pr GROUP BY fullVisitorId),
-ua AS (
-  SELECT s.fullVisitorId,
-         COUNT(DISTINCT s.visitId) AS session_count,
-         CAST(SUM(s.pv) AS BIGINT) AS total_pageviews,
-         CAST(SUM(s.tos) AS BIGINT) AS total_time_on_site_sec,
-         CAST(SUM(s.tx) AS BIGINT) AS total_transactions,
-         CAST(SUM(COALESCE(f.v, 0)) AS BIGINT) AS product_detail_views,
-         CAST(SUM(COALESCE(f.c, 0)) AS BIGINT) AS add_to_cart_events,
-         CAST(SUM(COALESCE(f.k, 0)) AS BIGINT) AS checkout_initiations,
-         CAST(SUM(COALESCE(f.p, 0)) AS BIGINT) AS completed_purchases,
-         CAST(SUM(s.b) AS DOUBLE) / COUNT(*) AS bounce_rate,
-         MAX(s.visitStartTime) AS last_visit_unixts
-  FROM sb s LEFT JOIN fa f USING (fullVisitorId, visitId)
-  GROUP BY s.fullVisitorId
+sku_counts AS (
+  SELECT fullVisitorId, COUNT(DISTINCT sku) AS u
+  FROM (SELECT fullVisitorId, UNNEST(skus) AS sku FROM row_signals)
+  GROUP BY fullVisitorId
 ),
 feat AS (
-  SELECT u.*, CAST(COALESCE(b.u, 0) AS BIGINT) AS unique_products_viewed
-  FROM ua u LEFT JOIN br b USING (fullVisitorId)
+  SELECT v.fullVisitorId,
+         COUNT(*) AS session_count,
+         CAST(SUM(v.pv) AS BIGINT) AS total_pageviews,
+         CAST(SUM(v.secs) AS BIGINT) AS total_time_on_site_sec,
+         CAST(SUM(v.tx) AS BIGINT) AS total_transactions,
+         CAST(SUM(v.n_rows * v.n2) AS BIGINT) AS product_detail_views,
+         CAST(SUM(v.n_rows * v.n3) AS BIGINT) AS add_to_cart_events,
+         CAST(SUM(v.n_rows * v.n5) AS BIGINT) AS checkout_initiations,
+         CAST(SUM(v.n_rows * v.n6) AS BIGINT) AS completed_purchases,
+         CAST(COALESCE(ANY_VALUE(s.u), 0) AS BIGINT) AS unique_products_viewed,
+         CAST(SUM(v.bo) AS DOUBLE) / SUM(v.n_rows) AS bounce_rate,
+         MAX(v.last_start) AS last_visit_unixts
+  FROM visit_table v LEFT JOIN sku_counts s USING (fullVisitorId)
+  GROUP BY v.fullVisitorId
 ),
 models AS (SELECT DISTINCT model_name, buyer_test FROM scoring_models),
 mt AS (SELECT DISTINCT model_name, term_order, term, cap, weight FROM scoring_models),

@@ -1,58 +1,62 @@
 -- The latest as_of row of each visitor over the April 2017 rolling scores.
-WITH sb AS (
+WITH row_signals AS (
   SELECT as_of, fullVisitorId, visitId, visitStartTime,
-         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS tos,
-         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS b
+         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS secs,
+         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS bo,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '2')) AS n2,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '3')) AS n3,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '5')) AS n5,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '6')) AS n6,
+         flatten(list_transform(
+             list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type IN ('2', '3', '5')),
+             lambda h: list_transform(COALESCE(h.product, []), lambda x: x.productSKU))) AS skus
   FROM (SELECT a.as_of, s.* FROM ga_sessions s
    JOIN (SELECT CAST(UNNEST(generate_series(DATE '2017-04-01', DATE '2017-04-30', INTERVAL 1 DAY)) AS DATE) AS as_of) a
      ON s.session_date BETWEEN a.as_of - 30 AND a.as_of - 1)
 ),
-hr AS (SELECT as_of, fullVisitorId, visitId, UNNEST(hits) AS h FROM (SELECT a.as_of, s.* FROM ga_sessions s
-   JOIN (SELECT CAST(UNNEST(generate_series(DATE '2017-04-01', DATE '2017-04-30', INTERVAL 1 DAY)) AS DATE) AS as_of) a
-     ON s.session_date BETWEEN a.as_of - 30 AND a.as_of - 1)),
-fa AS (
-  SELECT as_of, fullVisitorId, visitId,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '2') AS v,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '3') AS c,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '5') AS k,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '6') AS p
-  FROM hr GROUP BY as_of, fullVisitorId, visitId
+visit_table AS (
+  SELECT as_of, fullVisitorId, visitId, COUNT(*) AS n_rows,
+         SUM(pv) AS pv, SUM(secs) AS secs, SUM(tx) AS tx, SUM(bo) AS bo, MAX(visitStartTime) AS last_start,
+         SUM(n2) AS n2, SUM(n3) AS n3, SUM(n5) AS n5, SUM(n6) AS n6
+  FROM row_signals GROUP BY as_of, fullVisitorId, visitId
 ),
-pr AS (SELECT as_of, fullVisitorId, UNNEST(h.product) AS p FROM hr WHERE h.eCommerceAction.action_type IN ('2', '3', '5')),
-br AS (SELECT as_of, fullVisitorId, COUNT(DISTINCT p.productSKU) AS u FROM pr GROUP BY as_of, fullVisitorId),
-ua AS (
-  SELECT s.as_of, s.fullVisitorId,
-         COUNT(DISTINCT s.visitId) AS session_count,
-         CAST(SUM(s.pv) AS BIGINT) AS total_pageviews,
-         CAST(SUM(s.tos) AS BIGINT) AS total_time_on_site_sec,
-         CAST(SUM(s.tx) AS BIGINT) AS total_transactions,
-         CAST(SUM(COALESCE(f.v, 0)) AS BIGINT) AS product_detail_views,
-         CAST(SUM(COALESCE(f.c, 0)) AS BIGINT) AS add_to_cart_events,
-         CAST(SUM(COALESCE(f.k, 0)) AS BIGINT) AS checkout_initiations,
-         CAST(SUM(COALESCE(f.p, 0)) AS BIGINT) AS completed_purchases,
-         CAST(SUM(s.b) AS DOUBLE) / COUNT(*) AS bounce_rate,
-         MAX(s.visitStartTime) AS last_visit_unixts
-  FROM sb s LEFT JOIN fa f USING (as_of, fullVisitorId, visitId)
-  GROUP BY s.as_of, s.fullVisitorId
+sku_counts AS (
+  SELECT as_of, fullVisitorId, COUNT(DISTINCT sku) AS u
+  FROM (SELECT as_of, fullVisitorId, UNNEST(skus) AS sku FROM row_signals)
+  GROUP BY as_of, fullVisitorId
 ),
 feat AS (
-  SELECT u.*, CAST(COALESCE(b.u, 0) AS BIGINT) AS unique_products_viewed
-  FROM ua u LEFT JOIN br b USING (as_of, fullVisitorId)
+  SELECT v.as_of, v.fullVisitorId,
+         COUNT(*) AS session_count,
+         CAST(SUM(v.pv) AS BIGINT) AS total_pageviews,
+         CAST(SUM(v.secs) AS BIGINT) AS total_time_on_site_sec,
+         CAST(SUM(v.tx) AS BIGINT) AS total_transactions,
+         CAST(SUM(v.n_rows * v.n2) AS BIGINT) AS product_detail_views,
+         CAST(SUM(v.n_rows * v.n3) AS BIGINT) AS add_to_cart_events,
+         CAST(SUM(v.n_rows * v.n5) AS BIGINT) AS checkout_initiations,
+         CAST(SUM(v.n_rows * v.n6) AS BIGINT) AS completed_purchases,
+         CAST(COALESCE(ANY_VALUE(s.u), 0) AS BIGINT) AS unique_products_viewed,
+         CAST(SUM(v.bo) AS DOUBLE) / SUM(v.n_rows) AS bounce_rate,
+         MAX(v.last_start) AS last_visit_unixts
+  FROM visit_table v LEFT JOIN sku_counts s USING (as_of, fullVisitorId)
+  GROUP BY v.as_of, v.fullVisitorId
 ),
-kept AS (
-  SELECT *, LEAST(product_detail_views, 20) * CAST(3 AS DOUBLE)
-         + LEAST(add_to_cart_events, 10) * CAST(8 AS DOUBLE)
-         + LEAST(checkout_initiations, 5) * CAST(15 AS DOUBLE)
-         + LEAST(unique_products_viewed, 15) * CAST(2 AS DOUBLE)
-         + LEAST(session_count, 8) * CAST(4 AS DOUBLE)
-         + LEAST(CAST(total_time_on_site_sec AS DOUBLE) / 60, CAST(30 AS DOUBLE)) * CAST(1 AS DOUBLE)
-         + bounce_rate * CAST(-5 AS DOUBLE) AS raw FROM feat WHERE completed_purchases = 0
+candidates AS (
+  SELECT *, LEAST(CAST(product_detail_views AS DOUBLE), 20.0) * 3.0
+           + LEAST(CAST(add_to_cart_events AS DOUBLE), 10.0) * 8.0
+           + LEAST(CAST(checkout_initiations AS DOUBLE), 5.0) * 15.0
+           + LEAST(CAST(unique_products_viewed AS DOUBLE), 15.0) * 2.0
+           + LEAST(CAST(session_count AS DOUBLE), 8.0) * 4.0
+           + LEAST(CAST(total_time_on_site_sec AS DOUBLE) / 60, 30.0) * 1.0
+           + CAST(bounce_rate AS DOUBLE) * -5.0 AS raw
+  FROM feat WHERE completed_purchases = 0
 ),
-pos AS (SELECT * FROM kept WHERE raw > 0),
+kept AS (SELECT * FROM candidates WHERE raw > 0),
 ranked AS (
   SELECT *, NTILE(10) OVER (PARTITION BY as_of ORDER BY raw, fullVisitorId) AS score_decile,
-         ROUND(100 * (raw - MIN(raw) OVER (PARTITION BY as_of)) / NULLIF(MAX(raw) OVER (PARTITION BY as_of) - MIN(raw) OVER (PARTITION BY as_of), 0), 2) AS propensity_score
-  FROM pos
+         ROUND(100 * (raw - MIN(raw) OVER (PARTITION BY as_of)) / NULLIF(MAX(raw) OVER (PARTITION BY as_of) - MIN(raw) OVER (PARTITION BY as_of), 0), 2)
+           AS propensity_score
+  FROM kept
 ),
 tiered AS (
   SELECT *, CASE WHEN score_decile >= 9 THEN 'TIER_1_HIGH_INTENT' WHEN score_decile >= 7 THEN 'TIER_2_WARM'

@@ -1,110 +1,124 @@
 -- April 2017 tiers by March 2017 cut points, shares and alerts.
-WITH p_sb AS (
+WITH p_row_signals AS (
   SELECT fullVisitorId, visitId, visitStartTime,
-         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS tos,
-         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS b
-  FROM (SELECT * FROM ga_sessions WHERE session_date BETWEEN DATE '2017-03-01' AND DATE '2017-03-31')
-),
-p_hr AS (SELECT fullVisitorId, visitId, UNNEST(hits) AS h FROM (SELECT * FROM ga_sessions WHERE session_date BETWEEN DATE '2017-03-01' AND DATE '2017-03-31')),
-p_fa AS (
-  SELECT fullVisitorId, visitId,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '2') AS v,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '3') AS c,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '5') AS k,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '6') AS p
-  FROM p_hr GROUP BY fullVisitorId, visitId
-),
-p_pr AS (SELECT fullVisitorId, UNNEST(h.product) AS p FROM p_hr WHERE h.eCommerceAction.action_type IN ('2', '3', '5')),
-p_br AS (SELECT fullVisitorId, COUNT(DISTINCT p.productSKU) AS u FROM p_pr GROUP BY fullVisitorId),
-p_ua AS (
-  SELECT s.fullVisitorId,
-         COUNT(DISTINCT s.visitId) AS session_count,
-         CAST(SUM(s.pv) AS BIGINT) AS total_pageviews,
-         CAST(SUM(s.tos) AS BIGINT) AS total_time_on_site_sec,
-         CAST(SUM(s.tx) AS BIGINT) AS total_transactions,
-         CAST(SUM(COALESCE(f.v, 0)) AS BIGINT) AS product_detail_views,
-         CAST(SUM(COALESCE(f.c, 0)) AS BIGINT) AS add_to_cart_events,
-         CAST(SUM(COALESCE(f.k, 0)) AS BIGINT) AS checkout_initiations,
-         CAST(SUM(COALESCE(f.p, 0)) AS BIGINT) AS completed_purchases,
-         CAST(SUM(s.b) AS DOUBLE) / COUNT(*) AS bounce_rate,
-         MAX(s.visitStartTime) AS last_visit_unixts
-  FROM p_sb s LEFT JOIN p_fa f USING (fullVisitorId, visitId)
-  GROUP BY s.fullVisitorId
+         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS secs,
+         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS bo,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '2')) AS n2,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '3')) AS n3,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '5')) AS n5,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '6')) AS n6,
+         flatten(list_transform(
+             list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type IN ('2', '3', '5')),
+             lambda h: list_transform(COALESCE(h.product, []), lambda x: x.productSKU))) AS skus
+  FROM ga_sessions
+  WHERE session_date BETWEEN DATE '2017-03-01' AND DATE '2017-03-31'
+),
+p_visit_table AS (
+  SELECT fullVisitorId, visitId, COUNT(*) AS n_rows,
+         SUM(pv) AS pv, SUM(secs) AS secs, SUM(tx) AS tx, SUM(bo) AS bo, MAX(visitStartTime) AS last_start,
+         SUM(n2) AS n2, SUM(n3) AS n3, SUM(n5) AS n5, SUM(n6) AS n6
+  FROM p_row_signals GROUP BY fullVisitorId, visitId
+),
+p_sku_counts AS (
+  SELECT fullVisitorId, COUNT(DISTINCT sku) AS u
+  FROM (SELECT fullVisitorId, UNNEST(skus) AS sku FROM p_row_signals)
+  GROUP BY fullVisitorId
 ),
 p_feat AS (
-  SELECT u.*, CAST(COALESCE(b.u, 0) AS BIGINT) AS unique_products_viewed
-  FROM p_ua u LEFT JOIN p_br b USING (fullVisitorId)
-),
-p_kept AS (
-  SELECT *, LEAST(product_detail_views, 20) * CAST(3 AS DOUBLE)
-         + LEAST(add_to_cart_events, 10) * CAST(8 AS DOUBLE)
-         + LEAST(checkout_initiations, 5) * CAST(15 AS DOUBLE)
-         + LEAST(unique_products_viewed, 15) * CAST(2 AS DOUBLE)
-         + LEAST(session_count, 8) * CAST(4 AS DOUBLE)
-         + LEAST(CAST(total_time_on_site_sec AS DOUBLE) / 60, CAST(30 AS DOUBLE)) * CAST(1 AS DOUBLE)
-         + bounce_rate * CAST(-5 AS DOUBLE) AS raw FROM p_feat WHERE completed_purchases = 0
-),
-p_pos AS (SELECT * FROM p_kept WHERE raw > 0),
+  SELECT v.fullVisitorId,
+         COUNT(*) AS session_count,
+         CAST(SUM(v.pv) AS BIGINT) AS total_pageviews,
+         CAST(SUM(v.secs) AS BIGINT) AS total_time_on_site_sec,
+         CAST(SUM(v.tx) AS BIGINT) AS total_transactions,
+         CAST(SUM(v.n_rows * v.n2) AS BIGINT) AS product_detail_views,
+         CAST(SUM(v.n_rows * v.n3) AS BIGINT) AS add_to_cart_events,
+         CAST(SUM(v.n_rows * v.n5) AS BIGINT) AS checkout_initiations,
+         CAST(SUM(v.n_rows * v.n6) AS BIGINT) AS completed_purchases,
+         CAST(COALESCE(ANY_VALUE(s.u), 0) AS BIGINT) AS unique_products_viewed,
+         CAST(SUM(v.bo) AS DOUBLE) / SUM(v.n_rows) AS bounce_rate,
+         MAX(v.last_start) AS last_visit_unixts
+  FROM p_visit_table v LEFT JOIN p_sku_counts s USING (fullVisitorId)
+  GROUP BY v.fullVisitorId
+),
+p_candidates AS (
+  SELECT *, LEAST(CAST(product_detail_views AS DOUBLE), 20.0) * 3.0
+           + LEAST(CAST(add_to_cart_events AS DOUBLE), 10.0) * 8.0
+           + LEAST(CAST(checkout_initiations AS DOUBLE), 5.0) * 15.0
+           + LEAST(CAST(unique_products_viewed AS DOUBLE), 15.0) * 2.0
+           + LEAST(CAST(session_count AS DOUBLE), 8.0) * 4.0
+           + LEAST(CAST(total_time_on_site_sec AS DOUBLE) / 60, 30.0) * 1.0
+           + CAST(bounce_rate AS DOUBLE) * -5.0 AS raw
+  FROM p_feat WHERE completed_purchases = 0
+),
+p_kept AS (SELECT * FROM p_candidates WHERE raw > 0),
 p_ranked AS (
   SELECT *, NTILE(10) OVER (ORDER BY raw, fullVisitorId) AS score_decile,
-         ROUND(100 * (raw - MIN(raw) OVER ()) / NULLIF(MAX(raw) OVER () - MIN(raw) OVER (), 0), 2) AS propensity_score
-  FROM p_pos
+         ROUND(100 * (raw - MIN(raw) OVER ()) / NULLIF(MAX(raw) OVER () - MIN(raw) OVER (), 0), 2)
+           AS propensity_score
+  FROM p_kept
 ),
 p_tiered AS (
   SELECT *, CASE WHEN score_decile >= 9 THEN 'TIER_1_HIGH_INTENT' WHEN score_decile >= 7 THEN 'TIER_2_WARM'
                  WHEN score_decile >= 4 THEN 'TIER_3_BROWSER' ELSE 'TIER_4_LOW_SIGNAL' END AS activation_tier
   FROM p_ranked
 ),
-c_sb AS (
+c_row_signals AS (
   SELECT fullVisitorId, visitId, visitStartTime,
-         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS tos,
-         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS b
-  FROM (SELECT * FROM ga_sessions WHERE session_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30')
-),
-c_hr AS (SELECT fullVisitorId, visitId, UNNEST(hits) AS h FROM (SELECT * FROM ga_sessions WHERE session_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30')),
-c_fa AS (
-  SELECT fullVisitorId, visitId,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '2') AS v,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '3') AS c,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '5') AS k,
-         COUNT(*) FILTER (WHERE h.eCommerceAction.action_type = '6') AS p
-  FROM c_hr GROUP BY fullVisitorId, visitId
-),
-c_pr AS (SELECT fullVisitorId, UNNEST(h.product) AS p FROM c_hr WHERE h.eCommerceAction.action_type IN ('2', '3', '5')),
-c_br AS (SELECT fullVisitorId, COUNT(DISTINCT p.productSKU) AS u FROM c_pr GROUP BY fullVisitorId),
-c_ua AS (
-  SELECT s.fullVisitorId,
-         COUNT(DISTINCT s.visitId) AS session_count,
-         CAST(SUM(s.pv) AS BIGINT) AS total_pageviews,
-         CAST(SUM(s.tos) AS BIGINT) AS total_time_on_site_sec,
-         CAST(SUM(s.tx) AS BIGINT) AS total_transactions,
-         CAST(SUM(COALESCE(f.v, 0)) AS BIGINT) AS product_detail_views,
-         CAST(SUM(COALESCE(f.c, 0)) AS BIGINT) AS add_to_cart_events,
-         CAST(SUM(COALESCE(f.k, 0)) AS BIGINT) AS checkout_initiations,
-         CAST(SUM(COALESCE(f.p, 0)) AS BIGINT) AS completed_purchases,
-         CAST(SUM(s.b) AS DOUBLE) / COUNT(*) AS bounce_rate,
-         MAX(s.visitStartTime) AS last_visit_unixts
-  FROM c_sb s LEFT JOIN c_fa f USING (fullVisitorId, visitId)
-  GROUP BY s.fullVisitorId
+         COALESCE(totals.pageviews, 0) AS pv, COALESCE(totals.timeOnSite, 0) AS secs,
+         COALESCE(totals.transactions, 0) AS tx, COALESCE(totals.bounces, 0) AS bo,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '2')) AS n2,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '3')) AS n3,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '5')) AS n5,
+         len(list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type = '6')) AS n6,
+         flatten(list_transform(
+             list_filter(COALESCE(hits, []), lambda h: h.eCommerceAction.action_type IN ('2', '3', '5')),
+             lambda h: list_transform(COALESCE(h.product, []), lambda x: x.productSKU))) AS skus
+  FROM ga_sessions
+  WHERE session_date BETWEEN DATE '2017-04-01' AND DATE '2017-04-30'
+),
+c_visit_table AS (
+  SELECT fullVisitorId, visitId, COUNT(*) AS n_rows,
+         SUM(pv) AS pv, SUM(secs) AS secs, SUM(tx) AS tx, SUM(bo) AS bo, MAX(visitStartTime) AS last_start,
+         SUM(n2) AS n2, SUM(n3) AS n3, SUM(n5) AS n5, SUM(n6) AS n6
+  FROM c_row_signals GROUP BY fullVisitorId, visitId
+),
+c_sku_counts AS (
+  SELECT fullVisitorId, COUNT(DISTINCT sku) AS u
+  FROM (SELECT fullVisitorId, UNNEST(skus) AS sku FROM c_row_signals)
+  GROUP BY fullVisitorId
 ),
 c_feat AS (
-  SELECT u.*, CAST(COALESCE(b.u, 0) AS BIGINT) AS unique_products_viewed
-  FROM c_ua u LEFT JOIN c_br b USING (fullVisitorId)
-),
-c_kept AS (
-  SELECT *, LEAST(product_detail_views, 20) * CAST(3 AS DOUBLE)
-         + LEAST(add_to_cart_events, 10) * CAST(8 AS DOUBLE)
-         + LEAST(checkout_initiations, 5) * CAST(15 AS DOUBLE)
-         + LEAST(unique_products_viewed, 15) * CAST(2 AS DOUBLE)
-         + LEAST(session_count, 8) * CAST(4 AS DOUBLE)
-         + LEAST(CAST(total_time_on_site_sec AS DOUBLE) / 60, CAST(30 AS DOUBLE)) * CAST(1 AS DOUBLE)
-         + bounce_rate * CAST(-5 AS DOUBLE) AS raw FROM c_feat WHERE completed_purchases = 0
-),
-c_pos AS (SELECT * FROM c_kept WHERE raw > 0),
+  SELECT v.fullVisitorId,
+         COUNT(*) AS session_count,
+         CAST(SUM(v.pv) AS BIGINT) AS total_pageviews,
+         CAST(SUM(v.secs) AS BIGINT) AS total_time_on_site_sec,
+         CAST(SUM(v.tx) AS BIGINT) AS total_transactions,
+         CAST(SUM(v.n_rows * v.n2) AS BIGINT) AS product_detail_views,
+         CAST(SUM(v.n_rows * v.n3) AS BIGINT) AS add_to_cart_events,
+         CAST(SUM(v.n_rows * v.n5) AS BIGINT) AS checkout_initiations,
+         CAST(SUM(v.n_rows * v.n6) AS BIGINT) AS completed_purchases,
+         CAST(COALESCE(ANY_VALUE(s.u), 0) AS BIGINT) AS unique_products_viewed,
+         CAST(SUM(v.bo) AS DOUBLE) / SUM(v.n_rows) AS bounce_rate,
+         MAX(v.last_start) AS last_visit_unixts
+  FROM c_visit_table v LEFT JOIN c_sku_counts s USING (fullVisitorId)
+  GROUP BY v.fullVisitorId
+),
+c_candidates AS (
+  SELECT *, LEAST(CAST(product_detail_views AS DOUBLE), 20.0) * 3.0
+           + LEAST(CAST(add_to_cart_events AS DOUBLE), 10.0) * 8.0
+           + LEAST(CAST(checkout_initiations AS DOUBLE), 5.0) * 15.0
+           + LEAST(CAST(unique_products_viewed AS DOUBLE), 15.0) * 2.0
+           + LEAST(CAST(session_count AS DOUBLE), 8.0) * 4.0
+           + LEAST(CAST(total_time_on_site_sec AS DOUBLE) / 60, 30.0) * 1.0
+           + CAST(bounce_rate AS DOUBLE) * -5.0 AS raw
+  FROM c_feat WHERE completed_purchases = 0
+),
+c_kept AS (SELECT * FROM c_candidates WHERE raw > 0),
 c_ranked AS (
   SELECT *, NTILE(10) OVER (ORDER BY raw, fullVisitorId) AS score_decile,
-         ROUND(100 * (raw - MIN(raw) OVER ()) / NULLIF(MAX(raw) OVER () - MIN(raw) OVER (), 0), 2) AS propensity_score
-  FROM c_pos
+         ROUND(100 * (raw - MIN(raw) OVER ()) / NULLIF(MAX(raw) OVER () - MIN(raw) OVER (), 0), 2)
+           AS propensity_score
+  FROM c_kept
 ),
 c_tiered AS (
   SELECT *, CASE WHEN score_decile >= 9 THEN 'TIER_1_HIGH_INTENT' WHEN score_decile >= 7 THEN 'TIER_2_WARM'
@@ -113,8 +127,8 @@ c_tiered AS (
 ),
 cuts AS (SELECT score_decile AS d, MIN(raw) AS c FROM p_tiered WHERE score_decile >= 2 GROUP BY score_decile),
 cur AS (
-  SELECT p.fullVisitorId, COALESCE(MAX(cuts.d), 1) AS d
-  FROM c_pos p LEFT JOIN cuts ON p.raw >= cuts.c GROUP BY p.fullVisitorId
+  SELECT k.fullVisitorId, COALESCE(MAX(cuts.d), 1) AS d
+  FROM c_kept k LEFT JOIN cuts ON k.raw >= cuts.c GROUP BY k.fullVisitorId
 ),
 names AS (SELECT * FROM (VALUES ('TIER_1_HIGH_INTENT'), ('TIER_2_WARM'), ('TIER_3_BROWSER'), ('TIER_4_LOW_SIGNAL')) v(activation_tier)),
 cur_t AS (
