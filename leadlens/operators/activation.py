@@ -23,6 +23,10 @@ INVALID_SCORE = "invalid_score"
 SCORE_OUT_OF_RANGE = "score_out_of_range"
 INVALID_LAST_VISIT = "invalid_last_visit"
 
+# Latest epoch second with a four-digit year (9999-12-31 23:59:59 UTC); later
+# times cannot be written in the feed's time format.
+MAX_FEED_EPOCH = 253402300799
+
 
 def tier_rank(tier: Column, config: ActivationConfig) -> Column:
     """Rank of an exactly matching tier name; NULL for NULL or unknown text."""
@@ -52,7 +56,7 @@ def reject_reason(config: ActivationConfig) -> Column:
         F.when(vid.isNull() | (vid == F.lit("")), F.lit(MISSING_ID))
         .when(s.isNull() | F.isnan(s), F.lit(INVALID_SCORE))
         .when((s < F.lit(0.0)) | (s > F.lit(100.0)), F.lit(SCORE_OUT_OF_RANGE))
-        .when(last.isNull() | (last <= F.lit(0)), F.lit(INVALID_LAST_VISIT))
+        .when(last.isNull() | (last <= F.lit(0)) | (last > F.lit(MAX_FEED_EPOCH)), F.lit(INVALID_LAST_VISIT))
     )
 
 

@@ -171,7 +171,9 @@ def tier_audience_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     audiences = tier_audiences_of(stored_audience(spark, data_dir, APRIL_2017),
                                   read_table(spark, data_dir, "tier_actions"))
-    feed = audiences.where(F.col("conversion_value").isNotNull() & (F.col("last_visit_unixts") > 0)).select(
+    last = F.col("last_visit_unixts")
+    valid = F.col("conversion_value").isNotNull() & (last > 0) & (last <= F.lit(act.MAX_FEED_EPOCH))
+    feed = audiences.where(valid).select(
         F.concat(F.lit(ActivationConfig().click_id_prefix), F.col("fullVisitorId")).alias("google_click_id"),
         "conversion_name",
         utc_text_from_epoch("last_visit_unixts").alias("conversion_time"),

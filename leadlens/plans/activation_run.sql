@@ -11,7 +11,7 @@ WITH routes AS (
          WHEN fullVisitorId IS NULL OR fullVisitorId = '' THEN 'missing_id'
          WHEN propensity_score IS NULL OR isnan(propensity_score) THEN 'invalid_score'
          WHEN propensity_score < 0 OR propensity_score > 100 THEN 'score_out_of_range'
-         WHEN last_visit_unixts IS NULL OR last_visit_unixts <= 0 THEN 'invalid_last_visit'
+         WHEN last_visit_unixts IS NULL OR last_visit_unixts <= 0 OR last_visit_unixts > 253402300799 THEN 'invalid_last_visit'
     END AS reject_reason,
     CASE WHEN tier_rank IS NULL THEN 'failed' WHEN tier_rank < 4 THEN 'skipped' END AS pre_route
   FROM ranked

@@ -82,7 +82,7 @@ feed AS (
          CASE WHEN v * 8 = floor(v * 8) AND CAST(floor(v * 8) AS BIGINT) % 2 = 1
               THEN printf('%.2f', v + 0.0001) ELSE printf('%.2f', v) END AS conversion_value,
          conversion_currency
-  FROM aud WHERE v IS NOT NULL AND last_visit_unixts > 0
+  FROM aud WHERE v IS NOT NULL AND last_visit_unixts > 0 AND last_visit_unixts <= 253402300799
 )
 SELECT activation_tier, CASE WHEN regexp_matches(COALESCE(google_click_id, ''), '[,"\r\n]') THEN '"' || replace(google_click_id, '"', '""') || '"' ELSE COALESCE(google_click_id, '') END || ',' || CASE WHEN regexp_matches(COALESCE(conversion_name, ''), '[,"\r\n]') THEN '"' || replace(conversion_name, '"', '""') || '"' ELSE COALESCE(conversion_name, '') END || ',' || CASE WHEN regexp_matches(COALESCE(conversion_time, ''), '[,"\r\n]') THEN '"' || replace(conversion_time, '"', '""') || '"' ELSE COALESCE(conversion_time, '') END || ',' || CASE WHEN regexp_matches(COALESCE(conversion_value, ''), '[,"\r\n]') THEN '"' || replace(conversion_value, '"', '""') || '"' ELSE COALESCE(conversion_value, '') END || ',' || CASE WHEN regexp_matches(COALESCE(conversion_currency, ''), '[,"\r\n]') THEN '"' || replace(conversion_currency, '"', '""') || '"' ELSE COALESCE(conversion_currency, '') END AS line
 FROM feed

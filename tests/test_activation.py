@@ -39,7 +39,7 @@ def test_default_row_formats_exactly(spark):
                           "2017-04-25 00:00:00+00:00", "87.50", "USD")
 
 
-@pytest.mark.parametrize("last", [0, -100, -1, None])
+@pytest.mark.parametrize("last", [0, -100, -1, None, 10**13])
 def test_bad_last_visit_is_rejected(spark, last):
     rej = conversion_rejects(route_conversions(scored(spark, {"last_visit_unixts": last}))).first()
     assert rej.reject_reason == "invalid_last_visit"
@@ -63,6 +63,11 @@ def test_first_failing_reason(spark, change, reason):
     assert [r.reject_reason for r in rej] == [reason]
 
 
+def test_far_future_within_four_digit_years_is_valid(spark):
+    row = conversion_feed(route_conversions(scored(spark, {"last_visit_unixts": 253402300799}))).first()
+    assert row.conversion_time == "9999-12-31 23:59:59+00:00"
+
+
 def test_bounds_are_valid(spark):
     feed = conversion_feed(route_conversions(scored(spark, {"propensity_score": 0.0}, {"propensity_score": 100.0})))
     assert sorted(r.conversion_value for r in feed.collect()) == ["0.00", "100.00"]
