@@ -45,7 +45,10 @@ def event_action(event_type: Column, value: Column) -> Column:
 
 
 def _label(k: Column, labels: tuple[str, ...]) -> Column:
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), (F.pmod(k, F.lit(len(labels))) + 1).cast("int"))
+    # The explicit NULL branch matters: element_at of a literal array with a NULL
+    # index does not return NULL.
+    pick = F.element_at(F.array(*[F.lit(x) for x in labels]), (F.pmod(k, F.lit(len(labels))) + 1).cast("int"))
+    return F.when(k.isNotNull(), pick)
 
 
 def sessionize(events: DataFrame, gap_seconds: int = 1800, ranges: int | None = None) -> DataFrame:
@@ -61,7 +64,7 @@ def sessionize(events: DataFrame, gap_seconds: int = 1800, ranges: int | None =
         epoch_seconds_ntz("ts").alias("sec"),
         event_action(F.col("event_type"), F.col("value")).alias("action"),
         F.get_json_object("props", "$.k").alias("sku"),
-        F.get_json_object("props", "$.k").cast("long").alias("k"),
+        F.get_json_object("props", "$.k").try_cast("long").alias("k"),
         "value",
         "event_type",
         "props",

@@ -62,3 +62,17 @@ def test_one_busy_user_spans_many_ranges(spark):
     rows = [(i, t0 + dt.timedelta(minutes=i), 7, "view", 1.0, '{"k": 1}') for i in range(600)]
     out = sessionize(spark.createDataFrame(rows, schemas.EVENTS), ranges=8).collect()
     assert len(out) == 1 and out[0].totals.pageviews == 600
+
+
+def test_malformed_props_do_not_fail_the_job(spark):
+    t0 = dt.datetime(2024, 1, 2, 8, 0, 0)
+    # Made-up event payloads for the test: a non-numeric key, broken JSON and no payload.
+    rows = [
+        (1, t0, 3, "view", 1.0, '{"k": "abc"}'),
+        (2, t0 + dt.timedelta(seconds=5), 3, "view", 1.0, "{not json"),
+        (3, t0 + dt.timedelta(seconds=9), 3, "view", 1.0, None),
+    ]
+    (row,) = sessionize(spark.createDataFrame(rows, schemas.EVENTS), ranges=2).collect()
+    assert row.totals.pageviews == 3
+    assert [h.product[0].productSKU for h in row.hits] == ["abc", None, None]
+    assert row.device.deviceCategory is None
