@@ -63,3 +63,24 @@ def test_visitor_features_upsert_matches_batch(spark, scratch):
         F.col("session_date").between(F.lit(APRIL_2017.start), F.lit(APRIL_2017.end))
     )
     assert normalized(got.collect()) == normalized(visitor_features(sessions).collect())
+
+
+def test_conversion_feed_stream_survives_restart(spark, scratch):
+    from leadlens.operators.activation import conversion_feed, conversion_rejects, route_conversions
+    from leadlens.sources.readers import read_scored
+    from leadlens.streaming import feed as feed_stream
+
+    scored = read_scored(spark, f"{data_dir('odd')}/scored_visitors.parquet")
+    staged = os.path.join(scratch, "staged")
+    scored.withColumn("_part", F.when(F.rand(7) < 0.5, 1).otherwise(2)).write.partitionBy("_part").parquet(staged)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _land(staged, landing, 1)
+    feed_stream.start_conversion_feed(spark, landing, out, ckpt).awaitTermination()
+    _land(staged, landing, 2)
+    feed_stream.start_conversion_feed(spark, landing, out, ckpt).awaitTermination()
+    feed_stream.start_conversion_feed(spark, landing, out, ckpt).awaitTermination()
+    routed = route_conversions(scored)
+    assert normalized(feed_stream.read_feed(spark, out).collect()) == normalized(conversion_feed(routed).collect())
+    assert normalized(feed_stream.read_rejects(spark, out).collect()) == normalized(conversion_rejects(routed).collect())
