@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import decontamination, language, repeats, simhash
+from leadlens.llm import decontamination, interpolation, language, quality, repeats, sharding, simhash, warc
+from leadlens.session import run_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +60,47 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, over 64 shards."""
+    shards = [f"shard-{i:02d}" for i in range(64)]
+    return sharding.place(_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars"), "doc_id", shards)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, equal payloads once, and report each record as read back."""
+    streams, target = run_path(spark, "page_streams"), run_path(spark, "page_archives")
+    warc.write_archives(_table(spark, data_dir, "pages"), streams)
+    records = warc.read_archives(warc.split_members(spark, streams, target))
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(F.col("fields")[name], r"<urn:page:(-?\d+)>", 1).try_cast("long")
+
+    return records.select(
+        page("WARC-Record-ID").alias("page_id"),
+        F.col("fields")["Payload-Length"].cast("long").alias("payload_bytes"),
+        F.substring_index(F.col("fields")["WARC-Payload-Digest"], ":", -1).alias("payload_digest"),
+        F.col("fields")["WARC-Type"].alias("record_type"),
+        page("WARC-Refers-To").alias("refers_to"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside fold 1 of 3."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", quality.statistics(F.col("text")).alias("s"))
+    path = run_path(spark, "text_statistics")
+    docs.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), "s.*").write.parquet(path)
+    described = spark.read.parquet(path)
+    labels = _table(spark, data_dir, "labels").select("doc_id", "quality")
+    rules = quality.fit_rules(described.where("not held_out").join(labels, "doc_id"))
+    scored = described.select("doc_id", "held_out", rules.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a word model learned outside fold 2 of 7."""
+    scores = interpolation.score_texts(
+        _table(spark, data_dir, "documents"), held_out=lambda key: crc32(str(key).encode()) % 7 == 2
+    )
+    return scores.select("doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), *scores.columns[1:])

@@ -26,16 +26,15 @@ keys never remove each other's text. Extra columns are ignored.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadlens.llm.blocks import GAP, NO_KEY, block_rows, mix, pack, stored_blocks, to_batch, unpack
 from leadlens.session import run_path
 
 LENGTH = 50
@@ -43,20 +42,10 @@ GRAM = 16
 BEFORE = LENGTH - GRAM  # windows that hold an anchor start at most this far before it
 AROUND = BEFORE + LENGTH  # bytes of all windows that hold an anchor
 ALL = np.uint64((1 << (BEFORE + 1)) - 1)
-BLOCK_BYTES = 16 << 20
 PIECE = 1 << 20
-GAP = b"\xff" * (BEFORE + 8)  # this byte never occurs in UTF-8
-NO_KEY = 2**63 - 1
 SPANS = "array<struct<start: long, end: long>>"
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = x * np.uint64(0x9E3779B97F4A7C15)
-    x ^= x >> np.uint64(32)
-    x *= np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
 def _eights(data: bytes) -> np.ndarray:
     """A view of the eight bytes that start at each position, as one number."""
     return np.ndarray((len(data) - 7,), "<u8", data, 0, (1,))
@@ -72,21 +61,6 @@ def _slide(x: np.ndarray, width: int, pick: Callable) -> np.ndarray:
     return pick(out[:count], out[width - span : width - span + count])
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Integers with their equal-ranked bytes side by side, compressed."""
-    import zstandard
-
-    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1)
-
-
-def _unpack(data: bytes, kind: str) -> np.ndarray:
-    import zstandard
-
-    width = np.dtype(kind).itemsize
-    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return np.ascontiguousarray(raw.reshape(width, -1).T).view(kind)[:, 0]
-
-
 @dataclass
 class Anchors:
     """The anchors of a block, and its different pairs of gram and surrounding (``first`` to ``cuts``).
@@ -122,7 +96,7 @@ def _anchors(row: dict, buckets: int) -> Anchors:
         eights = _eights(part)
         if len(part) < LENGTH + 8:
             continue
-        gram = _mix(eights[:-8] * np.uint64(0x9FB21C651E98DF25) ^ _mix(eights[8:]))
+        gram = mix(eights[:-8] * np.uint64(0x9FB21C651E98DF25) ^ mix(eights[8:]))
         rank = (gram >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         lowest = _slide(rank, BEFORE + 1, np.minimum)
         gaps = np.append(0, np.cumsum(np.frombuffer(part, np.uint8) == 255))
@@ -137,7 +111,7 @@ def _anchors(row: dict, buckets: int) -> Anchors:
     eights = _eights(data)
     around = np.zeros(len(at), np.uint64)
     for step in (*range(-BEFORE, LENGTH - 8, 8), LENGTH - 8):
-        around = _mix(around ^ eights[at + step])
+        around = mix(around ^ eights[at + step])
     document = np.searchsorted(starts, at, "right") - 1
     bucket = ((gram >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
     gram = gram.astype(np.uint32)
@@ -153,44 +127,8 @@ def _anchors(row: dict, buckets: int) -> Anchors:
     return Anchors(data, starts, sizes, keys, at, document, pair, first, gram[first], around[first], cuts)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    import zstandard
-
-    task, made, held, size = TaskContext.get().partitionId(), 0, [], 0
-
-    def row() -> pa.RecordBatch:
-        held.sort(key=lambda d: d[0])
-        texts = [d[1] for d in held]
-        return pa.RecordBatch.from_pylist(
-            [
-                {
-                    "block": (task << 32) + made,
-                    "keys": np.array([d[0] for d in held], np.int64).tobytes(),
-                    "sizes": np.array([len(t) for t in texts], np.int64).tobytes(),
-                    "data": zstandard.compress(GAP + b"".join(t + GAP for t in texts), 3),
-                }
-            ]
-        )
-
-    for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            held.append((key, text))
-            size += len(text)
-            if size >= BLOCK_BYTES:
-                yield row()
-                made, held, size = made + 1, [], 0
-    if held:
-        yield row()
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
 def _offer(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
+    for row in block_rows(batches):
         x = _anchors(row, buckets)
         keys = x.keys[x.document[x.first]]
         out = []
@@ -198,16 +136,8 @@ def _offer(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             part = slice(x.cuts[b], x.cuts[b + 1])
             base = int(keys[part].min())
             step = np.diff(x.gram[part], prepend=np.uint32(0))
-            out.append((int(b), row["block"], base, _pack(step), x.around[part].tobytes(), _pack(keys[part] - base)))
-        yield _batch(out, ["bucket", "block", "base", "grams", "arounds", "keys"])
-
-
-def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    kinds = {"bucket": pa.int32(), "block": pa.int64(), "base": pa.int64()}
-    columns = list(zip(*rows, strict=True)) or [()] * len(names)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c, kinds.get(n, pa.binary())) for n, c in zip(names, columns, strict=True)], names
-    )
+            out.append((int(b), row["block"], base, pack(step), x.around[part].tobytes(), pack(keys[part] - base)))
+        yield to_batch(out, ["bucket", "block", "base", "grams", "arounds", "keys"])
 
 
 def _answers(bucket: int, blocks: np.ndarray, source: np.ndarray, place: np.ndarray, masks: np.ndarray) -> pa.Table:
@@ -216,18 +146,18 @@ def _answers(bucket: int, blocks: np.ndarray, source: np.ndarray, place: np.ndar
     source, place, masks = source[order], place[order].astype(np.uint32), masks[order]
     ends = np.searchsorted(source, np.arange(len(blocks) + 1))
     rows = [
-        (bucket, int(block), _pack(place[a:b]), _pack(masks[a:b]))
+        (bucket, int(block), pack(place[a:b]), pack(masks[a:b]))
         for block, a, b in zip(blocks, ends[:-1], ends[1:], strict=True)
         if b > a
     ]
-    return pa.Table.from_batches([_batch(rows, ["bucket", "block", "places", "masks"])])
+    return pa.Table.from_batches([to_batch(rows, ["bucket", "block", "places", "masks"])])
 
 
 def _judge_surroundings(table: pa.Table) -> pa.Table:
     """All windows repeat where the surrounding is known from a smaller key; mask 0 asks for the bytes."""
     rows = table.to_pylist()
-    gram = [np.cumsum(_unpack(r["grams"], "u4"), dtype=np.uint32) for r in rows]
-    keys = np.concatenate([_unpack(r["keys"], "i8") + r["base"] for r in rows])
+    gram = [np.cumsum(unpack(r["grams"], "u4"), dtype=np.uint32) for r in rows]
+    keys = np.concatenate([unpack(r["keys"], "i8") + r["base"] for r in rows])
     around = np.concatenate([np.frombuffer(r["arounds"], np.uint64) for r in rows])
     source = np.repeat(np.arange(len(rows)), [len(g) for g in gram])
     place = np.concatenate([np.arange(len(g)) for g in gram])
@@ -248,15 +178,15 @@ def _judge_surroundings(table: pa.Table) -> pa.Table:
 
 def _told(answers: list[dict], x: Anchors) -> tuple[np.ndarray, np.ndarray]:
     """Pairs and masks of all answers to a block."""
-    pairs = [_unpack(a["places"], "u4").astype(np.int64) + x.cuts[a["bucket"]] for a in answers]
-    masks = [_unpack(a["masks"], "u8") for a in answers]
+    pairs = [unpack(a["places"], "u4").astype(np.int64) + x.cuts[a["bucket"]] for a in answers]
+    masks = [unpack(a["masks"], "u8") for a in answers]
     return np.concatenate(pairs or [np.zeros(0, np.int64)]), np.concatenate(masks or [np.zeros(0, np.uint64)])
 
 
 def _show(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     import zstandard
 
-    for row in _rows(batches):
+    for row in block_rows(batches):
         x = _anchors(row, buckets)
         pairs, masks = _told(row["answers"], x)
         pairs = np.sort(pairs[masks == 0])
@@ -270,13 +200,13 @@ def _show(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
                 (
                     int(b),
                     row["block"],
-                    _pack(x.gram[part]),
+                    pack(x.gram[part]),
                     zstandard.compress(bytes_around.tobytes(), 3),
-                    _pack(x.keys[x.document[chosen]]),
-                    _pack((part - x.cuts[b]).astype(np.uint32)),
+                    pack(x.keys[x.document[chosen]]),
+                    pack((part - x.cuts[b]).astype(np.uint32)),
                 )
             )
-        yield _batch(out, ["bucket", "block", "grams", "bytes", "keys", "places"])
+        yield to_batch(out, ["bucket", "block", "grams", "bytes", "keys", "places"])
 
 
 def _sort_windows(table: pa.Table) -> pa.Table:
@@ -284,10 +214,10 @@ def _sort_windows(table: pa.Table) -> pa.Table:
     import zstandard
 
     rows = table.to_pylist()
-    grams = [_unpack(r["grams"], "u4") for r in rows]
+    grams = [unpack(r["grams"], "u4") for r in rows]
     data = b"".join(zstandard.decompress(r["bytes"]) for r in rows)
-    keys = np.concatenate([_unpack(r["keys"], "i8") for r in rows])
-    place = np.concatenate([_unpack(r["places"], "u4") for r in rows])
+    keys = np.concatenate([unpack(r["keys"], "i8") for r in rows])
+    place = np.concatenate([unpack(r["places"], "u4") for r in rows])
     source = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
     gram = np.unique(np.concatenate(grams), return_inverse=True)[1]
     outside = np.frombuffer(data, np.uint8).reshape(-1, AROUND) == 255
@@ -317,7 +247,7 @@ def _sort_windows(table: pa.Table) -> pa.Table:
 
 
 def _strip(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
+    for row in block_rows(batches):
         x = _anchors(row, buckets)
         by_pair = np.zeros(len(x.first), np.uint64)
         pairs, masks = _told(row["answers"] or [], x)
@@ -334,7 +264,7 @@ def _strip(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
             np.add.at(starts, at, 1)
             np.add.at(starts, at + 1, -1)
         data = np.frombuffer(x.data, np.uint8)
-        gaps = np.append(0, np.cumsum(data == 255))
+        gaps = np.append(0, np.cumsum(data == 255, dtype=np.int32))
         window = np.cumsum(starts[:-1])[: len(data) - LENGTH + 1] > 0
         window &= gaps[LENGTH:] == gaps[: len(window)]
         edges = np.zeros(len(data) + 1, np.int32)
@@ -357,16 +287,6 @@ def _strip(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays(arrays, ["k", "n_bytes", "removed", "kept"])
 
 
-def _stored_blocks(spark: SparkSession, docs: DataFrame, buckets: int) -> DataFrame:
-    """Documents packed into blocks, in a table bucketed by block; only its files stay."""
-    packed = docs.mapInArrow(_blocks, "block long, keys binary, sizes binary, data binary")
-    name = f"text_blocks_{uuid.uuid4().hex}"
-    packed.write.bucketBy(buckets, "block").option("path", run_path(spark, "text_blocks")).saveAsTable(name)
-    blocks = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return blocks
-
-
 def _gathered(answers: DataFrame) -> DataFrame:
     return answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "places", "masks")).alias("answers"))
 
@@ -376,11 +296,7 @@ def strip_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = 4 * parts
-    source = docs.select(
-        F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("k"),
-        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("t"),
-    )
-    blocks = _stored_blocks(spark, source, parts)
+    blocks = stored_blocks(spark, docs, key, text, parts)
     kind = "bucket int, block long, places binary, masks binary"
 
     def stored(answers: DataFrame, name: str) -> DataFrame:
