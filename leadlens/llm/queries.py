@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import os
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import decontamination, interpolation, language, quality, repeats, sharding, simhash, warc
+from leadlens.llm import (
+    decontamination,
+    interpolation,
+    language,
+    neighbours,
+    pieces,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    warc,
+)
 from leadlens.session import run_path
 
 
@@ -104,3 +116,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, data_dir, "documents"), held_out=lambda key: crc32(str(key).encode()) % 7 == 2
     )
     return scores.select("doc_id", (_fold("doc_id", 7) == 2).alias("held_out"), *scores.columns[1:])
+
+
+def piece_model(folder: str | None = None) -> str:
+    """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, and a digest of the text they decode to."""
+    model = piece_model()
+    found = pieces.sample_segmentations(_table(spark, data_dir, "documents"), model, samples=2)
+    return found.select(
+        "doc_id",
+        "sample",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        "log_prob",
+        "log_inclusion",
+        F.sha2(pieces.decode(F.col("pieces"), model), 256).alias("text_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
