@@ -30,8 +30,9 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.llm.blocks import GAP, NO_KEY, block_rows, mix, pack, stored_blocks, to_batch, unpack
@@ -317,3 +318,13 @@ def strip_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         lambda b: _strip(b, buckets), f"k long, n_bytes long, removed {SPANS}, kept binary"
     )
     return stripped.select(F.nullif("k", F.lit(NO_KEY)).alias(key), "n_bytes", "removed", "kept")
+
+
+def readable(kept: Column) -> Column:
+    """Remaining bytes as text, without characters that a cut left incomplete."""
+
+    @F.pandas_udf("string")
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t.decode(errors="ignore"), na_action="ignore")
+
+    return decode(kept)
