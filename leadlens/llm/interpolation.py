@@ -200,9 +200,10 @@ def score_texts(
         for row in block_rows(batches):
             x = _tokens(row, buckets, held_out)
             e = _estimates(x, row["answers"], buckets, tokens, texts, 1)
-            cells = np.stack([_level(e.context), _bin(e.from_pair), _bin(e.from_word)])[:, x.learned]
-            cells, n = np.unique(cells, axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*cells, n)], ["level", "pair", "word", "n"])
+            cells = (_level(e.context) << 24) + ((_bin(e.from_pair) - UNSEEN) << 12) + _bin(e.from_word) - UNSEEN
+            cells, n = np.unique(cells[x.learned], return_counts=True)
+            columns = [cells >> 24, (cells >> 12 & 4095) + UNSEEN, (cells & 4095) + UNSEEN, n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["level", "pair", "word", "n"])
 
     cells = (
         answered.mapInArrow(survey, "level long, pair long, word long, n long")

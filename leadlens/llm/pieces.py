@@ -26,6 +26,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -94,6 +95,12 @@ class Vocabulary:
         return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
+def _order(values: np.ndarray) -> np.ndarray:
+    """Stable order of numbers below 2**32, by their two halves: 16-bit keys are sorted in linear time."""
+    low = np.argsort(values.astype(np.uint16), kind="stable")
+    return low[np.argsort((values[low] >> 16).astype(np.uint16), kind="stable")]
+
+
 @lru_cache(maxsize=1)
 def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
@@ -108,7 +115,8 @@ class Lattices:
         self.end = dict(zip(words, np.append(begin[1:], len(chars)) - 1, strict=True))  # each word's last node
         depth = np.arange(len(chars)) - np.repeat(begin, np.diff(np.append(begin, len(chars))))
         start, node, code, log = vocabulary.edges(chars)
-        order = np.lexsort((node, depth[node]))
+        order = _order(node)
+        order = order[_order(depth[node[order]])]
         start, node, code, log = start[order], node[order], code[order], log[order]
         source = np.where(depth[start] > 0, start - 1, -1)
         total = np.append(np.zeros(len(chars)), 0.0)  # log-weight of all ways to a node; last, of none
@@ -119,7 +127,7 @@ class Lattices:
             top = np.maximum.reduceat(log[a:b], first)
             share = np.exp(log[a:b] - np.repeat(top, np.diff(np.append(first, b - a))))
             total[node[a + first]] = top + np.log(np.add.reduceat(share, first))
-        order = np.argsort(node, kind="stable")
+        order = _order(node)
         node, self.source, self.code = node[order], source[order], code[order]
         self.log = log[order] - total[node]
         sums = np.append(0, np.cumsum(np.exp(self.log)))
@@ -150,7 +158,7 @@ class Lattices:
             more = node >= 0
             live, node, seeds = live[more], node[more], seeds[more]
         codes, owners = np.concatenate(codes[::-1]), np.concatenate(owners[::-1])
-        order = np.argsort(owners, kind="stable")
+        order = _order(owners)
         return log, codes[order], owners[order]
 
     def draw_other(self, end: int, banned: list[Reading], seed: np.ndarray) -> Reading:
@@ -247,7 +255,7 @@ def _search(lattices: Lattices, ends: np.ndarray, bounds: np.ndarray, keys: np.n
         log[fresh], codes, owners = lattices.draw(ends[fresh], mix(own[fresh] ^ mix(turn + np.zeros(1, np.uint64))))
         parts.append((codes, fresh[owners]))
         codes, owners = (np.concatenate(side) for side in zip(*parts, strict=True))
-        order = np.argsort(owners, kind="stable")
+        order = _order(owners)
         taken = np.zeros(len(ends))
         taken[at[exists]] = [sum(math.exp(b[1]) for b in banned[d]) for d in np.flatnonzero(exists)]
         opened = _below(before(log) + _rest(log, taken), mix(own ^ mix(turn + np.full(1, 55, np.uint64))), best[documents])
@@ -287,8 +295,8 @@ def sample_segmentations(
             cuts = np.unique(np.append(np.searchsorted(sizes, np.arange(0, sizes[-1], CHARS_AT_ONCE)), len(texts)))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                 words = [t.split(" ") for t in texts[a:b]]
-                lattices = Lattices(vocabulary, sorted({w for ws in words for w in ws}))
-                ends = np.fromiter((lattices.end[w] for ws in words for w in ws), np.int64)
+                lattices = Lattices(vocabulary, sorted(set(chain.from_iterable(words))))
+                ends = np.fromiter(map(lattices.end.__getitem__, chain.from_iterable(words)), np.int64)
                 bounds = np.append(0, np.cumsum([len(ws) for ws in words]))
                 ids = batch.column(0).slice(a, b - a)
                 keys = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
@@ -323,6 +331,6 @@ def decode(pieces: Column, model_file: str) -> Column:
     def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = _vocabulary(model).text
         for rows in batches:
-            yield pd.Series([b"".join([table[i] for i in row.tolist()])[1:].decode() for row in rows], dtype=object)
+            yield pd.Series([b"".join(map(table.__getitem__, row.tolist()))[1:].decode() for row in rows], dtype=object)
 
     return join(F.coalesce(pieces, F.array().cast("array<int>")))
