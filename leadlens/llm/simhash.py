@@ -204,7 +204,7 @@ def within(planes: np.ndarray, blocks: np.ndarray, queries: np.ndarray, lanes: n
                 out[pair] = near
             elif bit >= 7:
                 keep = near != 0
-                if keep.mean() < 0.8:
+                if 5 * keep.sum() < 4 * len(keep):
                     pair, blocks, queries, lanes = pair[keep], blocks[keep], queries[keep], lanes[keep]
                     c0, c1, c2, over = c0[keep], c1[keep], c2[keep], over[keep]
     return out
