@@ -47,6 +47,10 @@ def capped(c: ColumnOrName, cap: float | None) -> Column:
     return value if cap is None else F.least(value, F.lit(cap))
 
 
+YEAR_10000 = 253402300800  # epoch seconds
+SECONDS_IN_400_YEARS = 146097 * 86400
+
+
 def epoch_seconds_ntz(ts: ColumnOrName) -> Column:
     """Whole epoch seconds of a ``TIMESTAMP_NTZ`` (wall clock taken as UTC)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -54,11 +58,18 @@ def epoch_seconds_ntz(ts: ColumnOrName) -> Column:
 
 
 def utc_text_from_epoch(seconds: ColumnOrName) -> Column:
-    """Epoch seconds as ``YYYY-MM-DD HH:MM:SS+00:00``, independent of the session time zone."""
-    wall = F.timestamp_add(
-        "SECOND", _col(seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    )
-    return F.concat(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), F.lit("+00:00"))
+    """Epoch seconds as ``YYYY-MM-DD HH:MM:SS+00:00``, independent of the session time zone.
+
+    Years after 9999 keep all their digits: such times are moved back by whole 400-year
+    cycles of the calendar, which repeat exactly, and the years are added to the text.
+    """
+    seconds = _col(seconds).cast("long")
+    late = F.floor((seconds - F.lit(YEAR_10000)) / F.lit(SECONDS_IN_400_YEARS)) + 1
+    cycles = F.when(seconds >= F.lit(YEAR_10000), late).otherwise(F.lit(0))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    wall = F.timestamp_add("SECOND", seconds - cycles * F.lit(SECONDS_IN_400_YEARS), start)
+    year = F.when(cycles > 0, (F.year(wall) + cycles * 400).cast("string")).otherwise(F.date_format(wall, "yyyy"))
+    return F.concat(year, F.date_format(wall, "-MM-dd HH:mm:ss"), F.lit("+00:00"))
 
 
 def fixed_two_places(x: ColumnOrName) -> Column:

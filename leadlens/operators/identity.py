@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.operators.sizing import broadcast_if_small
 
 
 def normalized_email(col: str = "email"):
@@ -57,7 +56,6 @@ def latest_clicks(audience: DataFrame, clicks: DataFrame, lookback_days: int = 1
     candidates = clicks.where(
         F.col("fullVisitorId").isNotNull() & F.col("click_time").between(lo, hi)
     ).select("fullVisitorId", "gclid", "click_time")
-    aud = broadcast_if_small(aud)
     cond = (
         (candidates["fullVisitorId"] == aud["_vid"])
         & (candidates["click_time"] >= aud["_lv"] - lookback)

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,24 +30,26 @@ def labelled_population(features: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def fit_propensity(labelled: DataFrame, model: ScoringModel = FULL, reg: float = 0.01,
-                   max_iter: int = 100) -> tuple[LogisticRegressionModel, list[str]]:
-    """Logistic regression of the label on the capped score terms."""
+                   max_iter: int = 100) -> tuple[dict[str, float], float]:
+    """Weight of each capped score term and the intercept of a logistic regression.
+
+    Without any rows there is nothing to learn: all weights are zero.
+    """
     names = [t.feature for t in model.terms]
+    if labelled.isEmpty():
+        return dict.fromkeys(names, 0.0), 0.0
     assembled = VectorAssembler(inputCols=names, outputCol=FEATURES, handleInvalid="keep").transform(
-        labelled.select("fullVisitorId", "label", *term_columns(model))
-    )
-    lr = LogisticRegression(featuresCol=FEATURES, labelCol="label", regParam=reg, maxIter=max_iter)
-    return lr.fit(assembled), names
-
-
-def predict(fitted: LogisticRegressionModel, labelled: DataFrame, names: Sequence[str],
-            model: ScoringModel = FULL) -> DataFrame:
-    assembled = VectorAssembler(inputCols=list(names), outputCol=FEATURES, handleInvalid="keep").transform(
-        labelled.select("fullVisitorId", "label", *term_columns(model))
-    )
-    scored = fitted.transform(assembled)
-    return scored.select(
-        "fullVisitorId",
-        vector_to_array("probability")[1].alias("purchase_probability"),
-        "label",
+        labelled.select("label", *term_columns(model))
     )
+    fitted = LogisticRegression(featuresCol=FEATURES, labelCol="label", regParam=reg, maxIter=max_iter).fit(assembled)
+    return dict(zip(names, map(float, fitted.coefficients.toArray()), strict=True)), float(fitted.intercept)
+
+
+def predict(weights: dict[str, float], intercept: float, labelled: DataFrame, model: ScoringModel = FULL) -> DataFrame:
+    """Purchase probability of each row, by column arithmetic on the fitted weights."""
+    total = F.lit(float(intercept))
+    for name in weights:
+        total = total + F.lit(float(weights[name])) * F.col(name)
+    terms = labelled.select("fullVisitorId", "label", *term_columns(model))
+    probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
+    return terms.select("fullVisitorId", probability.alias("purchase_probability"), "label")

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from leadlens.config import TIER_1, TIER_3, TIERS, Tier
 from leadlens.functions import nz, ratio, round_half_away
-from leadlens.operators.sizing import broadcast_if_small
-from leadlens.session import checkpoint_root
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -28,7 +26,8 @@ def row_fingerprint(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
     whole nested rows.
     """
     cols = [F.col(c) for c in df.columns if c not in exclude]
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.sha2(F.to_json(F.struct(*cols), exact), 256)
 
 
 def tier_profile(audience: DataFrame, tiers: Sequence[Tier] = TIERS) -> DataFrame:
@@ -131,44 +130,15 @@ def day_coverage(sessions: DataFrame, start: dt.date, end: dt.date) -> DataFrame
     return joined.select("session_date", sessions_col.alias("sessions"), (sessions_col == 0).alias("empty"))
 
 
-def approx_daily_visitors(sessions: DataFrame, rsd: float = 0.01, exact_below: int = 2_000) -> DataFrame:
-    """Exact sessions and estimated distinct visitors per (date, traffic source).
+def approx_daily_visitors(sessions: DataFrame, registers_log2: int = 14) -> DataFrame:
+    """Exact sessions and estimated distinct visitors per (date, traffic source), in one scan.
 
-    Spark's HyperLogLog++ keeps dense registers, so a single register
-    collision in a group of a few visitors is already an error of several
-    percent. Groups whose sketch estimates fewer than ``exact_below``
-    visitors are therefore counted exactly - their distinct (group, visitor)
-    pairs are few by construction - and larger groups keep the sketch,
-    whose standard error is ``rsd``.
+    The sketch keeps few visitors as they are and turns to registers only for larger groups,
+    so small groups are counted almost exactly and large ones within about one percent.
     """
-    keyed = sessions.select(
-        "session_date", F.col("trafficSource.source").alias("source"), F.col("fullVisitorId")
-    )
-    # One row per group; checkpointed so the size check and the join share one scan.
-    checkpoint_root(sessions.sparkSession)
-    sketch = keyed.groupBy("session_date", "source").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("fullVisitorId", rsd).alias("_estimate"),
-    ).checkpoint(eager=True)
-    small = sketch.where(F.col("_estimate") < exact_below).select(
-        F.col("session_date").alias("_d"), F.col("source").alias("_s")
-    )
-    small = broadcast_if_small(small)
-    same_group = (keyed["session_date"] == small["_d"]) & keyed["source"].eqNullSafe(small["_s"])
-    exact = (
-        keyed.join(small, same_group, "left_semi")
-        .distinct()
-        .groupBy(F.col("session_date").alias("_d"), F.col("source").alias("_s"))
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = sketch.join(
-        exact, (sketch["session_date"] == exact["_d"]) & sketch["source"].eqNullSafe(exact["_s"]), "left"
-    )
-    return joined.select(
-        "session_date",
-        "source",
-        "sessions",
-        F.coalesce(F.col("_exact"), F.col("_estimate")).cast("double").alias("approx_visitors"),
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("fullVisitorId", registers_log2))
+    return sessions.groupBy("session_date", F.col("trafficSource.source").alias("source")).agg(
+        F.count(F.lit(1)).alias("sessions"), estimate.cast("double").alias("approx_visitors")
     )
 
 

@@ -123,8 +123,7 @@ def tier_audiences_of(scored: DataFrame, tier_actions: DataFrame) -> DataFrame:
     actions = tier_actions.where(F.col("conversion_name").isNotNull()).select(
         "activation_tier", "conversion_name", "conversion_currency", "value_multiplier"
     )
-    # The tier table is configuration: one row per tier.
-    joined = scored.join(F.broadcast(actions), "activation_tier")
+    joined = scored.join(actions, "activation_tier")
     return joined.select(
         "fullVisitorId",
         "activation_tier",
@@ -172,7 +171,7 @@ def tier_audience_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     audiences = tier_audiences_of(stored_audience(spark, data_dir, APRIL_2017),
                                   read_table(spark, data_dir, "tier_actions"))
     last = F.col("last_visit_unixts")
-    valid = F.col("conversion_value").isNotNull() & (last > 0) & (last <= F.lit(act.MAX_FEED_EPOCH))
+    valid = F.col("conversion_value").isNotNull() & (last > 0)
     feed = audiences.where(valid).select(
         F.concat(F.lit(ActivationConfig().click_id_prefix), F.col("fullVisitorId")).alias("google_click_id"),
         "conversion_name",

@@ -22,6 +22,7 @@ from leadlens.sources.tables import store
 from leadlens.streaming.common import read_parquet_or_empty
 
 DAILY_AS_OF = dt.date(2017, 5, 1)
+LEDGER = "upload_ledger_appended"  # shared by all delivery jobs, so that none resends what another sent
 
 
 def full_ledger(spark: SparkSession, data_dir: str, appended: str) -> DataFrame:
@@ -46,37 +47,47 @@ def record_delivery(results: DataFrame, appended: str, batch_id: int, at: dt.dat
     rows.write.mode("append").parquet(appended)
 
 
-def deliver_new(
-    spark: SparkSession, feed: DataFrame, data_dir: str, ledger_name: str, **delivery_options
-) -> DataFrame:
-    """Send the feed rows whose keys were never accepted, and append them to the ledger.
+def deliver_new(feed: DataFrame, ledger: DataFrame, appended: str, dry_run: bool = True, **delivery_options) -> DataFrame:
+    """Send the feed rows whose keys were never accepted; append what was sent to the ledger.
 
-    The results are stored once before the ledger append, so the ledger rows
-    and the returned results come from one delivery.
+    Rows without a click id, time or value cannot be sent and are left out. The results are
+    stored before the ledger append, so that the ledger rows and the returned results come
+    from one delivery. A dry run records nothing, so a later live run still sends every row.
     """
-    appended = table_path(spark, ledger_name, scope=data_dir)
-    fresh = led.new_conversions(feed, full_ledger(spark, data_dir, appended))
-    results = store(deliver(fresh, **delivery_options), run_path(spark, "delivery_results"))
-    now = dt.datetime.now(dt.timezone.utc)
-    record_delivery(results, appended, int(now.timestamp() * 1000), now)
+    spark = feed.sparkSession
+    sendable = feed.dropna(subset=["google_click_id", "conversion_time", "conversion_value"])
+    fresh = led.new_conversions(sendable, ledger)
+    results = store(deliver(fresh, dry_run=dry_run, **delivery_options), run_path(spark, "delivery_results"))
+    if not dry_run:
+        now = dt.datetime.now(dt.timezone.utc)
+        record_delivery(results, appended, int(now.timestamp() * 1000), now)
     return results
 
 
-def deliver_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dry-run delivery of the new conversion rows; a rerun sends nothing twice."""
-    routed = act.route_conversions(read_scored(spark, f"{data_dir}/scored_visitors.parquet"))
-    return deliver_new(spark, act.conversion_feed(routed), data_dir, "upload_ledger_appended")
+def deliver_batch(scored: DataFrame, ledger: DataFrame, appended: str, rejects: str, **delivery_options) -> DataFrame:
+    """Deliver a scored batch: invalid rows go to the ``rejects`` folder, new valid ones are sent."""
+    routed = act.route_conversions(scored)
+    act.conversion_rejects(routed).write.mode("overwrite").parquet(rejects)
+    return deliver_new(act.conversion_feed(routed), ledger, appended, **delivery_options)
+
+
+def deliver_conversions(spark: SparkSession, data_dir: str, **delivery_options) -> DataFrame:
+    """Deliver the new rows of the scored batch; pass ``dry_run=False`` and ``send`` to send them."""
+    appended = table_path(spark, LEDGER, scope=data_dir)
+    scored = read_scored(spark, f"{data_dir}/scored_visitors.parquet")
+    ledger = full_ledger(spark, data_dir, appended)
+    return deliver_batch(scored, ledger, appended, run_path(spark, "dead_letter"), **delivery_options)
 
 
 def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DAILY_AS_OF,
-                         config: ActivationConfig = ActivationConfig()) -> DataFrame:
+                         config: ActivationConfig = ActivationConfig(), **delivery_options) -> DataFrame:
     """Score the 30 days before ``as_of``, gate on lift, and deliver the new Tier 1 conversions.
 
     The holdout gate ranks the first 20 days of the window and checks
     purchases in the last 10. On ``block`` nothing is sent. Otherwise the
     Tier 1 audience gets its best identifier, native converters are
-    suppressed, keys already accepted are dropped, and the rest is sent in a
-    dry run and appended to the ledger. Returns one summary row.
+    suppressed, keys already accepted are dropped, and the rest is sent: in a dry
+    run unless ``dry_run=False`` and ``send`` are passed. Returns one summary row.
     """
     window = DateRange.trailing(as_of, 30)
     path = f"{data_dir}/ga_sessions.parquet"
@@ -106,7 +117,8 @@ def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DA
     )
     if gate.verdict == "block":
         feed = feed.limit(0)
-    results = deliver_new(spark, feed, data_dir, "daily_ledger_appended")
+    appended = table_path(spark, LEDGER, scope=data_dir)
+    results = deliver_new(feed, full_ledger(spark, data_dir, appended), appended, **delivery_options)
     summary = results.agg(
         F.count_if(F.col("status") == "UPLOADED").alias("uploaded"),
         F.count_if(F.col("status") == "FAILED").alias("failed"),

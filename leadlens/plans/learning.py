@@ -28,14 +28,12 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per score term with its learned weight, plus the intercept."""
     labelled = _labelled(spark, data_dir)
-    fitted, names = learning.fit_propensity(labelled)
-    rows = [(n, float(w)) for n, w in zip(names, fitted.coefficients.toArray())]
-    rows.append(("intercept", float(fitted.intercept)))
-    return spark.createDataFrame(rows, "term string, weight double")
+    weights, intercept = learning.fit_propensity(labelled)
+    return spark.createDataFrame([*weights.items(), ("intercept", intercept)], "term string, weight double")
 
 
 def learned_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each April 1-20 non-buyer's predicted chance of purchasing on April 21-30."""
     labelled = _labelled(spark, data_dir)
-    fitted, names = learning.fit_propensity(labelled)
-    return learning.predict(fitted, labelled, names)
+    weights, intercept = learning.fit_propensity(labelled)
+    return learning.predict(weights, intercept, labelled)

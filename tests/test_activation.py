@@ -12,11 +12,12 @@ from leadlens.functions import fixed_two_places, utc_text_from_epoch
 from leadlens.operators.activation import conversion_feed, conversion_rejects, route_conversions, run_summary
 from leadlens.schemas import SCORED_VISITORS
 
+# A made-up row for these tests.
 DEFAULT = dict(
-    fullVisitorId="1234567890", session_count=3, total_pageviews=40, total_minutes_on_site=12.5,
-    unique_products_viewed=6, product_detail_views=8, add_to_cart_events=3, checkout_initiations=1,
-    raw_score=95.0, propensity_score=87.5, score_decile=10, activation_tier="TIER_1_HIGH_INTENT",
-    last_visit_unixts=1493078400,
+    fullVisitorId="0731905526418", session_count=5, total_pageviews=23, total_minutes_on_site=31.75,
+    unique_products_viewed=4, product_detail_views=11, add_to_cart_events=2, checkout_initiations=0,
+    raw_score=58.5, propensity_score=61.25, score_decile=9, activation_tier="TIER_1_HIGH_INTENT",
+    last_visit_unixts=1491300000,
 )
 
 
@@ -35,11 +36,11 @@ def test_empty_batch(spark):
 
 def test_default_row_formats_exactly(spark):
     row = conversion_feed(route_conversions(scored(spark, {}))).first()
-    assert tuple(row) == ("LEAD_SCORE_1234567890", "Predictive Lead Score - Tier 1",
-                          "2017-04-25 00:00:00+00:00", "87.50", "USD")
+    assert tuple(row) == ("LEAD_SCORE_0731905526418", "Predictive Lead Score - Tier 1",
+                          "2017-04-04 10:00:00+00:00", "61.25", "USD")
 
 
-@pytest.mark.parametrize("last", [0, -100, -1, None, 10**13])
+@pytest.mark.parametrize("last", [0, -100, -1, None])
 def test_bad_last_visit_is_rejected(spark, last):
     rej = conversion_rejects(route_conversions(scored(spark, {"last_visit_unixts": last}))).first()
     assert rej.reject_reason == "invalid_last_visit"
@@ -63,9 +64,17 @@ def test_first_failing_reason(spark, change, reason):
     assert [r.reject_reason for r in rej] == [reason]
 
 
-def test_far_future_within_four_digit_years_is_valid(spark):
-    row = conversion_feed(route_conversions(scored(spark, {"last_visit_unixts": 253402300799}))).first()
-    assert row.conversion_time == "9999-12-31 23:59:59+00:00"
+@pytest.mark.parametrize(
+    "last,text",
+    [
+        (253402300799, "9999-12-31 23:59:59+00:00"),
+        (253402300800, "10000-01-01 00:00:00+00:00"),
+        (253402300800 + 146097 * 86400 * 3 + 86400 * 59, "11200-02-29 00:00:00+00:00"),
+    ],
+)
+def test_far_future_is_valid(spark, last, text):
+    row = conversion_feed(route_conversions(scored(spark, {"last_visit_unixts": last}))).first()
+    assert row.conversion_time == text
 
 
 def test_bounds_are_valid(spark):
@@ -119,7 +128,7 @@ def test_utc_text_ignores_session_time_zone(spark):
 def test_multiplier_applies_to_value(spark):
     config = ActivationConfig(value_multiplier=0.5)
     row = conversion_feed(route_conversions(scored(spark, {}), config), config).first()
-    assert row.conversion_value == "43.75"
+    assert row.conversion_value == "30.63"
 
 
 def test_two_places_equal_exact_decimal_rounding(spark):

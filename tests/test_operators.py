@@ -49,7 +49,7 @@ def test_score_bounds_and_distribution(spark):
 
 
 def test_scored_batch_from_json_array_and_lines(spark, scratch):
-    # Invented rows for the test, in the shape of a scored batch.
+    # Made-up rows in the shape of a scored batch.
     rows = [DEFAULT, {**DEFAULT, "fullVisitorId": "0042", "propensity_score": None}]
     array_path = os.path.join(scratch, "batch.json")
     with open(array_path, "w") as fh:
@@ -59,7 +59,7 @@ def test_scored_batch_from_json_array_and_lines(spark, scratch):
         fh.write("\n".join(json.dumps(r) for r in rows))
     a = read_scored(spark, array_path, fmt="json", multiLine="true").collect()
     b = read_scored(spark, lines_path, fmt="json").collect()
-    assert [r.fullVisitorId for r in a] == [r.fullVisitorId for r in b] == ["1234567890", "0042"]
+    assert [r.fullVisitorId for r in a] == [r.fullVisitorId for r in b] == [DEFAULT["fullVisitorId"], "0042"]
     assert a[1].propensity_score is None
 
 

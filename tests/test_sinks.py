@@ -131,6 +131,6 @@ def test_activation_writes_feed_and_rejects_and_counts_once(spark, scratch):
     counts = activate(batch, feed_path, rejects_path).first().asDict()
     assert counts == dict(input_rows=4, exported=1, skipped=1, failed=2, uploaded=1)
     lines = [line for text in _files(feed_path) for line in text.splitlines()]
-    assert lines.count(HEADER) >= 1 and "LEAD_SCORE_1234567890" in "".join(lines)
+    assert lines.count(HEADER) >= 1 and "LEAD_SCORE_0731905526418" in "".join(lines)
     reasons = sorted(r.reject_reason for r in spark.read.parquet(rejects_path).collect())
     assert reasons == ["missing_id", "unknown_tier"]
