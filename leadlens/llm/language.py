@@ -156,7 +156,7 @@ def train(
     spare = F.greatest(F.length("t") - excerpt_chars, F.lit(0)) + 1
     start = (F.pmod(F.xxhash64("k", F.lit(1)), spare) + 1).cast("int")
     rows = (
-        usable.join(chosen.select("k", "l"), ["k", "l"], "left_semi")
+        usable.join(F.broadcast(chosen.select("k", "l")), ["k", "l"], "left_semi")  # bounded by the sample
         .select("l", F.substring(F.col("t"), start, F.lit(excerpt_chars)).alias("t"), "k")
         .collect()
     )

@@ -39,7 +39,7 @@ from leadlens.llm.blocks import mix
 BLANK = "▁"  # the vocabulary's sign for a blank
 SPELLED = 1 << 24  # codes from here stand for a character spelled in bytes
 Reading = tuple[list[int], float]  # the codes of a word and their log-probability
-CHARS_AT_ONCE = 1 << 21
+CHARS_AT_ONCE = 1 << 20
 STEP = 0x9E3779B97F4A7C15  # multiplier of the character hash
 
 
@@ -287,6 +287,29 @@ def sample_segmentations(
         [("k", pa.int64()), ("sample", pa.int32()), ("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())]
     )
 
+    def segment(ids: pa.Array, texts: list[str], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+        words = [t.split(" ") for t in texts]
+        lattices = Lattices(vocabulary, sorted(set(chain.from_iterable(words))))
+        ends = np.fromiter(map(lattices.end.__getitem__, chain.from_iterable(words)), np.int64)
+        bounds = np.append(0, np.cumsum([len(ws) for ws in words]))
+        keys = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
+        found, left = _search(lattices, ends, bounds, keys, samples)
+        documents = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        empty = np.array([not t for t in texts])
+        for turn, f in enumerate(found):
+            whose = documents[f.owners]
+            codes = f.codes[~empty[whose]]
+            whose = whose[~empty[whose]]
+            codes, counts = _spelled(codes, np.bincount(whose, minlength=len(texts)), whose, vocabulary)
+            log = np.where(empty, 0.0, np.add.reduceat(f.log, bounds[:-1]))
+            with np.errstate(over="ignore", divide="ignore"):
+                gap = log - left
+                inclusion = np.where(gap < -30, gap, np.log(-np.expm1(-np.exp(gap))))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(codes, pa.int32()))
+            rows = [ids, pa.array(np.full(len(texts), turn + 1), pa.int32()), lists, pa.array(log), pa.array(inclusion)]
+            exists = (f.value > -np.inf) & ((turn == 0) | ~empty)
+            yield pa.RecordBatch.from_arrays(rows, schema=kinds).filter(pa.array(exists))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
         for batch in batches:
@@ -294,28 +317,7 @@ def sample_segmentations(
             sizes = np.cumsum([len(t) + 1 for t in texts])
             cuts = np.unique(np.append(np.searchsorted(sizes, np.arange(0, sizes[-1], CHARS_AT_ONCE)), len(texts)))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                words = [t.split(" ") for t in texts[a:b]]
-                lattices = Lattices(vocabulary, sorted(set(chain.from_iterable(words))))
-                ends = np.fromiter(map(lattices.end.__getitem__, chain.from_iterable(words)), np.int64)
-                bounds = np.append(0, np.cumsum([len(ws) for ws in words]))
-                ids = batch.column(0).slice(a, b - a)
-                keys = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
-                found, left = _search(lattices, ends, bounds, keys, samples)
-                documents = np.repeat(np.arange(b - a), np.diff(bounds))
-                empty = np.array([not t for t in texts[a:b]])
-                for turn, f in enumerate(found):
-                    whose = documents[f.owners]
-                    codes = f.codes[~empty[whose]]
-                    whose = whose[~empty[whose]]
-                    codes, counts = _spelled(codes, np.bincount(whose, minlength=b - a), whose, vocabulary)
-                    log = np.where(empty, 0.0, np.add.reduceat(f.log, bounds[:-1]))
-                    with np.errstate(over="ignore", divide="ignore"):
-                        gap = log - left
-                        inclusion = np.where(gap < -30, gap, np.log(-np.expm1(-np.exp(gap))))
-                    lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(codes, pa.int32()))
-                    rows = [ids, pa.array(np.full(b - a, turn + 1), pa.int32()), lists, pa.array(log), pa.array(inclusion)]
-                    exists = (f.value > -np.inf) & ((turn == 0) | ~empty)
-                    yield pa.RecordBatch.from_arrays(rows, schema=kinds).filter(pa.array(exists))
+                yield from segment(batch.column(0).slice(a, b - a), texts[a:b], vocabulary)
 
     source = docs.select(F.col(key).cast("long").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     encoded = source.mapInArrow(encode, "k long, sample int, pieces array<int>, log_prob double, log_inclusion double")
