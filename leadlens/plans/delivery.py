@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens import schemas
-from leadlens.config import ActivationConfig, DateRange
-from leadlens.functions import fixed_two_places, utc_text_from_epoch
+from leadlens.config import TIER_1, ActivationConfig, DateRange
 from leadlens.operators import activation as act
 from leadlens.operators import identity
 from leadlens.operators import ledger as led
@@ -79,15 +79,22 @@ def deliver_conversions(spark: SparkSession, data_dir: str, **delivery_options)
     return deliver_batch(scored, ledger, appended, run_path(spark, "dead_letter"), **delivery_options)
 
 
-def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DAILY_AS_OF,
-                         config: ActivationConfig = ActivationConfig(), **delivery_options) -> DataFrame:
-    """Score the 30 days before ``as_of``, gate on lift, and deliver the new Tier 1 conversions.
+@dataclass(frozen=True)
+class ActivationRun:
+    """What a daily run would send: the lift gate's row, its audience before and after suppression, and the feed."""
 
-    The holdout gate ranks the first 20 days of the window and checks
-    purchases in the last 10. On ``block`` nothing is sent. Otherwise the
-    Tier 1 audience gets its best identifier, native converters are
-    suppressed, keys already accepted are dropped, and the rest is sent: in a dry
-    run unless ``dry_run=False`` and ``send`` are passed. Returns one summary row.
+    gate: Row
+    audience: DataFrame
+    kept: DataFrame
+    feed: DataFrame
+
+
+def prepare_run(spark: SparkSession, data_dir: str, as_of: dt.date = DAILY_AS_OF,
+                config: ActivationConfig = ActivationConfig()) -> ActivationRun:
+    """Score the 30 days before ``as_of`` and build the conversions of visitors who did not convert natively.
+
+    The holdout gate ranks the first 20 days of the window and checks purchases in the last
+    10. Rows that cannot be sent go to a dead-letter folder.
     """
     window = DateRange.trailing(as_of, 30)
     path = f"{data_dir}/ga_sessions.parquet"
@@ -108,13 +115,33 @@ def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DA
         identity.hashed_customer_ids(read_table(spark, data_dir, "visitor_identities")),
         prefix=config.click_id_prefix,
     )
-    feed = attached.select(
-        F.col("identifier").alias("google_click_id"),
-        F.lit(config.conversion_name).alias("conversion_name"),
-        utc_text_from_epoch(F.unix_seconds("last_visit_timestamp")).alias("conversion_time"),
-        fixed_two_places(F.col("propensity_score") * F.lit(config.value_multiplier)).alias("conversion_value"),
-        F.lit(config.currency).alias("conversion_currency"),
-    )
+    last_visit = F.unix_seconds("last_visit_timestamp").alias("last_visit_unixts")
+    tiered = attached.select("*", F.lit(TIER_1).alias("activation_tier"), last_visit)
+    routed = store(act.route_conversions(tiered, config), run_path(spark, "daily_conversions"))
+    store(act.conversion_rejects(routed), run_path(spark, "dead_letter"))
+    feed = act.conversion_feed(routed, config, keep=("identifier",))
+    return ActivationRun(gate, audience, kept, feed.withColumn("google_click_id", F.col("identifier")).drop("identifier"))
+
+
+def deliver_or_hold(run: ActivationRun, ledger: DataFrame, appended: str, **delivery_options) -> DataFrame:
+    """Send the run's new conversions if its gate passed; otherwise return them as ``HELD``, without an attempt."""
+    if run.gate.verdict == "pass":
+        return deliver_new(run.feed, ledger, appended, **delivery_options)
+    held = led.new_conversions(run.feed, ledger)
+    return held.select("*", F.lit("HELD").alias("status"), F.lit(0).cast("long").alias("attempts"))
+
+
+def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DAILY_AS_OF,
+                         config: ActivationConfig = ActivationConfig(), **delivery_options) -> DataFrame:
+    """Score the 30 days before ``as_of``, gate on lift, and deliver the new Tier 1 conversions.
+
+    When the gate says ``block`` nothing is sent. Otherwise the
+    Tier 1 audience gets its best identifier, native converters are
+    suppressed, keys already accepted are dropped, and the rest is sent: in a dry
+    run unless ``dry_run=False`` and ``send`` are passed. Returns one summary row.
+    """
+    run = prepare_run(spark, data_dir, as_of, config)
+    gate, feed = run.gate, run.feed
     if gate.verdict == "block":
         feed = feed.limit(0)
     appended = table_path(spark, LEDGER, scope=data_dir)
@@ -127,8 +154,8 @@ def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DA
         F.lit(as_of).alias("as_of"),
         F.lit(gate.verdict).alias("gate_verdict"),
         F.lit(gate.lift_ratio).cast("double").alias("lift_ratio"),
-        F.lit(audience.count()).alias("tier1_audience"),
-        F.lit(kept.count()).alias("after_suppression"),
+        F.lit(run.audience.count()).alias("tier1_audience"),
+        F.lit(run.kept.count()).alias("after_suppression"),
         "uploaded",
         "failed",
     )

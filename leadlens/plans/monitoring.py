@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.config import APRIL_2017, SESSION_SPAN
+from leadlens.functions import round_half_away
 from leadlens.operators import monitoring
 from leadlens.operators.ranking import percentile_rank as percentile_of
-from leadlens.plans.scoring import stored_audience
+from leadlens.plans.scoring import raw_scores, stored_audience
 from leadlens.session import run_path
 from leadlens.sources.readers import read_sessions, read_table
 from leadlens.sources.tables import store
@@ -26,15 +27,13 @@ def tier_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scored visitor's percentile position by unrounded raw score."""
-    audience = stored_audience(spark, data_dir).select("fullVisitorId", "raw_score", "raw_score_exact")
-    ranked = percentile_of(audience, "raw_score_exact")
-    return ranked.select("fullVisitorId", "raw_score", "percentile_rank")
+    ranked = percentile_of(raw_scores(spark, data_dir).select("fullVisitorId", "raw_score"))
+    return ranked.select("fullVisitorId", round_half_away("raw_score", 2).alias("raw_score"), "percentile_rank")
 
 
 def approx_score_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate decile boundaries of the April 2017 raw scores."""
-    audience = stored_audience(spark, data_dir)
-    return monitoring.score_cutpoints(audience, "raw_score_exact", DECILE_QUANTILES)
+    return monitoring.score_cutpoints(raw_scores(spark, data_dir), "raw_score", DECILE_QUANTILES)
 
 
 def signal_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,13 @@ def score_audience(
     )
 
 
+def raw_scores(
+    spark: SparkSession, data_dir: str, window: DateRange = APRIL_2017, model: ScoringModel = FULL
+) -> DataFrame:
+    """Features and unrounded raw score of every scored visitor of the window, not ranked."""
+    return score(visitor_features(read_sessions(spark, f"{data_dir}/ga_sessions.parquet", window)), model)
+
+
 def stored_audience(
     spark: SparkSession,
     data_dir: str,

@@ -104,6 +104,17 @@ SCORED_VISITORS = _struct(
     ("last_visit_unixts", LONG),
 )
 
+# One row per activation date and scored visitor.
+SCORE_HISTORY = _struct(
+    ("as_of", DATE),
+    ("fullVisitorId", STRING),
+    ("raw_score", DOUBLE),
+    ("propensity_score", DOUBLE),
+    ("score_decile", LONG),
+    ("activation_tier", STRING),
+    ("last_visit_unixts", LONG),
+)
+
 AD_CLICKS = _struct(
     ("gclid", STRING),
     ("fullVisitorId", STRING),
@@ -168,6 +179,12 @@ TIER_ACTIONS = _struct(
     ("value_multiplier", DOUBLE),
 )
 
+EXCHANGE_RATES = _struct(
+    ("rate_date", DATE),
+    ("currency", STRING),
+    ("usd_per_unit", DOUBLE),
+)
+
 EVENTS = _struct(
     ("event_id", LONG),
     ("ts", TIMESTAMP_NTZ),

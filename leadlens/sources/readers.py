@@ -102,6 +102,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "upload_ledger": schemas.UPLOAD_LEDGER,
         "scoring_models": schemas.SCORING_MODELS,
         "tier_actions": schemas.TIER_ACTIONS,
+        "exchange_rates": schemas.EXCHANGE_RATES,
         "events": schemas.EVENTS,
     }[name]
     return read_declared(spark, f"{data_dir.rstrip('/')}/{name}.parquet", schema)

@@ -1,10 +1,25 @@
-"""Stored tables: write once and read back, or replace single partitions."""
+"""Stored tables: write once and read back, or replace single dates of a history."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+import uuid
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from leadlens.streaming.common import read_parquet_or_empty
+
+_LOG = T.StructType(
+    [
+        T.StructField("as_of", T.DateType()),
+        T.StructField("run", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -20,22 +35,41 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``df``; other partitions stay.
+def input_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file under ``path`` is added, removed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)")
+    return "{0}-{1}".format(*files.agg(F.count("*"), F.sum(each)).first())
+
+
+def replace_dates(df: DataFrame, path: str, dates: Collection[dt.date]) -> None:
+    """Make ``df`` the content of ``dates`` in the history at ``path``, also of dates without rows.
 
-    Dynamic partition overwrite stages the new files and swaps each partition
-    on commit, so a failed or repeated run leaves exactly one copy.
+    The rows go to a folder of their own; a log entry per date then points to it. A run that
+    fails before its log entries changes nothing, and tables read earlier keep their files.
+    Replaced folders stay until a retention job removes them.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    run, now = uuid.uuid4().hex, dt.datetime.now(dt.timezone.utc)
+    df.write.partitionBy("as_of").parquet(f"{path}/runs/{run}")
+    entries = df.sparkSession.createDataFrame([(date, run, now) for date in dates], _LOG)
+    entries.coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+def latest_runs(spark: SparkSession, path: str) -> dict[dt.date, str]:
+    """The run that holds each stored date of a history."""
+    log = read_parquet_or_empty(spark, f"{path}/log", _LOG)
+    latest = log.groupBy("as_of").agg(F.max_by("run", "written_at").alias("run"))
+    return {row.as_of: row.run for row in latest.collect()}  # one row per calendar date
+
+
+def read_dates(spark: SparkSession, path: str, schema: T.StructType, dates: Collection[dt.date]) -> DataFrame:
+    """The stored rows of ``dates``; dates never written have none."""
+    held: dict[str, list[dt.date]] = {}
+    for date, run in latest_runs(spark, path).items():
+        if date in dates:
+            held.setdefault(run, []).append(date)
+    parts = [
+        spark.read.schema(schema).parquet(f"{path}/runs/{run}").where(F.col("as_of").isin(mine))
+        for run, mine in sorted(held.items())
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)

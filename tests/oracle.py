@@ -17,6 +17,7 @@ TABLES = (
     "upload_ledger",
     "scoring_models",
     "tier_actions",
+    "exchange_rates",
     "events",
 )
 

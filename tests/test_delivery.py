@@ -1,13 +1,14 @@
 """Delivery against the ledger: what is sent, what is recorded, and what a rerun does."""
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from test_activation import scored
 
 from leadlens import schemas
 from leadlens.operators import learning
 from leadlens.operators.monitoring import row_fingerprint
-from leadlens.plans.delivery import deliver_batch
+from leadlens.plans.delivery import ActivationRun, deliver_batch, deliver_or_hold
 from leadlens.streaming.common import read_parquet_or_empty
 
 
@@ -45,6 +46,19 @@ def test_refused_rows_are_sent_again(job, accept):
     assert {r.status for r in job(dry_run=False, send=accept)} == {"UPLOADED"}
 
 
+def test_a_run_is_held_unless_its_gate_passed(spark, scratch, accept):
+    feed = spark.createDataFrame([("c1", "lead", "2017-04-02 00:00:00+00:00", "1.00", "USD")], schemas.FEED)
+    ledger = spark.createDataFrame([], schemas.UPLOAD_LEDGER)
+
+    def statuses(verdict):
+        run = ActivationRun(Row(verdict=verdict), feed, feed, feed)
+        results = deliver_or_hold(run, ledger, f"{scratch}/{verdict}", dry_run=False, send=accept)
+        return [(r.google_click_id, r.status, r.attempts) for r in results.collect()]
+
+    assert statuses("no_evidence") == statuses("block") == [("c1", "HELD", 0)]
+    assert statuses("pass") == [("c1", "UPLOADED", 1)]
+
+
 def test_learned_probabilities(spark):
     names = [t.feature.replace("minutes_on_site", "total_time_on_site_sec") for t in learning.FULL.terms]
     rows = [(str(i), i % 2, *[float(5 * (i % 2))] * len(names)) for i in range(60)]

@@ -12,7 +12,6 @@ from leadlens import schemas
 from leadlens.sources.csv import csv_lines, write_conversions_csv
 from leadlens.sources.delivery import deliver, receipts
 from leadlens.sources.readers import MissingColumnsError, read_scored
-from leadlens.sources.tables import replace_partitions
 
 HEADER = "Google Click ID,Conversion Name,Conversion Time,Conversion Value,Conversion Currency"
 
@@ -112,16 +111,6 @@ def test_missing_declared_column_fails_before_reading(spark, scratch):
         read_scored(spark, path)
 
 
-def test_replacing_a_partition_keeps_the_others(spark, scratch):
-    path = os.path.join(scratch, "history")
-    first = spark.createDataFrame([("2017-04-01", 1), ("2017-04-02", 2)], "as_of string, v int")
-    replace_partitions(first, path, ["as_of"])
-    replace_partitions(spark.createDataFrame([("2017-04-02", 9)], "as_of string, v int"), path, ["as_of"])
-    replace_partitions(spark.createDataFrame([("2017-04-02", 9)], "as_of string, v int"), path, ["as_of"])
-    got = sorted((str(r.as_of), r.v) for r in spark.read.parquet(path).collect())
-    assert got == [("2017-04-01", 1), ("2017-04-02", 9)]
-
-
 def test_activation_writes_feed_and_rejects_and_counts_once(spark, scratch):
     from leadlens.plans.activation import activate
     from test_activation import scored
