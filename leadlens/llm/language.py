@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 RUN_BYTES = 24  # longer runs of non-blank bytes are read in pieces of this length
 CACHED_RUNS = 400_000  # per task; the store of evaluated runs starts anew beyond that
+BYTES_AT_ONCE = 1 << 20  # texts are split into runs in parts of about this size
 
 
 @dataclass
@@ -180,21 +181,25 @@ def identify(network: ByteNetwork, text: Column) -> Column:
         known: dict[bytes, int] = {}
         sums = np.zeros((0, len(languages)), np.float32)
         for texts in batches:
-            if len(known) > CACHED_RUNS:
-                known, sums = {}, sums[:0]
-            split = [_runs(t) if t else [] for t in texts]
-            fresh = sorted({r for runs in split for r in runs if r not in known}, key=len)
-            known.update(zip(fresh, range(len(known), len(known) + len(fresh)), strict=True))
-            found = [sums]
-            for i in range(0, len(fresh), 4096):
-                x, live = _padded(fresh[i : i + 4096])
-                found.append((model.positions(x, live) * live[:, :, None]).sum(0))
-            sums = np.concatenate(found)
-            pooled = np.zeros((len(split), len(languages)))
-            for i, runs in enumerate(split):
-                if runs:
-                    pooled[i] = sums[np.fromiter(map(known.__getitem__, runs), np.int64, len(runs))].sum(0, dtype=np.float64)
-            share = pooled / np.maximum(pooled.sum(1, keepdims=True), 1e-30)
+            shares = [np.zeros((0, len(languages)))]
+            sizes = np.cumsum([len(t) if t else 0 for t in texts])
+            for part in np.split(texts.to_numpy(), np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1):
+                if len(known) > CACHED_RUNS:
+                    known, sums = {}, sums[:0]
+                split = [_runs(t) if t else [] for t in part]
+                fresh = sorted({r for runs in split for r in runs if r not in known}, key=len)
+                known.update(zip(fresh, range(len(known), len(known) + len(fresh)), strict=True))
+                found = [sums]
+                for i in range(0, len(fresh), 4096):
+                    x, live = _padded(fresh[i : i + 4096])
+                    found.append((model.positions(x, live) * live[:, :, None]).sum(0))
+                sums = np.concatenate(found)
+                pooled = np.zeros((len(split), len(languages)))
+                for i, runs in enumerate(split):
+                    if runs:
+                        pooled[i] = sums[np.fromiter(map(known.__getitem__, runs), np.int64, len(runs))].sum(0, dtype=np.float64)
+                shares.append(pooled / np.maximum(pooled.sum(1, keepdims=True), 1e-30))
+            share = np.concatenate(shares)
             yield pd.DataFrame(
                 {"lang_pred": np.array(languages, object)[share.argmax(1)], "score": share.max(1).clip(0, 1)}
             )
