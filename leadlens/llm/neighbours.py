@@ -2,7 +2,8 @@
 
 Each table rotates unit vectors by three rounds of random signs and a fast Hadamard transform
 and hashes a vector to its nearest signed axis. A query looks into the ``probes`` nearest axes
-of every table; what it meets there is ranked by exact cosines in double precision.
+of every table; what it meets there is ranked by exact cosines in double precision. Queries
+that meet too few vectors this way are compared with all of them.
 
 Equal vectors have equal cosines to everything, so only the smallest ids among them can be
 in a result: they are searched once, as one class. Crowded cells are cut into chunks, each
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadlens.session import run_path
+
 CHUNK = 8_192
 
 
@@ -86,6 +89,24 @@ def _nearest(queries: pa.Table, candidates: pa.Table, count: int) -> pa.Table:
     return pa.table(found, pa.schema([("rep", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
 
 
+def _met(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """``(rep, id, score)``: the best ``count`` ids for every query, or all if fewer, among the candidates in its cells."""
+    chunks = candidates.groupBy("t", "cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    chunks = F.broadcast(chunks)  # at most two cells per table and coordinate
+    place = ["t", "cell", "chunk"]
+    candidates = candidates.join(chunks, ["t", "cell"]).withColumn("chunk", F.pmod(F.xxhash64("rep"), "chunks").cast("int"))
+    queries = queries.join(chunks, ["t", "cell"]).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    met = (
+        queries.select(*place, "rep", "v")
+        .groupBy(*place)
+        .cogroup(candidates.select(*place, "ids", "v").groupBy(*place))
+        .applyInArrow(lambda q, c: _nearest(q, c, count), "rep long, id long, score double")
+    )
+    best = Window.partitionBy("rep").orderBy(F.desc("score"), "id")
+    shortlist = met.groupBy("rep", "id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best))
+    return shortlist.where(F.col("place") <= count).drop("place")
+
+
 def nearest_neighbours(
     rows: DataFrame,
     is_query: Column,
@@ -116,28 +137,22 @@ def nearest_neighbours(
     )
     asked = usable.where("q").select("id", "v").distinct().join(classes.select("rep", "v"), "v").select("id", "rep", "v")
     signs = rotations(dimension.n, tables, seed)
-    cells = _hashed(classes, signs, 1)
-    chunks = cells.groupBy("t", "cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    chunks = F.broadcast(chunks)  # at most two cells per table and coordinate
-    place = ["t", "cell", "chunk"]
-    candidates = cells.join(chunks, ["t", "cell"]).withColumn("chunk", F.pmod(F.xxhash64("rep"), "chunks").cast("int"))
-    queries = (
-        _hashed(asked.select("rep", "v").dropDuplicates(["rep"]), signs, probes)
-        .join(chunks, ["t", "cell"])
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    )
-    met = (
-        queries.select(*place, "rep", "v")
-        .groupBy(*place)
-        .cogroup(candidates.select(*place, "ids", "v").groupBy(*place))
-        .applyInArrow(lambda q, c: _nearest(q, c, count + 1), "rep long, id long, score double")
-    )
-    best = Window.partitionBy("rep").orderBy(F.desc("score"), "id")
-    shortlist = met.groupBy("rep", "id").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(best))
+    searched = asked.select("rep", "v").dropDuplicates(["rep"])
+    path = run_path(spark, "neighbours")
+    _met(_hashed(searched, signs, probes), _hashed(classes, signs, 1), count + 1).write.parquet(path)
+    shortlist = spark.read.parquet(path)
+    # A query meets all of its own nearest cell, itself included, so at most ``count`` a cell are short.
+    short = shortlist.groupBy("rep").agg(F.count("*").alias("n")).where(F.col("n") <= count).select("rep")
+    if not short.isEmpty():
+        one_cell = [F.lit(0).alias("t"), F.lit(0).alias("cell")]
+        missed = searched.join(F.broadcast(short), "rep").select("rep", F.col("v").alias("v"), *one_cell)
+        everything = classes.select(F.col("rep").alias("rep"), "ids", F.col("v").alias("v"), *one_cell)
+        whole = _met(missed, everything, count + 1)
+        shortlist = shortlist.join(F.broadcast(short), "rep", "left_anti").unionByName(whole)
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), key)
     return (
         asked.select(F.col("id").alias("query_id"), "rep")
-        .join(shortlist.where(F.col("place") <= count + 1), "rep")
+        .join(shortlist, "rep")
         .where("query_id <> id")
         .select("query_id", F.col("id").alias(key), "score")
         .withColumn("rank", F.row_number().over(ranked))
