@@ -171,7 +171,7 @@ def _judge_surroundings(table: pa.Table) -> pa.Table:
     group = np.cumsum(new_gram) - 1
     several = np.bincount(group, new)[group] > 1
     repeated = keys > smallest
-    told = repeated | (several & new)
+    told = repeated | several  # also every block that has the smallest key
     masks = np.where(repeated, ALL, np.uint64(0))
     blocks = np.array([r["block"] for r in rows])
     return _answers(rows[0]["bucket"], blocks, source[told], place[told], masks[told])

@@ -32,3 +32,15 @@ def test_null_keys_count_as_largest_and_never_remove_each_other(spark):
     assert rows.count() == repeats.strip_repeats(rows).where("size(removed) = 0 AND doc_id IS NULL").count()
     mixed = rows.limit(1).unionByName(spark.createDataFrame([(5, text)], rows.schema))
     assert {(r.doc_id, len(r.kept)) for r in repeats.strip_repeats(mixed).collect()} == {(5, 55), (None, 0)}
+
+
+def test_repeated_rows_in_different_blocks_lose_the_same_passages(spark):
+    passage = "".join(chr(97 + i * i % 23) + chr(65 + i % 19) for i in range(30))
+    copy = (7, f"before it {passage} after it")
+    rows = [(1, f"another {passage} text"), copy, copy, (None, copy[1] + "!"), (None, copy[1] + "!")]
+    # one partition, and so one block, for each row
+    table = spark.sparkContext.parallelize(rows, len(rows)).toDF("doc_id long, text string")
+    kept = sorted((r.doc_id or 9, bytes(r.kept)) for r in repeats.strip_repeats(table).collect())
+    want = _strip(dict([rows[0], copy, (9, rows[3][1])]))
+    assert kept == [(1, want[1]), (7, want[7]), (7, want[7]), (9, want[9]), (9, want[9])]
+    assert want[7] == b"before itafter it"
