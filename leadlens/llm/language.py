@@ -170,6 +170,10 @@ def train(
     return network
 
 
+def has_letters(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(network: ByteNetwork, text: Column) -> Column:
     """A struct ``(lang_pred, score)`` for each whole text."""
     languages, weights = network.languages, network.weights
@@ -207,5 +211,5 @@ def identify(network: ByteNetwork, text: Column) -> Column:
     nothing = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not languages:
         return nothing
-    readable = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    readable = has_letters(text)
     return F.when(readable, label(F.when(readable, text.cast("binary")))).otherwise(nothing)
