@@ -162,16 +162,13 @@ def customer_match_feed(spark: SparkSession, data_dir: str, config: ActivationCo
     )
 
 
-def tier_audience_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload-ready CSV of the April 2017 tiers 1 to 3, one folder per tier.
+def write_tier_audiences(audiences: DataFrame, feed_path: str, rejects_path: str) -> None:
+    """Write the audiences as CSV, one folder per tier, and rows that cannot be uploaded to ``rejects_path``.
 
-    Each tier's rows carry that tier's conversion name, value multiplier and
-    currency from the tier table; values use the feed's two-place text.
+    Rejected are rows without a conversion value or a valid last visit; their values stay unchanged.
     """
-    audiences = tier_audiences_of(stored_audience(spark, data_dir, APRIL_2017),
-                                  read_table(spark, data_dir, "tier_actions"))
     last = F.col("last_visit_unixts")
-    valid = F.col("conversion_value").isNotNull() & (last > 0)
+    valid = F.coalesce(F.col("conversion_value").isNotNull() & (last > 0), F.lit(False))
     feed = audiences.where(valid).select(
         F.concat(F.lit(ActivationConfig().click_id_prefix), F.col("fullVisitorId")).alias("google_click_id"),
         "conversion_name",
@@ -180,9 +177,22 @@ def tier_audience_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "conversion_currency",
         "activation_tier",
     )
-    path = run_path(spark, "tier_audience_csv")
-    write_conversions_csv(feed, path, partition_by=("activation_tier",))
-    return csv_lines(spark, path, partition_by=("activation_tier",))
+    write_conversions_csv(feed, feed_path, partition_by=("activation_tier",))
+    store(audiences.where(~valid), rejects_path)
+
+
+def tier_audience_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload-ready CSV of the April 2017 tiers 1 to 3, one folder per tier.
+
+    Each tier's rows carry that tier's conversion name, value multiplier and
+    currency from the tier table; values use the feed's two-place text. Rows
+    that cannot be uploaded are written to a rejects folder beside the feed.
+    """
+    audiences = tier_audiences_of(stored_audience(spark, data_dir, APRIL_2017),
+                                  read_table(spark, data_dir, "tier_actions"))
+    base = run_path(spark, "tier_audience_csv")
+    write_tier_audiences(audiences, f"{base}/feed", f"{base}/rejects")
+    return csv_lines(spark, f"{base}/feed", partition_by=("activation_tier",))
 
 
 def activate(scored: DataFrame, feed_path: str, rejects_path: str,

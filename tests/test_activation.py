@@ -142,3 +142,19 @@ def test_two_places_equal_exact_decimal_rounding(spark):
     got = [r.t for r in df.select(fixed_two_places(F.col("v")).alias("t")).collect()]
     want = [str(Decimal(v).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)) for v in values]
     assert got == want
+
+
+def test_tier_audience_rows_without_value_or_visit_go_to_rejects(spark, scratch):
+    from leadlens.plans.activation import write_tier_audiences
+
+    rows = [("a", 1.5, 1_490_000_000), ("b", None, 1_490_000_000), ("c", 2.0, None), ("d", 2.0, 0)]
+    audiences = spark.createDataFrame(
+        [(i, "TIER_1", "Lead", value, "USD", last) for i, value, last in rows],
+        "fullVisitorId string, activation_tier string, conversion_name string, conversion_value double, "
+        "conversion_currency string, last_visit_unixts long",
+    )
+    write_tier_audiences(audiences, f"{scratch}/feed", f"{scratch}/rejects")
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert {tuple(r) for r in rejects.collect()} == {tuple(r) for r in audiences.where("fullVisitorId <> 'a'").collect()}
+    sent = spark.read.option("recursiveFileLookup", True).text(f"{scratch}/feed").where("value like '%Lead%'")
+    assert sent.count() == 1
