@@ -11,20 +11,14 @@ from leadlens.config import ScoringModel, Term
 from leadlens.operators.ranking import assign_deciles, tier_of
 from leadlens.operators.scoring import buyer_filter, score_column
 
-# A model table is configuration; refuse one that is not configuration-sized.
-MAX_MODEL_ROWS = 10_000
-
 
 def models_from_table(table: DataFrame, positive_only: bool = False) -> list[ScoringModel]:
     """Read weight sets from rows of (model_name, term_order, term, cap, weight, buyer_test)."""
     rows = (
         table.dropDuplicates(["model_name", "term_order"])
         .select("model_name", "term_order", "term", "cap", "weight", "buyer_test")
-        .limit(MAX_MODEL_ROWS + 1)
         .collect()
     )
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError(f"model table holds more than {MAX_MODEL_ROWS} terms")
     by_model: dict[str, list] = {}
     for r in rows:
         by_model.setdefault(r.model_name, []).append(r)

@@ -10,6 +10,7 @@ import pytest
 from leadlens.config import ActivationConfig
 from leadlens.operators.activation import filter_min_tier
 from leadlens.operators.features import explode_hits, flatten_sessions
+from leadlens.operators.models import models_from_table
 from leadlens.operators.ranking import score_bounds, tier_distribution
 from leadlens.sources.readers import read_scored
 from sessions import frame, hit, session
@@ -79,3 +80,13 @@ def test_scored_batch_document_must_be_an_array(spark, scratch):
         json.dump(DEFAULT, fh)
     with pytest.raises(NotAJsonArrayError):
         read_scored(spark, path, fmt="json", multiLine="true")
+
+
+def test_every_weight_set_of_a_large_table_is_read(spark):
+    terms = spark.range(12_000).selectExpr(
+        "concat('model ', id div 4) AS model_name", "int(id % 4) AS term_order", "'total_pageviews' AS term",
+        "double(10) AS cap", "double(id) AS weight", "'transactions' AS buyer_test",
+    )
+    found = models_from_table(terms)
+    assert len(found) == 3_000
+    assert sorted(t.weight for m in found for t in m.terms) == list(range(12_000))
