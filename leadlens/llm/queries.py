@@ -16,11 +16,13 @@ from leadlens.llm import (
     pieces,
     quality,
     repeats,
+    replies,
     sharding,
     simhash,
     warc,
 )
 from leadlens.session import run_path
+from leadlens.sources.tables import store
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -140,3 +142,27 @@ def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), is_query=F.col("vec_id") % 50 == 0)
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format every conversation, and report its turns and the trained text as read back from the result."""
+    path = run_path(conversations.sparkSession, "messages")
+    messages = store(replies.threads(conversations), path)
+    formatted = replies.format_paths(replies.best_paths(messages), messages)
+    owners = messages.select(F.col("id").alias("root"), F.col("conversation").alias("conv_id"))
+    turns = replies.read_turns(F.col("formatted"))
+    read = formatted.join(owners, "root").select(
+        "conv_id",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        turns.alias("turns"),
+        F.array_join(replies.trained_texts(F.col("formatted"), F.col("loss")), "").alias("trained"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
