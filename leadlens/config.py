@@ -58,9 +58,14 @@ APRIL_2017 = DateRange.of("2017-04-01", "2017-04-30")
 MARCH_2017 = DateRange.of("2017-03-01", "2017-03-31")
 HOLDOUT_SCORING = DateRange.of("2017-04-01", "2017-04-20")
 HOLDOUT_OUTCOME = DateRange.of("2017-04-21", "2017-04-30")
+LAST_DAYS_OF_APRIL = DateRange.of("2017-04-28", "2017-04-30")
 SESSION_SPAN = DateRange.of("2017-03-01", "2017-04-30")
 
 
+# Part of the key of stored scores: raise it with every change of what features or scores mean.
+SCORING_VERSION = 1
+
+
 @dataclass(frozen=True)
 class Term:
     """One score term: ``least(feature, cap) * weight``; ``cap=None`` is uncapped."""

@@ -173,7 +173,7 @@ FEATURE_COLUMNS = (
 )
 
 
-_METRICS = ("pageviews", "time_on_site_sec", "transactions", "bounces", *FUNNEL_COLUMNS)
+METRICS = ("pageviews", "time_on_site_sec", "transactions", "bounces", *FUNNEL_COLUMNS)
 
 
 def tagged_records(signals: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -188,9 +188,9 @@ def tagged_records(signals: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.col(VISIT).alias("visit"),
         F.lit(None).cast("string").alias("sku"),
         F.col("visitStartTime").alias("start"),
-        *[F.col(m).alias(m) for m in _METRICS],
+        *[F.col(m).alias(m) for m in METRICS],
     )
-    blank = [F.lit(None).cast("long").alias(m) for m in _METRICS]
+    blank = [F.lit(None).cast("long").alias(m) for m in METRICS]
     skus = F.transform(
         F.coalesce(F.col("skus"), F.array().cast("array<string>")),
         lambda s: F.struct(
@@ -229,20 +229,29 @@ def visitor_features(sessions: DataFrame, count_once: bool = False) -> DataFrame
         signals = signals.dropDuplicates([VISITOR, VISIT, "_row_key"])
     else:
         signals = session_signals(sessions)
-    first = tagged_records(signals).groupBy(
-        VISITOR, F.col("e.visit").alias("visit"), F.col("e.sku").alias("sku")
+    return features_of_records(record_totals(signals), pooled=not count_once)
+
+
+def record_totals(signals: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sums per (visitor, ``keys``, visit or SKU): visit records have a ``visit``, SKU records a ``sku``."""
+    return tagged_records(signals, keys).groupBy(
+        VISITOR, *[F.col(f"e.{k}").alias(k) for k in keys], F.col("e.visit").alias("visit"), F.col("e.sku").alias("sku")
     ).agg(
         F.count(F.lit(1)).alias("visit_rows"),
         F.max("e.start").alias("start"),
-        *[F.sum(f"e.{m}").alias(m) for m in _METRICS],
+        *[F.sum(f"e.{m}").alias(m) for m in METRICS],
     )
+
+
+def features_of_records(records: DataFrame, pooled: bool = True) -> DataFrame:
+    """One feature row per visitor from :func:`record_totals`, one row per visit and per SKU."""
     is_visit = F.col("visit").isNotNull()
-    if count_once:
-        funnel = [F.sum(c).alias(c) for c in FUNNEL_COLUMNS]
-    else:
+    if pooled:
         # Each row of a visit adds the visit's pooled count.
         funnel = [F.sum(F.col("visit_rows") * F.col(c)).alias(c) for c in FUNNEL_COLUMNS]
-    visitors = first.groupBy(VISITOR).agg(
+    else:
+        funnel = [F.sum(c).alias(c) for c in FUNNEL_COLUMNS]
+    visitors = records.groupBy(VISITOR).agg(
         F.count_if(is_visit).alias("session_count"),
         F.sum("pageviews").alias("total_pageviews"),
         F.sum("time_on_site_sec").alias("total_time_on_site_sec"),

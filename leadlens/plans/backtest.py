@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.config import DateRange
+from leadlens.config import HOLDOUT_OUTCOME, HOLDOUT_SCORING, DateRange
 from leadlens.functions import ratio
 from leadlens.operators import models
 from leadlens.operators.features import visitor_features
+from leadlens.operators.lift import lift_intervals
 from leadlens.operators.ranking import assign_deciles
 from leadlens.plans.validation import holdout_purchases
 from leadlens.sources.readers import read_sessions, read_table
@@ -71,3 +72,25 @@ def weekly_model_backtest(spark: SparkSession, data_dir: str, dates: Sequence[dt
         week = sessions(DateRange(as_of, as_of + dt.timedelta(days=6)))
         buyers.append(dated(holdout_purchases(week).where("transactions > 0"), as_of))
     return model_verdicts(reduce(DataFrame.unionByName, scores), reduce(DataFrame.unionByName, buyers))
+
+
+def lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is the lift of each weight set real, or luck with few buyers?
+
+    Visitors are scored over April 1-20; buyers are those who purchase on April 21-30.
+    """
+    weight_sets = models.models_from_table(read_table(spark, data_dir, "scoring_models"))
+    path = f"{data_dir}/ga_sessions.parquet"
+    features = visitor_features(read_sessions(spark, path, HOLDOUT_SCORING))
+    ranked = assign_deciles(models.model_scores(features, weight_sets).where("raw_score > 0"), by=["model_name"])
+    buyers = holdout_purchases(read_sessions(spark, path, HOLDOUT_OUTCOME)).where("transactions > 0")
+    joined = ranked.join(buyers.select("fullVisitorId", F.lit(True).alias("bought")), "fullVisitorId", "left")
+    bought, top, bottom = F.coalesce("bought", F.lit(False)), F.col("score_decile") == 10, F.col("score_decile") == 1
+    counted = joined.groupBy("model_name").agg(
+        F.count_if(top & bought).alias("top_buyers"),
+        F.count_if(top & ~bought).alias("top_others"),
+        F.count_if(bottom & bought).alias("bottom_buyers"),
+        F.count_if(bottom & ~bought).alias("bottom_others"),
+        F.count_if(~top & ~bottom).alias("elsewhere"),
+    )
+    return lift_intervals(counted)

@@ -115,6 +115,37 @@ SCORE_HISTORY = _struct(
     ("last_visit_unixts", LONG),
 )
 
+# A summary of each run's scores, and the ranks taken from it.
+SCORE_SUMMARIES = _struct(("as_of", DATE), ("sketch", T.BinaryType()))
+RANK_HISTORY = _struct(
+    ("as_of", DATE), ("fullVisitorId", STRING), ("raw_score", DOUBLE), ("rank_in_run", DOUBLE), ("rank_in_past", DOUBLE)
+)
+
+# A moving window of visitor activity: sums per visit or SKU, for one day and for a whole window.
+_RECORD_KEYS = (("fullVisitorId", STRING), ("visit", LONG), ("sku", STRING))
+_RECORD_SUMS = tuple(
+    (name, LONG)
+    for name in (
+        "visit_rows",
+        "pageviews",
+        "time_on_site_sec",
+        "transactions",
+        "bounces",
+        "product_detail_views",
+        "add_to_cart_events",
+        "checkout_initiations",
+        "completed_purchases",
+    )
+)
+DAY_RECORDS = _struct(("as_of", DATE), *_RECORD_KEYS, ("start", LONG), *_RECORD_SUMS)
+WINDOW_RECORDS = _struct(*_RECORD_KEYS, *_RECORD_SUMS, ("starts", T.ArrayType(_struct(("day", DATE), ("start", LONG)))))
+# Which stored run of which day a stored window holds; and how a day looked when it was stored.
+WINDOW_CONTENTS = _struct(("as_of", DATE), ("window", STRING), ("day", DATE), ("run", STRING), ("written_at", TIMESTAMP))
+DAYS_SEEN = _struct(("as_of", DATE), ("rows", LONG), ("latest", TIMESTAMP), ("written_at", TIMESTAMP))
+
+# Which run holds each bucket of a table that is merged by key.
+BUCKET_LOG = _struct(("bucket", T.IntegerType()), ("run", STRING), ("buckets", T.IntegerType()), ("written_at", TIMESTAMP))
+
 AD_CLICKS = _struct(
     ("gclid", STRING),
     ("fullVisitorId", STRING),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +64,14 @@ def latest_runs(spark: SparkSession, path: str) -> dict[dt.date, str]:
 
 def read_dates(spark: SparkSession, path: str, schema: T.StructType, dates: Collection[dt.date]) -> DataFrame:
     """The stored rows of ``dates``; dates never written have none."""
+    return read_runs(spark, path, schema, {d: run for d, run in latest_runs(spark, path).items() if d in dates})
+
+
+def read_runs(spark: SparkSession, path: str, schema: T.StructType, runs: Mapping[dt.date, str]) -> DataFrame:
+    """The rows of each date as the given run stored them."""
     held: dict[str, list[dt.date]] = {}
-    for date, run in latest_runs(spark, path).items():
-        if date in dates:
-            held.setdefault(run, []).append(date)
+    for date, run in runs.items():
+        held.setdefault(run, []).append(date)
     parts = [
         spark.read.schema(schema).parquet(f"{path}/runs/{run}").where(F.col("as_of").isin(mine))
         for run, mine in sorted(held.items())
