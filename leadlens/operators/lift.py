@@ -1,4 +1,4 @@
-"""How sure a lift is: an interval for the purchase rate of the top decile over that of the bottom one."""
+"""The lift of a ranking: the purchase rate of its top decile over that of its bottom one."""
 
 from __future__ import annotations
 
@@ -6,12 +6,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 RESAMPLES = 40_000
 CELLS = ("top_buyers", "top_others", "bottom_buyers", "bottom_others", "elsewhere")
 
 
+def lift_verdict(top_bought: Column, top: Column, bottom_bought: Column, bottom: Column, needed: int) -> Column:
+    """``pass`` if the top decile buys at least ``needed`` times as often as the bottom one, else ``block``.
+
+    ``no_evidence`` if a decile is missing or nobody bought. Rates are compared as exact fractions, so a lift
+    of exactly ``needed`` passes.
+    """
+    missing = F.coalesce(top, F.lit(0)) * F.coalesce(bottom, F.lit(0)) == 0
+    weak = top_bought * bottom < F.lit(needed) * bottom_bought * top
+    return F.when(missing | (top_bought + bottom_bought == 0), "no_evidence").when(weak, "block").otherwise("pass")
+
+
 def _lift(top_buyers, top, bottom_buyers, bottom) -> np.ndarray:
     """Rate of the top over rate of the bottom, where an empty decile has rate 0; NaN for 0 over 0."""
     with np.errstate(divide="ignore", invalid="ignore"):

@@ -13,7 +13,7 @@ from leadlens.config import HOLDOUT_OUTCOME, HOLDOUT_SCORING, DateRange
 from leadlens.functions import ratio
 from leadlens.operators import models
 from leadlens.operators.features import visitor_features
-from leadlens.operators.lift import lift_intervals
+from leadlens.operators.lift import lift_intervals, lift_verdict
 from leadlens.operators.ranking import assign_deciles
 from leadlens.plans.validation import holdout_purchases
 from leadlens.sources.readers import read_sessions, read_table
@@ -40,9 +40,7 @@ def model_verdicts(scores: DataFrame, buyers: DataFrame, lift_needed: int = 3) -
         F.count_if(decile == 1).alias("bottom"),
         F.count_if(converted & (decile == 1)).alias("bottom_bought"),
     )
-    missing = (F.col("top") == 0) | (F.col("bottom") == 0)
-    nobody = (F.col("top_bought") == 0) & (F.col("bottom_bought") == 0)
-    weak = F.col("top_bought") * F.col("bottom") < F.lit(lift_needed) * F.col("bottom_bought") * F.col("top")
+    tops, bottoms = (F.col("top_bought"), F.col("top")), (F.col("bottom_bought"), F.col("bottom"))
     return counts.select(
         "as_of",
         "model_name",
@@ -51,7 +49,7 @@ def model_verdicts(scores: DataFrame, buyers: DataFrame, lift_needed: int = 3) -
         "tier1_converters",
         ratio("top_bought", F.nullif("top", F.lit(0))).alias("top_rate"),
         ratio("bottom_bought", F.nullif("bottom", F.lit(0))).alias("bottom_rate"),
-        F.when(missing | nobody, "no_evidence").when(weak, "block").otherwise("pass").alias("verdict"),
+        lift_verdict(*tops, *bottoms, lift_needed).alias("verdict"),
     )
 
 

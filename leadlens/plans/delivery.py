@@ -135,17 +135,14 @@ def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DA
                          config: ActivationConfig = ActivationConfig(), **delivery_options) -> DataFrame:
     """Score the 30 days before ``as_of``, gate on lift, and deliver the new Tier 1 conversions.
 
-    When the gate says ``block`` nothing is sent. Otherwise the
+    Unless the gate says ``pass`` nothing is sent. If it does, the
     Tier 1 audience gets its best identifier, native converters are
     suppressed, keys already accepted are dropped, and the rest is sent: in a dry
     run unless ``dry_run=False`` and ``send`` are passed. Returns one summary row.
     """
     run = prepare_run(spark, data_dir, as_of, config)
-    gate, feed = run.gate, run.feed
-    if gate.verdict == "block":
-        feed = feed.limit(0)
-    appended = table_path(spark, LEDGER, scope=data_dir)
-    results = deliver_new(feed, full_ledger(spark, data_dir, appended), appended, **delivery_options)
+    gate, appended = run.gate, table_path(spark, LEDGER, scope=data_dir)
+    results = deliver_or_hold(run, full_ledger(spark, data_dir, appended), appended, **delivery_options)
     summary = results.agg(
         F.count_if(F.col("status") == "UPLOADED").alias("uploaded"),
         F.count_if(F.col("status") == "FAILED").alias("failed"),

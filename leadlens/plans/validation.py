@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.config import APRIL_2017, CART_CHECKOUT, HOLDOUT_OUTCOME, HOLDOUT_SCORING, ScoringModel
 from leadlens.functions import nz, ratio, round_half_away
 from leadlens.operators.features import hit_totals, visitor_engagement
+from leadlens.operators.lift import lift_verdict
 from leadlens.operators.ranking import assign_deciles, tier_distribution, tier_of, top_k
 from leadlens.operators.scoring import score_column
 from leadlens.sources.readers import read_sessions
@@ -112,24 +113,24 @@ def holdout_gains_of(deciles: DataFrame) -> DataFrame:
     )
 
 
-def lift_gate_of(deciles: DataFrame, ratio_needed: float = 3.0, top: int = 10, bottom: int = 1) -> DataFrame:
+def lift_gate_of(deciles: DataFrame, lift_needed: int = 3, top: int = 10, bottom: int = 1) -> DataFrame:
     """Pass, block, or report no evidence, from the top and bottom deciles' purchase rates."""
-    rate = F.lit(100.0) * ratio("converters", "scored_users")
+
+    def count(decile: int, column: str) -> Column:
+        return F.sum(F.when(F.col("decile") == decile, F.col(column)))
+
     summary = deciles.agg(
-        F.max(F.when(F.col("decile") == top, rate)).alias("_top"),
-        F.max(F.when(F.col("decile") == bottom, rate)).alias("_bottom"),
-    )
-    t, b = F.col("_top"), F.col("_bottom")
-    verdict = (
-        F.when(t.isNull() | b.isNull() | ((t == 0) & (b == 0)), F.lit("no_evidence"))
-        .when(t < F.lit(ratio_needed) * b, F.lit("block"))
-        .otherwise(F.lit("pass"))
+        count(top, "converters").alias("top_bought"),
+        count(top, "scored_users").alias("top"),
+        count(bottom, "converters").alias("bottom_bought"),
+        count(bottom, "scored_users").alias("bottom"),
     )
+    tops, bottoms = (F.col("top_bought"), F.col("top")), (F.col("bottom_bought"), F.col("bottom"))
     return summary.select(
-        round_half_away(t, 3).alias("top_rate_pct"),
-        round_half_away(b, 3).alias("bottom_rate_pct"),
-        F.try_divide(t, F.nullif(b, F.lit(0.0))).alias("lift_ratio"),
-        verdict.alias("verdict"),
+        round_half_away(F.lit(100.0) * ratio(*tops), 3).alias("top_rate_pct"),
+        round_half_away(F.lit(100.0) * ratio(*bottoms), 3).alias("bottom_rate_pct"),
+        F.try_divide(tops[0] * bottoms[1], bottoms[0] * tops[1]).alias("lift_ratio"),
+        lift_verdict(*tops, *bottoms, lift_needed).alias("verdict"),
     )
 
 

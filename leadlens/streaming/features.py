@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leadlens import schemas
 from leadlens.config import DateRange
 from leadlens.functions import ratio
-from leadlens.operators.features import FEATURE_COLUMNS, FUNNEL_COLUMNS, VISIT, VISITOR, session_signals
+from leadlens.operators.features import FEATURE_COLUMNS, FUNNEL_COLUMNS, VISIT, VISITOR, session_signals, visitor_features
 from leadlens.streaming.common import (
     read_parquet_or_empty,
     read_stream,
@@ -128,4 +128,6 @@ def start_visitor_features(
 
 
 def read_visitor_features(spark: SparkSession, state: str) -> DataFrame:
-    return spark.read.parquet(f"{state}/features").select(*FEATURE_COLUMNS)
+    """The feature row of every visitor so far; none before the first session."""
+    columns = visitor_features(spark.createDataFrame([], schemas.SESSIONS)).schema
+    return read_parquet_or_empty(spark, f"{state}/features", columns).select(*FEATURE_COLUMNS)

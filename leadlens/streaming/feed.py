@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +11,7 @@ from leadlens import schemas
 from leadlens.config import ActivationConfig
 from leadlens.operators.activation import conversion_feed, conversion_rejects, route_conversions
 from leadlens.schemas import FEED_COLUMNS
-from leadlens.streaming.common import read_stream, run, write_batch_partition
+from leadlens.streaming.common import read_parquet_or_empty, read_stream, run, with_batch_id, write_batch_partition
 
 
 def start_conversion_feed(
@@ -33,9 +35,15 @@ def start_conversion_feed(
     return run(read_stream(spark, source, schemas.SCORED_VISITORS), handle, checkpoint, available_now)
 
 
+def _read(spark: SparkSession, path: str, result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored rows of a result; none before any batch had some."""
+    columns = result(route_conversions(spark.createDataFrame([], schemas.SCORED_VISITORS))).schema
+    return read_parquet_or_empty(spark, path, with_batch_id(columns)).drop("batch_id")
+
+
 def read_feed(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/feed").select(*FEED_COLUMNS)
+    return _read(spark, f"{output}/feed", conversion_feed).select(*FEED_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/rejects").drop("batch_id")
+    return _read(spark, f"{output}/rejects", conversion_rejects)

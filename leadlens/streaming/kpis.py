@@ -67,5 +67,6 @@ def start_daily_kpis(
 
 
 def read_daily_kpis(spark: SparkSession, state: str) -> DataFrame:
-    cols = [c.split()[0] for c in KPI_SCHEMA.split(", ")]
-    return spark.read.parquet(f"{state}/kpis").select(*cols)
+    """The KPI row of every date so far; none before the first session."""
+    empty = spark.createDataFrame([], KPI_SCHEMA)
+    return read_parquet_or_empty(spark, f"{state}/kpis", empty.schema).select(*empty.columns)
