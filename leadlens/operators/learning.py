@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from functools import reduce
+
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.config import FULL, ScoringModel, Term
-from leadlens.operators.scoring import term_value
+from leadlens.operators.ranking import assign_deciles
+from leadlens.operators.scoring import score_column, term_value
 
 FEATURES = "features"
 
@@ -53,3 +58,63 @@ def predict(weights: dict[str, float], intercept: float, labelled: DataFrame, mo
     terms = labelled.select("fullVisitorId", "label", *term_columns(model))
     probability = F.lit(1.0) / (F.lit(1.0) + F.exp(-total))
     return terms.select("fullVisitorId", probability.alias("purchase_probability"), "label")
+
+
+BEHAVIOUR = (
+    "session_count",
+    "total_pageviews",
+    "total_time_on_site_sec",
+    "product_detail_views",
+    "add_to_cart_events",
+    "checkout_initiations",
+    "unique_products_viewed",
+    "bounce_rate",
+)
+
+
+def _calibrated_trees(training: DataFrame, calibration: DataFrame, unseen: DataFrame, seed: int) -> DataFrame:
+    """``unseen`` with ``purchase_probability`` from trees fitted on one part and corrected on another."""
+    classes = training.select("label").distinct().count()  # 0, 1 or 2
+    if classes < 2 or calibration.isEmpty():
+        rate = training.unionByName(calibration).agg(F.avg("label")).first()[0] or 0.0
+        return unseen.withColumn("purchase_probability", F.lit(float(rate)))
+    trees = GBTClassifier(featuresCol=FEATURES, labelCol="label", maxDepth=3, maxIter=10, subsamplingRate=0.8, seed=seed)
+    model = trees.fit(training)
+
+    def predicted(rows: DataFrame) -> DataFrame:
+        chance = vector_to_array("probability")[1].alias("chance")
+        return model.transform(rows).select("fullVisitorId", "label", "raw_score", chance)
+
+    correction = IsotonicRegression(featuresCol="chance", labelCol="label", predictionCol="purchase_probability")
+    return correction.fit(predicted(calibration).withColumn("label", F.col("label").cast("double"))).transform(predicted(unseen))
+
+
+def unseen_probabilities(labelled: DataFrame, parts: int = 4, seed: int = 7) -> DataFrame:
+    """``(fullVisitorId, label, raw_score, purchase_probability)``, each visitor predicted by a model that never saw them.
+
+    Visitors fall into ``parts`` by a hash of their id. For each part, boosted trees learn from all others but
+    one; that one corrects their probabilities to the purchase rates observed in it. ``raw_score`` is the
+    hand-set score of the full model.
+    """
+    behaviour = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in BEHAVIOUR]
+    part = F.pmod(F.xxhash64("fullVisitorId", F.lit(seed)), F.lit(parts)).alias("part")
+    rows = labelled.select("fullVisitorId", "label", score_column(FULL).alias("raw_score"), part, *behaviour)
+    rows = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol=FEATURES).transform(rows).drop(*BEHAVIOUR)
+    found = []
+    for k in range(parts):
+        held = F.col("part").isin(k, (k + 1) % parts)
+        one = _calibrated_trees(rows.where(~held), rows.where(F.col("part") == (k + 1) % parts), rows.where(F.col("part") == k), seed)
+        found.append(one.select("fullVisitorId", "label", "raw_score", "purchase_probability"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def compare_rankings(predicted: DataFrame) -> DataFrame:
+    """Buyers per decile when visitors rank by learned probability and when they rank by hand-set score."""
+    learned = assign_deciles(predicted, "purchase_probability").groupBy(F.col("score_decile").alias("decile")).agg(
+        F.count("*").alias("visitors"),
+        F.sum("label").alias("learned_buyers"),
+        F.sum("purchase_probability").alias("predicted_buyers"),
+    )
+    by_score = assign_deciles(predicted, "raw_score").groupBy(F.col("score_decile").alias("decile"))
+    both = learned.join(by_score.agg(F.sum("label").alias("set_buyers")), "decile")
+    return both.select("decile", "visitors", "learned_buyers", "set_buyers", "predicted_buyers")

@@ -37,3 +37,12 @@ def learned_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame
     labelled = _labelled(spark, data_dir)
     weights, intercept = learning.fit_propensity(labelled)
     return learning.predict(weights, intercept, labelled)
+
+
+def learned_ranking_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would a learned model rank visitors better than the hand-set weights?
+
+    Both rankings side by side, on predictions for visitors that the model was not trained on.
+    """
+    predicted = learning.unseen_probabilities(_labelled(spark, data_dir))
+    return learning.compare_rankings(store(predicted, run_path(spark, "unseen_probabilities")))
