@@ -3,7 +3,7 @@
 The probability of a word after another is a mixture of three maximum-likelihood estimates:
 from the pair, from the word alone, and equal for all words. The mixture weights depend on how
 often the context was seen, in buckets of doubling size. Expectation-maximisation learns them
-on deleted counts: every training word is predicted from the counts without itself.
+on deleted counts: every training text is predicted from the counts without itself and its copies.
 
 All pairs and words of the training texts are counted. Blocks of documents send their
 different words and pairs, as sorted hashes with counts, to hash buckets; the buckets answer
@@ -36,14 +36,14 @@ RESULT = "k long, n_tokens long, n_known long, train_tokens long, base_score dou
 
 @dataclass
 class Tokens:
-    """Token hashes of a block in order, and the slots of its different words and pairs."""
+    """Token hashes of a block in order, and the slots of its different words, pairs and texts."""
 
     keys: np.ndarray
     document: np.ndarray
     first: np.ndarray  # whether a token starts its document
     learned: np.ndarray
-    slots: list[np.ndarray]  # sorted different keys: of words, of pairs
-    at: list[np.ndarray]  # for each token, its place in those
+    slots: list[np.ndarray]  # sorted different keys: of words, of pairs, of whole texts
+    at: list[np.ndarray]  # for each token, its place in the first two; for each text, in the last
     cuts: list[np.ndarray]  # for each bucket, where its keys start
 
 
@@ -74,7 +74,10 @@ def _tokens(row: dict, buckets: int, held_out: Callable[[int], bool]) -> Tokens:
     before = np.where(first, START, np.append(START, tokens[:-1]))
     learned = np.array([k != NO_KEY and not held_out(int(k)) for k in keys])[document]
     slots, at, cuts = [], [], []
-    for value in (tokens, mix(before * np.uint64(3) ^ mix(tokens))):
+    place = np.arange(len(tokens), dtype=np.uint64)
+    places = mix(tokens ^ mix(place - place[first][document]))
+    texts = np.add.reduceat(places, np.flatnonzero(first))
+    for value in (tokens, mix(before * np.uint64(3) ^ mix(tokens)), texts):
         bucket = (value >> np.uint64(LOW)) % np.uint64(buckets)
         distinct, place = np.unique((bucket << np.uint64(LOW)) | (value & np.uint64((1 << LOW) - 1)), return_inverse=True)
         slots.append(distinct)
@@ -86,8 +89,8 @@ def _tokens(row: dict, buckets: int, held_out: Callable[[int], bool]) -> Tokens:
 def _ask(batches: Iterator[pa.RecordBatch], buckets: int, held_out: Callable[[int], bool]) -> Iterator[pa.RecordBatch]:
     for row in block_rows(batches):
         x, out = _tokens(row, buckets, held_out), []
-        for kind in (0, 1):
-            learned = np.bincount(x.at[kind], x.learned, len(x.slots[kind])).astype(np.uint32)
+        for kind, counted in enumerate((x.learned, x.learned, x.learned[x.first])):
+            learned = np.bincount(x.at[kind], counted, len(x.slots[kind])).astype(np.uint32)
             for b in np.flatnonzero(np.diff(x.cuts[kind])):
                 part = slice(x.cuts[kind][b], x.cuts[kind][b + 1])
                 steps = np.diff(x.slots[kind][part] & np.uint64((1 << LOW) - 1), prepend=np.uint64(0))
@@ -123,16 +126,26 @@ class Estimates:
     from_word: np.ndarray
 
 
-def _estimates(x: Tokens, answers: list[dict], buckets: int, tokens: int, texts: int, deleted: int) -> Estimates:
-    """``deleted`` is 1 to leave each token itself out of all counts."""
+def _repeats(x: Tokens, kind: int) -> np.ndarray:
+    """For each token, how often its text holds the same word or pair."""
+    own = x.document * len(x.slots[kind]) + x.at[kind]
+    _, place, times = np.unique(own, return_inverse=True, return_counts=True)
+    return times[place]
+
+
+def _estimates(x: Tokens, answers: list[dict], buckets: int, tokens: int, texts: int, deleted: bool) -> Estimates:
+    """``deleted`` leaves each text and all of its copies out of the counts that its own tokens are given."""
     totals = [np.zeros(len(s)) for s in x.slots]
     for a in answers:
         kind, b = divmod(a["bucket"], buckets)
         totals[kind][x.cuts[kind][b] : x.cuts[kind][b + 1]] = unpack(a["counts"], "u8")
     word, pair = totals[0][x.at[0]], totals[1][x.at[1]]
+    if deleted:
+        copies = totals[2][x.at[2]][x.document]
+        word, pair = (np.maximum(n - copies * _repeats(x, kind), 0) for kind, n in enumerate((word, pair)))
+        tokens, texts = tokens - copies * np.bincount(x.document)[x.document], texts - copies
     context = np.where(x.first, texts, np.append(0, word[:-1]))
-    of_pair = np.maximum(pair - deleted, 0) / np.maximum(context - deleted, 1)
-    return Estimates(word, context - deleted, of_pair, np.maximum(word - deleted, 0) / max(tokens - deleted, 1))
+    return Estimates(word, context, pair / np.maximum(context, 1), word / np.maximum(tokens, 1))
 
 
 def _level(context: np.ndarray) -> np.ndarray:
@@ -199,7 +212,7 @@ def score_texts(
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in block_rows(batches):
             x = _tokens(row, buckets, held_out)
-            e = _estimates(x, row["answers"], buckets, tokens, texts, 1)
+            e = _estimates(x, row["answers"], buckets, tokens, texts, deleted=True)
             cells = (_level(e.context) << 24) + ((_bin(e.from_pair) - UNSEEN) << 12) + _bin(e.from_word) - UNSEEN
             cells, n = np.unique(cells[x.learned], return_counts=True)
             columns = [cells >> 24, (cells >> 12 & 4095) + UNSEEN, (cells & 4095) + UNSEEN, n]
@@ -216,7 +229,7 @@ def score_texts(
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in block_rows(batches):
             x = _tokens(row, buckets, held_out)
-            e = _estimates(x, row["answers"], buckets, tokens, texts, 0)
+            e = _estimates(x, row["answers"], buckets, tokens, texts, deleted=False)
             w, n = weights[_level(e.context)], len(x.keys)
             p = w[:, 0] * e.from_pair + w[:, 1] * e.from_word + w[:, 2] / (types + 1)
             base = np.log10((e.word + 1) / (tokens + types + 1))

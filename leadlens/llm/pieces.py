@@ -29,8 +29,8 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,8 @@ from leadlens.llm.blocks import mix
 BLANK = "▁"  # the vocabulary's sign for a blank
 SPELLED = 1 << 24  # codes from here stand for a character spelled in bytes
 Reading = tuple[list[int], float]  # the codes of a word and their log-probability
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 19
+KEPT_EDGES = 3 << 20  # lattices of more edges are built anew
 STEP = 0x9E3779B97F4A7C15  # multiplier of the character hash
 
 
@@ -134,6 +135,15 @@ class Lattices:
         self.first = np.append(0, np.cumsum(np.bincount(node, minlength=len(chars))))  # edge of each node
         self.reach = sums[1:] - sums[self.first[node]]  # share of a node's edges so far
         self.reach[self.first[1:] - 1] = 1.0
+        self.source = self.source.astype(np.int32)
+
+    def add(self, other: Lattices) -> None:
+        """Take in the lattices of further words."""
+        nodes, edges = len(self.first) - 1, len(self.source)
+        self.end.update({word: node + nodes for word, node in other.end.items()})
+        self.first = np.append(self.first, other.first[1:] + edges)
+        self.source = np.append(self.source, np.where(other.source >= 0, other.source + np.int32(nodes), other.source))
+        self.code, self.log, self.reach = (np.append(getattr(self, n), getattr(other, n)) for n in ("code", "log", "reach"))
 
     def _edges(self, node: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The edge into each node whose share covers ``at``, between 0 and 1."""
@@ -287,9 +297,11 @@ def sample_segmentations(
         [("k", pa.int64()), ("sample", pa.int32()), ("pieces", pa.list_(pa.int32())), ("log_prob", pa.float64()), ("log_inclusion", pa.float64())]
     )
 
-    def segment(ids: pa.Array, texts: list[str], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    def segment(ids: pa.Array, texts: list[str], lattices: Lattices, vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
         words = [t.split(" ") for t in texts]
-        lattices = Lattices(vocabulary, sorted(set(chain.from_iterable(words))))
+        new = sorted(set(chain.from_iterable(words)).difference(lattices.end))
+        if new:
+            lattices.add(Lattices(vocabulary, new))
         ends = np.fromiter(map(lattices.end.__getitem__, chain.from_iterable(words)), np.int64)
         bounds = np.append(0, np.cumsum([len(ws) for ws in words]))
         keys = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64) ^ mix(np.array([seed], np.uint64)))
@@ -312,12 +324,15 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model)
+        lattices = Lattices(vocabulary, [""])
         for batch in batches:
             texts = batch.column(1).to_pylist()
             sizes = np.cumsum([len(t) + 1 for t in texts])
             cuts = np.unique(np.append(np.searchsorted(sizes, np.arange(0, sizes[-1], CHARS_AT_ONCE)), len(texts)))
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                yield from segment(batch.column(0).slice(a, b - a), texts[a:b], vocabulary)
+                if len(lattices.source) > KEPT_EDGES:
+                    lattices = Lattices(vocabulary, [""])
+                yield from segment(batch.column(0).slice(a, b - a), texts[a:b], lattices, vocabulary)
 
     source = docs.select(F.col(key).cast("long").alias("k"), F.coalesce(F.col(text), F.lit("")).alias("t"))
     encoded = source.mapInArrow(encode, "k long, sample int, pieces array<int>, log_prob double, log_inclusion double")
@@ -329,10 +344,12 @@ def decode(pieces: Column, model_file: str) -> Column:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    @F.pandas_udf("string")
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = _vocabulary(model).text
+    @F.arrow_udf("string")
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = pa.array(_vocabulary(model).text, pa.binary())
         for rows in batches:
-            yield pd.Series([b"".join(map(table.__getitem__, row.tolist()))[1:].decode() for row in rows], dtype=object)
+            sizes = np.append(0, np.cumsum(pc.list_value_length(rows).to_numpy(zero_copy_only=False)))
+            parts = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), table.take(rows.flatten()))
+            yield pc.binary_slice(pc.binary_join(parts, b""), 1).cast(pa.string())
 
     return join(F.coalesce(pieces, F.array().cast("array<int>")))

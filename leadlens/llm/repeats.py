@@ -247,7 +247,30 @@ def _sort_windows(table: pa.Table) -> pa.Table:
     return _answers(rows[0]["bucket"], np.array([r["block"] for r in rows]), source[hit], place[hit], masks[hit])
 
 
+def _covered(data: np.ndarray, at: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """Which bytes lie in repeated windows, given the windows (``masks``) around the anchors ``at``."""
+    steps = np.zeros(len(data) + 1, np.int32)  # +1 and -1 around runs of repeated windows
+    whole = masks == ALL
+    np.add.at(steps, np.maximum(at[whole] - BEFORE, 0), 1)
+    np.add.at(steps, at[whole] + 1, -1)
+    some = np.flatnonzero((masks != 0) & ~whole)
+    for before in range(BEFORE + 1):
+        start = at[some[(masks[some] >> np.uint64(before)) & np.uint64(1) == 1]] - before
+        np.add.at(steps, start, 1)
+        np.add.at(steps, start + 1, -1)
+    gaps = np.append(np.int32(0), np.cumsum(data == 255, dtype=np.int32))
+    window = np.cumsum(steps[:-1], dtype=np.int32)[: len(data) - LENGTH + 1] > 0
+    window &= gaps[LENGTH:] == gaps[: len(window)]
+    steps[:] = 0
+    first = np.flatnonzero(window)
+    steps[first] += 1
+    steps[first + LENGTH] -= 1
+    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+
+
 def _strip(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Cut the repeated bytes out of a block's documents, about ``PIECE`` bytes of whole documents at a time."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     for row in block_rows(batches):
         x = _anchors(row, buckets)
         by_pair = np.zeros(len(x.first), np.uint64)
@@ -255,37 +278,25 @@ def _strip(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         np.bitwise_or.at(by_pair, pairs, masks)
         known_here = x.keys[x.document] > x.keys[x.document[x.first]][x.pair]
         masks = np.where(known_here, ALL, by_pair[x.pair])
-        starts = np.zeros(len(x.data) + 1, np.int32)  # +1 and -1 around runs of repeated windows
-        whole = masks == ALL
-        np.add.at(starts, x.at[whole] - BEFORE, 1)
-        np.add.at(starts, x.at[whole] + 1, -1)
-        some = np.flatnonzero((masks != 0) & ~whole)
-        for before in range(BEFORE + 1):
-            at = x.at[some[(masks[some] >> np.uint64(before)) & np.uint64(1) == 1]] - before
-            np.add.at(starts, at, 1)
-            np.add.at(starts, at + 1, -1)
-        data = np.frombuffer(x.data, np.uint8)
-        gaps = np.append(0, np.cumsum(data == 255, dtype=np.int32))
-        window = np.cumsum(starts[:-1])[: len(data) - LENGTH + 1] > 0
-        window &= gaps[LENGTH:] == gaps[: len(window)]
-        edges = np.zeros(len(data) + 1, np.int32)
-        first = np.flatnonzero(window)
-        edges[first] += 1
-        edges[first + LENGTH] -= 1
-        removed = np.cumsum(edges)[:-1] > 0
-        change = np.flatnonzero(np.diff(np.concatenate([[False], removed, [False]])))
-        runs = change.reshape(-1, 2)
-        owner = np.searchsorted(x.starts, runs[:, 0], "right") - 1
-        ends = np.searchsorted(owner, np.arange(len(x.keys) + 1))
-        kept, spans = [], []
-        for d, (start, size) in enumerate(zip(x.starts, x.sizes, strict=True)):
-            own = runs[ends[d] : ends[d + 1]] - start
-            text = data[start : start + size]
-            kept.append(text[~removed[start : start + size]].tobytes() if len(own) else text.tobytes())
-            spans.append([{"start": int(a), "end": int(b)} for a, b in own])
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        arrays = [pa.array(x.keys), pa.array(x.sizes), pa.array(spans, kind), pa.array(kept, pa.binary())]
-        yield pa.RecordBatch.from_arrays(arrays, ["k", "n_bytes", "removed", "kept"])
+        block, at, keys, starts, sizes = np.frombuffer(x.data, np.uint8), x.at, x.keys, x.starts, x.sizes
+        del x, row, pairs, by_pair, known_here
+        cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(block), PIECE)), len(keys)))
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            low, high = starts[a] - len(GAP), starts[b - 1] + sizes[b - 1] + len(GAP)
+            part = slice(*np.searchsorted(at, [low, high]))
+            data = block[low:high]
+            removed = _covered(data, at[part] - low, masks[part])
+            runs = np.flatnonzero(np.diff(removed, prepend=False, append=False)).reshape(-1, 2)
+            ends = np.searchsorted(runs[:, 0], starts[a:b] - low)
+            ends = np.append(ends, len(runs))
+            kept, spans = [], []
+            for d, (start, size) in enumerate(zip(starts[a:b] - low, sizes[a:b], strict=True)):
+                own = runs[ends[d] : ends[d + 1]] - start
+                text = data[start : start + size]
+                kept.append(text[~removed[start : start + size]].tobytes() if len(own) else text.tobytes())
+                spans.append([{"start": int(i), "end": int(j)} for i, j in own])
+            arrays = [pa.array(keys[a:b]), pa.array(sizes[a:b]), pa.array(spans, kind), pa.array(kept, pa.binary())]
+            yield pa.RecordBatch.from_arrays(arrays, ["k", "n_bytes", "removed", "kept"])
 
 
 def _gathered(answers: DataFrame) -> DataFrame:
