@@ -7,6 +7,7 @@ a table bucketed by block, to which the answers are joined.
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Iterator
 
@@ -75,7 +76,16 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield row()
 
 
+def _return_freed_memory() -> None:
+    """Give back what earlier jobs of a reused worker freed; the allocators keep it, and it counts against the executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim is not None:
+        trim(0)
+
+
 def block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    _return_freed_memory()
     for batch in batches:
         for i in range(batch.num_rows):
             yield batch.slice(i, 1).to_pylist()[0]

@@ -212,4 +212,5 @@ def identify(network: ByteNetwork, text: Column) -> Column:
     if not languages:
         return nothing
     readable = has_letters(text)
+    label = label.asNondeterministic()  # so that a filter on the result does not run the network again
     return F.when(readable, label(F.when(readable, text.cast("binary")))).otherwise(nothing)

@@ -43,7 +43,7 @@ GRAM = 16
 BEFORE = LENGTH - GRAM  # windows that hold an anchor start at most this far before it
 AROUND = BEFORE + LENGTH  # bytes of all windows that hold an anchor
 ALL = np.uint64((1 << (BEFORE + 1)) - 1)
-PIECE = 1 << 20
+PIECE = 1 << 18
 SPANS = "array<struct<start: long, end: long>>"
 
 
