@@ -15,6 +15,7 @@ from leadlens.operators import models
 from leadlens.operators.features import visitor_features
 from leadlens.operators.lift import lift_intervals, lift_verdict
 from leadlens.operators.ranking import assign_deciles
+from leadlens.plans.features import stored_features
 from leadlens.plans.validation import holdout_purchases
 from leadlens.sources.readers import read_sessions, read_table
 
@@ -79,7 +80,7 @@ def lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     weight_sets = models.models_from_table(read_table(spark, data_dir, "scoring_models"))
     path = f"{data_dir}/ga_sessions.parquet"
-    features = visitor_features(read_sessions(spark, path, HOLDOUT_SCORING))
+    features = stored_features(spark, data_dir, HOLDOUT_SCORING)
     ranked = assign_deciles(models.model_scores(features, weight_sets).where("raw_score > 0"), by=["model_name"])
     buyers = holdout_purchases(read_sessions(spark, path, HOLDOUT_OUTCOME)).where("transactions > 0")
     joined = ranked.join(buyers.select("fullVisitorId", F.lit(True).alias("bought")), "fullVisitorId", "left")

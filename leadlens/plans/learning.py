@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.config import HOLDOUT_OUTCOME, HOLDOUT_SCORING
 from leadlens.functions import nz
 from leadlens.operators import learning
-from leadlens.operators.features import visitor_features
+from leadlens.plans.features import stored_features
 from leadlens.session import run_path
 from leadlens.sources.readers import read_sessions
 from leadlens.sources.tables import store
@@ -16,7 +16,7 @@ from leadlens.sources.tables import store
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{data_dir}/ga_sessions.parquet"
-    features = visitor_features(read_sessions(spark, path, HOLDOUT_SCORING))
+    features = stored_features(spark, data_dir, HOLDOUT_SCORING)
     outcomes = (
         read_sessions(spark, path, HOLDOUT_OUTCOME)
         .groupBy("fullVisitorId")

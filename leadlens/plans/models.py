@@ -6,19 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.config import APRIL_2017
 from leadlens.operators import models
-from leadlens.operators.features import visitor_features
-from leadlens.session import run_path
-from leadlens.sources.readers import read_sessions, read_table
-from leadlens.sources.tables import store
+from leadlens.plans.features import stored_features
+from leadlens.sources.readers import read_table
 
 BASELINE_MODEL = "FULL"
 
 
 def _model_scores(spark: SparkSession, data_dir: str):
     weight_sets = models.models_from_table(read_table(spark, data_dir, "scoring_models"))
-    sessions = read_sessions(spark, f"{data_dir}/ga_sessions.parquet", APRIL_2017)
-    features = store(visitor_features(sessions), run_path(spark, "model_features"))
-    return weight_sets, models.model_scores(features, weight_sets)
+    return weight_sets, models.model_scores(stored_features(spark, data_dir, APRIL_2017), weight_sets)
 
 
 def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,9 @@ from leadlens.functions import round_half_away
 from leadlens.operators.features import visitor_features
 from leadlens.operators.ranking import assign_deciles, select_top_deciles, tier_of
 from leadlens.operators.scoring import score
-from leadlens.session import run_path
-from leadlens.sources.readers import read_sessions
-from leadlens.sources.tables import store
+from leadlens.plans.features import computed_from, stored_features
+from leadlens.session import run_path, table_path
+from leadlens.sources.tables import store, stored_once
 
 SCORED_COLUMNS = (
     "fullVisitorId",
@@ -58,12 +58,22 @@ def score_audience(
     tiers: Sequence[Tier] = TIERS,
     ranges: int | None = None,
 ) -> DataFrame:
-    """Score, scale, rank and tier every non-buying visitor of ``sessions``.
+    """Score, scale, rank and tier every non-buying visitor of ``sessions``."""
+    return rank_audience(visitor_features(sessions), model, tiers, ranges)
+
+
+def rank_audience(
+    features: DataFrame,
+    model: ScoringModel = FULL,
+    tiers: Sequence[Tier] = TIERS,
+    ranges: int | None = None,
+) -> DataFrame:
+    """Score, scale, rank and tier every non-buyer of a feature table.
 
     Returns the scored-visitor columns plus ``raw_score_exact``, the unrounded
     score that ranks and ties are decided on.
     """
-    scored = score(visitor_features(sessions), model)
+    scored = score(features, model)
     ranked = rank_scored(scored, tiers=tiers, ranges=ranges)
     return ranked.select(
         "fullVisitorId",
@@ -87,7 +97,7 @@ def raw_scores(
     spark: SparkSession, data_dir: str, window: DateRange = APRIL_2017, model: ScoringModel = FULL
 ) -> DataFrame:
     """Features and unrounded raw score of every scored visitor of the window, not ranked."""
-    return score(visitor_features(read_sessions(spark, f"{data_dir}/ga_sessions.parquet", window)), model)
+    return score(stored_features(spark, data_dir, window), model)
 
 
 def stored_audience(
@@ -96,9 +106,9 @@ def stored_audience(
     window: DateRange = APRIL_2017,
     model: ScoringModel = FULL,
 ) -> DataFrame:
-    """Score the window and store the audience once; every consumer reads the stored rows."""
-    sessions = read_sessions(spark, f"{data_dir}/ga_sessions.parquet", window)
-    return store(score_audience(sessions, model), run_path(spark, "scored_audience"))
+    """The scored audience of the window; stored by the first job that needs it, read by all others."""
+    path = table_path(spark, "scored_audience", computed_from(spark, data_dir, window, model))
+    return stored_once(spark, path, lambda: rank_audience(stored_features(spark, data_dir, window), model))
 
 
 def top_scored(audience: DataFrame, k: int = 1000) -> DataFrame:
@@ -112,7 +122,11 @@ def top_scored(audience: DataFrame, k: int = 1000) -> DataFrame:
 
 def export_audience_of(sessions: DataFrame, ranges: int | None = None) -> DataFrame:
     """Top two deciles under the export formula, with the last visit as a UTC instant."""
-    scored = score(visitor_features(sessions), EXPORT)
+    return _top_deciles(visitor_features(sessions), ranges)
+
+
+def _top_deciles(features: DataFrame, ranges: int | None = None) -> DataFrame:
+    scored = score(features, EXPORT)
     ranked = rank_scored(scored, ranges=ranges)
     return select_top_deciles(ranked, 9).select(
         "fullVisitorId",
@@ -137,5 +151,4 @@ def top_scored_visitors(spark: SparkSession, data_dir: str, k: int = 1000) -> Da
 
 def export_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier 1 of April 2017 under the export formula, for offline conversion import."""
-    sessions = read_sessions(spark, f"{data_dir}/ga_sessions.parquet", APRIL_2017)
-    return store(export_audience_of(sessions), run_path(spark, "export_audience"))
+    return store(_top_deciles(stored_features(spark, data_dir)), run_path(spark, "export_audience"))

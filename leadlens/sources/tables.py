@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,20 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored at ``path``; computed only if no earlier call has stored it.
+
+    The rows go to a folder of their own, which a log entry then names: a failed run leaves no table.
+    """
+    run = read_parquet_or_empty(spark, f"{path}/log", _LOG).agg(F.max_by("run", "written_at")).first()[0]
+    if run is None:
+        run = uuid.uuid4().hex
+        compute().write.parquet(f"{path}/runs/{run}")
+        entry = spark.createDataFrame([(None, run, dt.datetime.now(dt.timezone.utc))], _LOG)
+        entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
+    return spark.read.parquet(f"{path}/runs/{run}")
+
+
 def input_version(spark: SparkSession, path: str) -> str:
     """A text that changes when a file under ``path`` is added, removed or rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)

@@ -4,7 +4,8 @@ import datetime as dt
 
 from sessions import frame, hit, session
 
-from leadlens.plans import history
+from leadlens.config import ScoringModel, Term
+from leadlens.plans import features, history, monitoring, scoring
 from leadlens.sources.tables import input_version, read_dates, replace_dates
 
 FIRST, SECOND = dt.date(2017, 4, 1), dt.date(2017, 4, 2)
@@ -27,6 +28,20 @@ def test_an_empty_rerun_clears_its_date_only(spark, scratch):
     assert earlier.count() == 2
 
 
+def test_consumers_share_one_scoring_run(spark, scratch, monkeypatch):
+    source, runs = f"{scratch}/ga_sessions.parquet", []
+    compute = features.feat.visitor_features
+    monkeypatch.setattr(features.feat, "visitor_features", lambda *a: runs.append(a) or compute(*a))
+    frame(spark, [session("a", 1, hits=[hit("2", "sku")])]).write.parquet(source)
+    for job in (scoring.score_visitors, scoring.top_scored_visitors, features.visitor_features, monitoring.tier_profile, scoring.score_visitors):
+        assert job(spark, scratch).count() == 1
+    assert len(runs) == 1
+    light = scoring.stored_audience(spark, scratch, model=ScoringModel("LIGHT", (Term("session_count", None, 7.0),)))
+    assert [r.raw_score for r in light.collect()] == [7.0] and len(runs) == 1  # other weights, the same features
+    frame(spark, [session("b", 2, hits=[hit("2", "sku")])]).write.mode("append").parquet(source)
+    assert scoring.score_visitors(spark, scratch).count() == 2 and len(runs) == 2
+
+
 def test_history_is_reused_until_the_sessions_change(spark, scratch, monkeypatch):
     source, runs = f"{scratch}/ga_sessions.parquet", []
     compute = history.rolling_scores_of
