@@ -8,10 +8,12 @@ from leadlens.config import APRIL_2017, SESSION_SPAN
 from leadlens.functions import round_half_away
 from leadlens.operators import monitoring
 from leadlens.operators.ranking import percentile_rank as percentile_of
+from leadlens.operators.returning import daily_summaries, returning_between_weeks
+from leadlens.plans.features import computed_from
 from leadlens.plans.scoring import raw_scores, stored_audience
-from leadlens.session import run_path
+from leadlens.session import run_path, table_path
 from leadlens.sources.readers import read_sessions, read_table
-from leadlens.sources.tables import store
+from leadlens.sources.tables import store, stored_once
 
 DECILE_QUANTILES = tuple(round(0.1 * i, 1) for i in range(1, 10))
 
@@ -68,3 +70,13 @@ def signal_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.signal_density(
         read_table(spark, data_dir, "ad_conversions"), read_table(spark, data_dir, "ad_clicks")
     )
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels bring visitors who come back, and through which channel they return, for any two weeks.
+
+    A small summary per day and medium is stored once; every period is answered from these.
+    """
+    path = table_path(spark, "visitor_summaries", computed_from(spark, data_dir))
+    summaries = stored_once(spark, path, lambda: daily_summaries(_sessions(spark, data_dir)))
+    return returning_between_weeks(summaries)
