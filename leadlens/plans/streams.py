@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.config import APRIL_2017
 from leadlens.session import run_path
-from leadlens.streaming import feed, features, kpis
+from leadlens.streaming import feed, features, kpis, sessions
 
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +35,11 @@ def stream_conversion_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     query.awaitTermination()
     return feed.read_feed(spark, f"{state}/out")
+
+
+def live_event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors' sessions maintained by a checkpointed stream over the event log."""
+    state = run_path(spark, "live_event_sessions")
+    query = sessions.start_event_sessions(spark, f"{data_dir}/events.parquet", f"{state}/state", f"{state}/checkpoint")
+    query.awaitTermination()
+    return sessions.read_event_sessions(spark, f"{state}/state")
