@@ -350,6 +350,6 @@ def decode(pieces: Column, model_file: str) -> Column:
         for rows in batches:
             sizes = np.append(0, np.cumsum(pc.list_value_length(rows).to_numpy(zero_copy_only=False)))
             parts = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), table.take(rows.flatten()))
-            yield pc.binary_slice(pc.binary_join(parts, b""), 1).cast(pa.string())
+            yield pc.utf8_slice_codeunits(pc.binary_join(parts, b"").cast(pa.string()), 1)
 
     return join(F.coalesce(pieces, F.array().cast("array<int>")))

@@ -55,3 +55,11 @@ def test_pairs_follow_sampling_without_replacement(spark):
                 assert abs(counts[a, b] / n - p) < 5 * np.sqrt(p / n) + 2 / n
     # weighting each sample by its inclusion probability estimates totals without bias
     assert abs(sum(math.exp(r.log_prob - r.log_inclusion) for r in drawn) / n - 1) < 0.05
+
+
+def test_many_texts_in_one_batch_decode_exactly(spark):
+    texts = [" ".join(["wörd", "🙂", "a"][i % 3] for i in range(n % 40)) for n in range(6000)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = pieces.sample_segmentations(table, MODEL, samples=1)
+    decoded = found.select("doc_id", pieces.decode(found["pieces"], MODEL).alias("t")).collect()
+    assert {r.doc_id: r.t for r in decoded} == dict(enumerate(texts))
