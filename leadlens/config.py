@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 # Hit-level e-commerce action codes of the session export.
 ACTION_DETAIL_VIEW = "2"
 ACTION_ADD_TO_CART = "3"
+ACTION_REMOVE_FROM_CART = "4"
 ACTION_CHECKOUT = "5"
 ACTION_PURCHASE = "6"
 

@@ -65,6 +65,11 @@ def signal_lift(
     )
 
 
+def delivered_leads(ledger: DataFrame) -> DataFrame:
+    """Each accepted key of the upload ledger, with the time it was first accepted."""
+    return ledger.where(F.col("status") == UPLOADED).groupBy(*LEDGER_KEY).agg(F.min("uploaded_at").alias("delivered_at"))
+
+
 def double_counted_leads(
     ledger: DataFrame, clicks: DataFrame, conversions: DataFrame, days: int = 14, prefix: str = "LEAD_SCORE_"
 ) -> DataFrame:
@@ -73,7 +78,7 @@ def double_counted_leads(
     Leads and conversions meet by id and period of ``days``, so that a busy visitor's whole
     history is never paired with itself.
     """
-    sent = ledger.where(F.col("status") == UPLOADED).groupBy(*LEDGER_KEY).agg(F.min("uploaded_at").alias("delivered_at"))
+    sent = delivered_leads(ledger)
     owners = click_column(clicks, "fullVisitorId").withColumnRenamed("gclid", "click_id")
     scored = F.col("click_id").startswith(prefix)
     visitor = F.when(scored, F.substr("click_id", F.lit(len(prefix) + 1))).otherwise(F.col("fullVisitorId"))

@@ -222,3 +222,32 @@ def tier_distribution(tiered: DataFrame, tier_col: str = "activation_tier") -> D
 def top_k(df: DataFrame, k: int, *order: Column) -> DataFrame:
     """The first ``k`` rows in ``order``; planned as a parallel take-ordered."""
     return df.orderBy(*order).limit(k)
+
+
+def with_running_totals(positioned: DataFrame, by: str, totals: dict[str, str]) -> DataFrame:
+    """Add running sums, this row included, within each ``by`` group: ``totals`` maps new names to the summed columns.
+
+    The rows must come from :func:`with_positions` with ``by`` as the first column of one total order, and keep
+    ``_range`` and ``_local``. Only the first group of a range can have rows in earlier ones, so a large group is
+    summed range by range and its carries come from a table of one row per range.
+    """
+    first = positioned.groupBy("_range").agg(F.min(by).alias("_first"), F.max(by).alias("_last"))
+    # Each range reports what its last group adds, and whether that group fills the whole range.
+    tails = positioned.join(F.broadcast(first), "_range").where(F.col(by) == F.col("_last")).groupBy("_range", by).agg(
+        *[F.sum(c).alias(name) for name, c in totals.items()]
+    )
+    earlier = Window.partitionBy(by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    heads = first.select("_range", F.col("_first").alias(by)).join(
+        tails.select("_range", by, *totals), ["_range", by], "full"
+    )
+    carried = heads.select("_range", by, *[F.sum(name).over(earlier).alias(f"_carry_{name}") for name in totals])
+    running = Window.partitionBy("_range", by).orderBy("_local").rowsBetween(Window.unboundedPreceding, 0)
+    joined = positioned.join(F.broadcast(carried), ["_range", by], "left")
+    zero = F.lit(0)
+    return joined.select(
+        *positioned.columns,
+        *[
+            (F.coalesce(F.sum(c).over(running), zero) + F.coalesce(f"_carry_{name}", zero)).alias(name)
+            for name, c in totals.items()
+        ],
+    )

@@ -1,4 +1,4 @@
-"""Scores of people and customers, from the links between visitors and known customers."""
+"""Scores and purchase paths of people, from the links between visitors and known customers."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.config import APRIL_2017
-from leadlens.operators import people
+from leadlens.operators import attribution, people
 from leadlens.plans.scoring import SCORED_COLUMNS, score_audience, stored_audience
+from leadlens.schemas import SCORING_SESSIONS
 from leadlens.sources.readers import read_sessions, read_table
 
 
@@ -36,3 +37,10 @@ def crm_nurture_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_link_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many new identity links a day can be used for customer matching."""
     return people.link_quality(read_table(spark, data_dir, "visitor_identities"))
+
+
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which channels earn April 2017's purchases, across the devices of each person."""
+    sessions = read_sessions(spark, f"{data_dir}/ga_sessions.parquet", schema=SCORING_SESSIONS)
+    known = people.people(read_table(spark, data_dir, "visitor_identities"))
+    return attribution.channel_attribution(sessions, known, APRIL_2017)

@@ -1,11 +1,11 @@
-"""Reports on the conversions that bidding learns from, per keyword and per uploaded lead."""
+"""Reports on the conversions that bidding learns from, per keyword, campaign and uploaded lead."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.config import APRIL_2017
-from leadlens.operators import keywords
+from leadlens.operators import campaigns, keywords
 from leadlens.plans.activation import attach_click_ids
 from leadlens.sources.readers import read_table
 
@@ -30,3 +30,9 @@ def double_counted_leads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploaded leads whose visitor then converted natively within 14 days."""
     tables = [read_table(spark, data_dir, name) for name in ("upload_ledger", "ad_clicks", "ad_conversions")]
     return keywords.double_counted_leads(*tables)
+
+
+def campaign_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each ad campaign cost and brought in, week by week."""
+    names = ("ad_clicks", "ad_conversions", "exchange_rates", "upload_ledger")
+    return campaigns.campaign_returns(*[read_table(spark, data_dir, name) for name in names])

@@ -87,6 +87,25 @@ SCORING_SESSIONS = _struct(
     ),
 )
 
+# What following a visitor's cart reads: positions, actions, products and prices of hits.
+CART_SESSIONS = _struct(
+    ("session_date", DATE),
+    ("fullVisitorId", STRING),
+    ("visitId", LONG),
+    ("visitStartTime", LONG),
+    ("totals", _struct(("transactions", LONG))),
+    (
+        "hits",
+        T.ArrayType(
+            _struct(
+                ("hitNumber", LONG),
+                ("eCommerceAction", _struct(("action_type", STRING))),
+                ("product", T.ArrayType(_struct(("productSKU", STRING), ("productPrice", LONG)))),
+            )
+        ),
+    ),
+)
+
 # The scored-visitor batch handed to activation.
 SCORED_VISITORS = _struct(
     ("fullVisitorId", STRING),
