@@ -243,15 +243,15 @@ def record_totals(signals: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def features_of_records(records: DataFrame, pooled: bool = True) -> DataFrame:
-    """One feature row per visitor from :func:`record_totals`, one row per visit and per SKU."""
+def features_of_records(records: DataFrame, pooled: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+    """One feature row per visitor (and ``by``) from :func:`record_totals`, one row per visit and per SKU."""
     is_visit = F.col("visit").isNotNull()
     if pooled:
         # Each row of a visit adds the visit's pooled count.
         funnel = [F.sum(F.col("visit_rows") * F.col(c)).alias(c) for c in FUNNEL_COLUMNS]
     else:
         funnel = [F.sum(c).alias(c) for c in FUNNEL_COLUMNS]
-    visitors = records.groupBy(VISITOR).agg(
+    visitors = records.groupBy(*by, VISITOR).agg(
         F.count_if(is_visit).alias("session_count"),
         F.sum("pageviews").alias("total_pageviews"),
         F.sum("time_on_site_sec").alias("total_time_on_site_sec"),
@@ -263,6 +263,7 @@ def features_of_records(records: DataFrame, pooled: bool = True) -> DataFrame:
         F.count_if(F.col("sku").isNotNull()).alias("unique_products_viewed"),
     )
     return visitors.select(
+        *by,
         VISITOR,
         "session_count",
         "total_pageviews",

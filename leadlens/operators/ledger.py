@@ -35,20 +35,35 @@ def new_conversions(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(receipts_feed: DataFrame, batch_id, uploaded_at, status: str = UPLOADED,
-                attempts: int = 1) -> DataFrame:
-    """Ledger rows for delivered feed rows, ready to append."""
-    return receipts_feed.select(
-        F.lit(batch_id).cast("long").alias("batch_id"),
-        F.col("google_click_id").alias("click_id"),
-        "conversion_name",
-        "conversion_time",
-        "conversion_value",
-        F.col("conversion_currency"),
-        F.lit(uploaded_at).cast("timestamp").alias("uploaded_at"),
-        F.lit(status).alias("status"),
-        F.lit(attempts).cast("long").alias("attempts"),
+def lead_adjustments(leads: DataFrame, ledger: DataFrame, feed: DataFrame) -> DataFrame:
+    """Corrections of accepted leads: ``RETRACT`` double-counted ones, ``RESTATE`` those whose value changed.
+
+    ``leads`` tells which keys are double counted. A value changed if the feed has the key, but not with a value
+    that was sent last. The restated value is the feed's, the greatest if there are several.
+    """
+    feed = feed.withColumnRenamed(FEED_KEY[0], LEDGER_KEY[0])
+    values = (
+        ledger.where(F.col("status") == UPLOADED)
+        .select(*LEDGER_KEY, "conversion_value", "uploaded_at", F.lit(False).alias("current"))
+        .unionByName(
+            feed.select(*LEDGER_KEY, "conversion_value", F.lit(None).cast("timestamp").alias("uploaded_at"), F.lit(True).alias("current"))
+        )
+        .groupBy(*LEDGER_KEY, "conversion_value")
+        .agg(F.max("uploaded_at").alias("sent_at"), F.max("current").alias("current"))
+    )
+    value = F.struct(F.col("conversion_value").try_cast("double").alias("number"), F.col("conversion_value").alias("text"))
+    keys = values.groupBy(*LEDGER_KEY).agg(
+        F.max(F.when(F.col("current"), value)).alias("new"),
+        F.max("sent_at").alias("last_sent"),
+        F.max(F.when(F.col("current"), F.col("sent_at"))).alias("current_sent"),
     )
+    changed = F.col("new").isNotNull() & ~F.col("current_sent").eqNullSafe(F.col("last_sent"))
+    adjustment = F.when(F.col("double_counted"), F.lit("RETRACT")).when(changed, F.lit("RESTATE"))
+    return leads.join(keys, list(LEDGER_KEY)).select(
+        *LEDGER_KEY,
+        adjustment.alias("adjustment"),
+        F.when(~F.col("double_counted"), F.col("new.text")).alias("conversion_value"),
+    ).where("adjustment is not null")
 
 
 def resend_failed_uploads(ledger: DataFrame) -> DataFrame:

@@ -13,12 +13,14 @@ from leadlens.config import TIER_1, ActivationConfig, DateRange
 from leadlens.operators import activation as act
 from leadlens.operators import identity
 from leadlens.operators import ledger as led
+from leadlens.plans.activation import conversion_feed
+from leadlens.plans.keywords import double_counted_leads
 from leadlens.plans.scoring import export_audience_of
 from leadlens.plans.validation import holdout_deciles, lift_gate_of
 from leadlens.session import run_path, table_path
-from leadlens.sources.delivery import deliver
+from leadlens.sources.delivery import deliver, result_schema
 from leadlens.sources.readers import read_scored, read_sessions, read_table
-from leadlens.sources.tables import store
+from leadlens.sources.tables import commit_rows, committed_rows, store
 from leadlens.streaming.common import read_parquet_or_empty
 
 DAILY_AS_OF = dt.date(2017, 5, 1)
@@ -156,3 +158,24 @@ def daily_activation_run(spark: SparkSession, data_dir: str, as_of: dt.date = DA
         "uploaded",
         "failed",
     )
+
+
+def lead_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads the ad platform should retract or restate, so that bidding stops learning from wrong events."""
+    ledger = read_table(spark, data_dir, "upload_ledger")
+    return led.lead_adjustments(double_counted_leads(spark, data_dir), ledger, conversion_feed(spark, data_dir))
+
+
+def send_adjustments(adjustments: DataFrame, sent: str, **delivery_options) -> DataFrame:
+    """Send the corrections that the table at ``sent`` does not hold as accepted; return all its accepted ones.
+
+    They are recorded together when the last task is done. A repeated task sends its batches again but leaves
+    one record each; a run that breaks off records nothing, and the next one sends its corrections again.
+    """
+    spark, columns = adjustments.sparkSession, schemas.ADJUSTMENT_COLUMNS
+    schema = result_schema(columns)
+    done = committed_rows(spark, sent, schema).where(F.col("status") == led.UPLOADED).alias("done")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"done.{c}")) for c in columns]
+    fresh = adjustments.alias("new").join(done, same, "left_anti")
+    commit_rows(deliver(fresh, columns=columns, dry_run=False, **delivery_options), sent)
+    return committed_rows(spark, sent, schema).where(F.col("status") == led.UPLOADED).select(*columns)

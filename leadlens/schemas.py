@@ -87,6 +87,9 @@ SCORING_SESSIONS = _struct(
     ),
 )
 
+# The same, with the time at which each row landed.
+LANDED_SESSIONS = T.StructType([*SCORING_SESSIONS.fields, T.StructField("exported_at", TIMESTAMP)])
+
 # What following a visitor's cart reads: positions, actions, products and prices of hits.
 CART_SESSIONS = _struct(
     ("session_date", DATE),
@@ -134,6 +137,15 @@ SCORE_HISTORY = _struct(
     ("last_visit_unixts", LONG),
 )
 
+# Visitors whose tier of a date changed when late rows landed.
+TIER_CORRECTIONS = _struct(
+    ("as_of", DATE),
+    ("fullVisitorId", STRING),
+    ("first_tier", STRING),
+    ("final_tier", STRING),
+    ("final_propensity_score", DOUBLE),
+)
+
 # A summary of each run's scores, and the ranks taken from it.
 SCORE_SUMMARIES = _struct(("as_of", DATE), ("sketch", T.BinaryType()))
 RANK_HISTORY = _struct(
@@ -261,3 +273,6 @@ FEED_HEADERS = (
     "Conversion Currency",
 )
 FEED = _struct(*[(name, STRING) for name in FEED_COLUMNS])
+
+# Corrections of uploaded leads, as sent.
+ADJUSTMENT_COLUMNS = ("click_id", "conversion_name", "conversion_time", "adjustment", "conversion_value")

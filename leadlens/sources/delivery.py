@@ -12,7 +12,7 @@ results to the upload ledger exactly once.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,7 +22,7 @@ from leadlens.schemas import FEED_COLUMNS
 
 UPLOADED, FAILED = "UPLOADED", "FAILED"
 
-RESULT_FIELDS = [T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS] + [
+_SENT_FIELDS = [
     T.StructField("partition_id", T.IntegerType(), False),
     T.StructField("batch_no", T.LongType(), False),
     T.StructField("status", T.StringType(), False),
@@ -30,7 +30,14 @@ RESULT_FIELDS = [T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS] +
     T.StructField("duration_ms", T.LongType(), False),
     T.StructField("error", T.StringType(), True),
 ]
-RESULT_SCHEMA = T.StructType(RESULT_FIELDS)
+
+
+def result_schema(columns: Sequence[str] = FEED_COLUMNS) -> T.StructType:
+    """The text columns that were sent, and how their sending went."""
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns] + _SENT_FIELDS)
+
+
+RESULT_SCHEMA = result_schema()
 
 
 def send_with_retries(
@@ -61,14 +68,16 @@ def deliver(
     backoff_ms: int = 500,
     dry_run: bool = True,
     sleep: Callable[[float], None] = time.sleep,
+    columns: Sequence[str] = FEED_COLUMNS,
 ) -> DataFrame:
     """One result row per feed row: its batch, status and attempts.
 
+    ``columns`` are the text columns to send.
     ``dry_run=True`` sends nothing and marks every row uploaded with zero attempts.
     """
     if not dry_run and send is None:
         raise ValueError("a live delivery needs a send function")
-    cols = list(FEED_COLUMNS)
+    cols, schema = list(columns), result_schema(columns)
 
     def emit(rows: pd.DataFrame, pid: int, batch_no: int) -> pd.DataFrame:
         started = time.monotonic()
@@ -83,7 +92,7 @@ def deliver(
         out["status"] = status
         out["attempts"] = attempts
         out["error"] = error
-        return out[[f.name for f in RESULT_FIELDS]]
+        return out[schema.names]
 
     def run_partition(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
@@ -101,7 +110,7 @@ def deliver(
         if len(pending):
             yield emit(pending, pid, batch_no)
 
-    return feed.select(*cols).mapInPandas(run_partition, RESULT_SCHEMA)
+    return feed.select(*cols).mapInPandas(run_partition, schema)
 
 
 def receipts(results: DataFrame) -> DataFrame:

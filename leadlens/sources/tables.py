@@ -49,6 +49,25 @@ def stored_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]
     return spark.read.parquet(f"{path}/runs/{run}")
 
 
+def commit_rows(df: DataFrame, path: str) -> None:
+    """Add the rows of ``df`` to the table at ``path``, all of them or none.
+
+    Spark keeps the output of one attempt of each task, and a log entry made after the last task makes the rows
+    part of the table: repeated tasks add nothing twice, and an aborted run adds nothing.
+    """
+    run = uuid.uuid4().hex
+    df.write.parquet(f"{path}/runs/{run}")
+    entry = df.sparkSession.createDataFrame([(None, run, dt.datetime.now(dt.timezone.utc))], _LOG)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
+
+
+def committed_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that finished runs of :func:`commit_rows` added."""
+    runs = read_parquet_or_empty(spark, f"{path}/log", _LOG).select("run").collect()  # one row per run
+    folders = [f"{path}/runs/{row.run}" for row in runs]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def input_version(spark: SparkSession, path: str) -> str:
     """A text that changes when a file under ``path`` is added, removed or rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
