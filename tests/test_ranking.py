@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadlens.operators.ranking import assign_deciles, percentile_rank
+from leadlens.plans.scoring import rank_stored
 
 
 def _scores(spark, n, ties, groups=1, seed=7):
@@ -93,3 +94,24 @@ def test_recommended_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 409600
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+@pytest.mark.parametrize("ties", [0, 1, 3])
+def test_stored_rows_are_ranked_without_moving_them(spark, scratch, ties):
+    _scores(spark, 700, ties, groups=5).write.parquet(f"{scratch}/scores")
+    stored = spark.read.parquet(f"{scratch}/scores")
+    ranked = rank_stored(stored, by=["g"])
+    ntile = F.ntile(10).over(Window.partitionBy("g").orderBy("raw_score", "fullVisitorId"))
+    want = {(r.g, r.fullVisitorId): r.d for r in stored.withColumn("d", ntile).collect()}
+    assert {(r.g, r.fullVisitorId): r.score_decile for r in ranked.collect()} == want
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+
+
+def test_stored_groups_of_few_rows_fill_the_first_buckets(spark, scratch):
+    _scores(spark, 7, 2, groups=3).write.parquet(f"{scratch}/few")
+    stored = spark.read.parquet(f"{scratch}/few")
+    ntile = F.ntile(10).over(Window.partitionBy("g").orderBy("raw_score", "fullVisitorId"))
+    want = {(r.g, r.fullVisitorId): r.d for r in stored.withColumn("d", ntile).collect()}
+    assert {(r.g, r.fullVisitorId): r.score_decile for r in rank_stored(stored, by=["g"]).collect()} == want
+    assert rank_stored(stored.where("false"), by=["g"]).count() == 0
