@@ -6,7 +6,7 @@ Each stage takes ``(spark, docs, data_dir)`` and works on what the stage before
 2. keep one document of each near-duplicate group, the one with the smallest ``doc_id``;
 3. cut passages of 50 bytes or more that a document with a smaller ``doc_id`` also has;
 4. drop documents that hold passages of the benchmark in ``data_dir``;
-5. encode the texts as vocabulary pieces.
+5. encode the texts as vocabulary pieces, each in two different segmentations if it has them.
 
 All but the last return the columns of ``docs``. Rows without a ``doc_id`` pass stages 2 to 4
 unchanged; rows that share a ``doc_id`` are one document, of which stage 3 keeps one row. An
@@ -64,7 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return pieces.sample_segmentations(docs, piece_model(), samples=1)
+    return pieces.sample_segmentations(docs, piece_model())
 
 
 STAGES = [

@@ -41,3 +41,10 @@ def test_missing_languages_are_named_and_other_columns_stay(spark, scratch):
     named = corpus_pipeline.name_languages(spark, docs, scratch)
     assert {r.doc_id: r.lang for r in named.collect()} == {i: ["ab", "cd"][i % 2] for i in range(60)}
     assert named.columns == corpus_pipeline.cut_repeats(spark, docs, scratch).columns == docs.columns
+
+
+@needs_vocabulary
+def test_texts_are_encoded_in_two_segmentations(spark, scratch):
+    docs = spark.createDataFrame([(1, prose(1, 40))], "doc_id long, text string")
+    found = corpus_pipeline.encode(spark, docs, scratch).collect()
+    assert [r.sample for r in found] == [1, 2] and found[0].pieces != found[1].pieces
