@@ -5,8 +5,9 @@ import datetime as dt
 from sessions import frame, hit, session
 
 from leadlens.config import ScoringModel, Term
+from leadlens.operators.monitoring import score_stability
 from leadlens.plans import features, history, monitoring, scoring
-from leadlens.sources.tables import input_version, read_dates, replace_dates
+from leadlens.sources.tables import input_version, read_dates, replace_dates, store
 
 FIRST, SECOND = dt.date(2017, 4, 1), dt.date(2017, 4, 2)
 
@@ -54,3 +55,20 @@ def test_history_is_reused_until_the_sessions_change(spark, scratch, monkeypatch
     assert input_version(spark, source) != version
     assert {r.fullVisitorId for r in history.rolling_scores(spark, scratch).collect()} == {"a", "b"}
     assert len(runs) == 2
+
+
+def test_tier_churn_shuffles_one_row_per_visitor(spark, scratch):
+    day = [dt.date(2017, 4, n) for n in range(1, 7)]
+    high, warm = "TIER_1_HIGH_INTENT", "TIER_2_WARM"
+    rows = [("stays", d, high) for d in day[:4]] + [("moves", day[0], high), ("moves", day[1], warm), ("back", day[0], warm), ("back", day[2], warm)]
+    rows += [(None, day[0], high), (None, day[1], high), ("late", day[5], warm)]
+    churn = score_stability(spark.createDataFrame(rows, "fullVisitorId string, as_of date, activation_tier string"))
+    found = {r.as_of.day: (r.carried_over, r.tier_changes, r.change_pct, r.entered, r.left) for r in churn.collect()}
+    # A row without a visitor id enters and leaves every day; nobody was scored on the fifth day.
+    assert found == {2: (2, 1, 50.0, 1, 2), 3: (1, 0, 0.0, 1, 2), 4: (1, 0, 0.0, 0, 1), 5: (0, 0, None, 0, 1), 6: (0, 0, None, 1, 0)}
+
+    visitors = spark.range(2_000).selectExpr("CAST(id AS string) AS fullVisitorId", "explode(sequence(DATE'2017-04-01', DATE'2017-04-30')) AS as_of")
+    stored = store(visitors.selectExpr("*", f"'{warm}' AS activation_tier").coalesce(1), f"{scratch}/by_visitor")
+    churn = score_stability(stored)
+    assert churn.count() == 29 and "Join" not in churn._jdf.queryExecution().executedPlan().toString()
+    assert score_stability(stored.limit(0)).count() == 0
