@@ -25,15 +25,21 @@ def _points(sketch: str) -> Column:
 
 
 def _share_below(points: str, value: str) -> Column:
-    share = F.size(F.filter(points, lambda p: p < F.col(value))) / F.size(points)
+    """The share of the ascending ``points`` below ``value``, found by halving."""
+    halves = F.array(*[F.lit(1 << bit) for bit in reversed(range(POINTS.bit_length()))])
+
+    def reach(below: Column, step: Column) -> Column:
+        return F.when(F.get(points, below + step - 1) < F.col(value), below + step).otherwise(below)
+
+    share = F.aggregate(halves, F.lit(0), reach) / F.size(points)
     return F.when(F.col(points).isNotNull(), share)
 
 
 def ranks_over_time(scores: DataFrame, sketches: DataFrame, run: str = "as_of", value: str = "raw_score") -> DataFrame:
     """Add ``rank_in_run`` and ``rank_in_past``: the share of lower scores in the row's own and in all earlier runs.
 
-    ``sketches`` holds the summaries of these runs and of earlier ones. Each different score of a run is
-    looked up once, so equal scores have equal ranks.
+    ``sketches`` holds the summaries of these runs and of earlier ones. Every row looks its score up in the
+    points of its run, one small row for each run, so no row is moved.
     """
     earlier = sketches.select(F.col(run).alias("_earlier"), F.col("sketch").alias("_sketch"))
     asked = scores.select(run).distinct()
@@ -41,11 +47,8 @@ def ranks_over_time(scores: DataFrame, sketches: DataFrame, run: str = "as_of",
     past = asked.join(earlier, F.col("_earlier") < F.col(run)).groupBy(run).agg(F.kll_merge_agg_double("_sketch").alias("_past"))
     past = past.select(run, _points("_past").alias("_past_points"))
     known = sketches.select(run, _points("sketch").alias("_points")).join(past, run, "left")
-    different = scores.select(run, value).distinct().join(known, run)
-    ranks = different.select(
-        run,
-        value,
+    return scores.join(F.broadcast(known), run).select(
+        *scores.columns,
         _share_below("_points", value).alias("rank_in_run"),
         _share_below("_past_points", value).alias("rank_in_past"),
     )
-    return scores.join(ranks, [run, value])

@@ -45,3 +45,14 @@ def test_history_of_ranks(spark):
         found = ranks.collect()
         assert len(found) == len(rows)
         assert_close(found, scores)
+
+
+def test_ranks_move_no_rows(spark):
+    scores = [(run, float(score)) for run in (1, 2) for score in range(quantiles.POINTS)]
+    table = spark.createDataFrame(scores, "as_of int, raw_score double")
+    asked = spark.createDataFrame([(2, -5.0), (2, 0.0), (2, 1e9), (2, 7.5)], table.schema)
+    ranked = quantiles.ranks_over_time(asked, quantiles.summarise(table))
+    above_summaries = ranked._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert "BroadcastHashJoin" in above_summaries and "SortMergeJoin" not in above_summaries
+    found = {r.raw_score: r.rank_in_run for r in ranked.collect()}
+    assert (found[-5.0], found[0.0], found[1e9]) == (0.0, 0.0, 1.0) and abs(found[7.5] - 8 / quantiles.POINTS) < 0.01
