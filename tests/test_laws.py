@@ -32,6 +32,13 @@ def test_merge_is_order_independent(spark):
     assert normalized(at_once) == normalized(stepwise) == normalized(reversed_)
 
 
+def test_merge_of_numbers_sorts_no_rows(spark):
+    rows = [("a", 1, 9.0), ("a", 3, None), ("a", 2, 8.0), ("b", 1, 7.0), (None, 1, 5.0), (None, 2, 6.0)]
+    merged = merge_current(spark.createDataFrame(rows, "fullVisitorId string, as_of int, raw_score double"))
+    assert {tuple(r) for r in merged.collect()} == {("a", 3, None), ("b", 1, 7.0), (None, 2, 6.0)}
+    assert "Sort" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hash_ignores_case_and_surrounding_spaces(spark):
     ids = read_table(spark, data_dir("sf0.01"), "visitor_identities")
     noisy = ids.withColumn("email", F.concat(F.lit("  "), F.upper("email"), F.lit("\t ")))
