@@ -72,3 +72,9 @@ def test_tier_churn_shuffles_one_row_per_visitor(spark, scratch):
     churn = score_stability(stored)
     assert churn.count() == 29 and "Join" not in churn._jdf.queryExecution().executedPlan().toString()
     assert score_stability(stored.limit(0)).count() == 0
+
+
+def test_volume_is_counted_without_a_folder_per_date(spark, scratch, monkeypatch):
+    frame(spark, [session("a", 1, hits=[hit("2", "sku")])]).write.parquet(f"{scratch}/ga_sessions.parquet")
+    monkeypatch.setattr(history, "replace_dates", None)
+    assert history.volume_anomalies(spark, scratch).count() == 30
