@@ -31,8 +31,7 @@ def _bucket(n: int):
     return F.pmod(F.xxhash64(VISITOR), F.lit(n)).cast("int").alias("bucket")
 
 
-def visit_partials(sessions: DataFrame, buckets: int) -> DataFrame:
-    signals = session_signals(sessions, with_skus=False)
+def visit_partials(signals: DataFrame, buckets: int) -> DataFrame:
     return signals.groupBy(_bucket(buckets), VISITOR, VISIT).agg(
         F.count(F.lit(1)).alias("visit_rows"),
         F.sum("pageviews").alias("pageviews"),
@@ -44,8 +43,7 @@ def visit_partials(sessions: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def sku_partials(sessions: DataFrame, buckets: int) -> DataFrame:
-    signals = session_signals(sessions)
+def sku_partials(signals: DataFrame, buckets: int) -> DataFrame:
     return signals.select(_bucket(buckets), VISITOR, F.explode_outer("skus").alias("sku")).where(F.col("sku").isNotNull()).distinct()
 
 
@@ -100,14 +98,15 @@ def start_visitor_features(
     visits_path, skus_path, features_path = f"{state}/visits", f"{state}/skus", f"{state}/features"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Both partial tables read the batch; keep it for the second pass.
-        rows = batch.where(F.col("session_date").between(F.lit(window.start), F.lit(window.end))).persist()
-        new_visits, new_skus = visit_partials(rows, buckets), sku_partials(rows, buckets)
+        rows = batch.where(F.col("session_date").between(F.lit(window.start), F.lit(window.end)))
+        # Both partial tables read the batch; only its narrow form is kept, as hits take many times their size on disk.
+        signals = session_signals(rows).persist()
+        new_visits, new_skus = visit_partials(signals, buckets), sku_partials(signals, buckets)
         try:
             write_batch_partition(new_visits, visits_path, batch_id, ("bucket",))
             write_batch_partition(new_skus, skus_path, batch_id, ("bucket",))
         finally:
-            rows.unpersist()
+            signals.unpersist()
         visits = read_parquet_or_empty(spark, visits_path, with_batch_id(new_visits.schema))
         skus = read_parquet_or_empty(spark, skus_path, with_batch_id(new_skus.schema))
         touched = visits.where(F.col("batch_id") == batch_id).select("bucket").distinct()
@@ -124,7 +123,7 @@ def start_visitor_features(
             .parquet(features_path)
         )
 
-    return run(read_stream(spark, source, schemas.SESSIONS), handle, checkpoint, available_now)
+    return run(read_stream(spark, source, schemas.SCORING_SESSIONS), handle, checkpoint, available_now)
 
 
 def read_visitor_features(spark: SparkSession, state: str) -> DataFrame:

@@ -16,6 +16,7 @@ from leadlens.sources.readers import read_sessions
 from leadlens.streaming import features as feature_stream
 from leadlens.streaming import kpis as kpi_stream
 from oracle import data_dir, normalized
+from sessions import frame, hit, session
 
 
 def _landing(spark, scratch, parts):
@@ -84,3 +85,13 @@ def test_conversion_feed_stream_survives_restart(spark, scratch):
     routed = route_conversions(scored)
     assert normalized(feed_stream.read_feed(spark, out).collect()) == normalized(conversion_feed(routed).collect())
     assert normalized(feed_stream.read_rejects(spark, out).collect()) == normalized(conversion_rejects(routed).collect())
+
+
+def test_visitor_features_keep_only_what_they_count(spark, scratch, monkeypatch):
+    read, asked = feature_stream.read_stream, []
+    monkeypatch.setattr(feature_stream, "read_stream", lambda s, path, schema: asked.append(schema) or read(s, path, schema))
+    frame(spark, [session("a", 1, hits=[hit("2", "sku")])]).write.parquet(f"{scratch}/landing")
+    feature_stream.start_visitor_features(spark, f"{scratch}/landing", f"{scratch}/state", f"{scratch}/ckpt", APRIL_2017).awaitTermination()
+    row = feature_stream.read_visitor_features(spark, f"{scratch}/state").first()
+    assert (row.fullVisitorId, row.product_detail_views, row.unique_products_viewed) == ("a", 1, 1)
+    assert "v2ProductName" not in asked[0].simpleString() and "pagePath" not in asked[0].simpleString()
