@@ -24,6 +24,7 @@ from leadlens.sources.tables import commit_rows, committed_rows, store
 from leadlens.streaming.common import read_parquet_or_empty
 
 DAILY_AS_OF = dt.date(2017, 5, 1)
+BATCHES_PER_TASK = 10
 LEDGER = "upload_ledger_appended"  # shared by all delivery jobs, so that none resends what another sent
 
 
@@ -49,6 +50,16 @@ def record_delivery(results: DataFrame, appended: str, batch_id: int, at: dt.dat
     rows.write.mode("append").parquet(appended)
 
 
+def in_even_tasks(rows: DataFrame, batch_size: int = 500) -> DataFrame:
+    """Store the rows to send and deal them out to tasks of about ``BATCHES_PER_TASK`` batches.
+
+    A refused batch keeps its task waiting, so a task's time depends on its batches. By size alone, a million
+    of these short rows can end up in one task.
+    """
+    stored = store(rows, run_path(rows.sparkSession, "rows_to_send"))
+    return stored.repartition(max(1, -(-stored.count() // (BATCHES_PER_TASK * batch_size))))
+
+
 def deliver_new(feed: DataFrame, ledger: DataFrame, appended: str, dry_run: bool = True, **delivery_options) -> DataFrame:
     """Send the feed rows whose keys were never accepted; append what was sent to the ledger.
 
@@ -58,7 +69,7 @@ def deliver_new(feed: DataFrame, ledger: DataFrame, appended: str, dry_run: bool
     """
     spark = feed.sparkSession
     sendable = feed.dropna(subset=["google_click_id", "conversion_time", "conversion_value"])
-    fresh = led.new_conversions(sendable, ledger)
+    fresh = in_even_tasks(led.new_conversions(sendable, ledger), delivery_options.get("batch_size", 500))
     results = store(deliver(fresh, dry_run=dry_run, **delivery_options), run_path(spark, "delivery_results"))
     if not dry_run:
         now = dt.datetime.now(dt.timezone.utc)
@@ -176,6 +187,6 @@ def send_adjustments(adjustments: DataFrame, sent: str, **delivery_options) -> D
     schema = result_schema(columns)
     done = committed_rows(spark, sent, schema).where(F.col("status") == led.UPLOADED).alias("done")
     same = [F.col(f"new.{c}").eqNullSafe(F.col(f"done.{c}")) for c in columns]
-    fresh = adjustments.alias("new").join(done, same, "left_anti")
+    fresh = in_even_tasks(adjustments.alias("new").join(done, same, "left_anti"), delivery_options.get("batch_size", 500))
     commit_rows(deliver(fresh, columns=columns, dry_run=False, **delivery_options), sent)
     return committed_rows(spark, sent, schema).where(F.col("status") == led.UPLOADED).select(*columns)

@@ -8,7 +8,8 @@ from test_activation import scored
 from leadlens import schemas
 from leadlens.operators import learning
 from leadlens.operators.monitoring import row_fingerprint
-from leadlens.plans.delivery import ActivationRun, deliver_batch, deliver_or_hold
+from leadlens.plans.delivery import ActivationRun, deliver_batch, deliver_new, deliver_or_hold
+from leadlens.schemas import FEED_COLUMNS
 from leadlens.streaming.common import read_parquet_or_empty
 
 
@@ -72,3 +73,11 @@ def test_learned_probabilities(spark):
 def test_rows_a_microsecond_apart_have_different_fingerprints(spark):
     times = spark.range(2).select(F.timestamp_micros(F.col("id") + 1_491_300_000_000_000).alias("at"))
     assert times.select(row_fingerprint(times)).distinct().count() == 2
+
+
+def test_many_short_rows_are_sent_by_many_tasks(spark, scratch):
+    ledger = spark.createDataFrame([], schemas.UPLOAD_LEDGER)
+    columns = [F.concat(F.lit(f"{c} "), F.col("id").cast("string")).alias(c) for c in FEED_COLUMNS]
+    feed = spark.range(0, 2_000, 1, 1).select(*columns)  # made up for the test
+    sent = deliver_new(feed, ledger, f"{scratch}/ledger", batch_size=10).groupBy("partition_id").count().collect()
+    assert len(sent) == 20 and max(r["count"] for r in sent) <= 110 and sum(r["count"] for r in sent) == 2_000
