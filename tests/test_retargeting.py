@@ -62,6 +62,16 @@ def test_finds_the_most_similar_buyer_of_nearly_all(spark):
     assert len(expected) > 100 and len(reached) >= 0.9 * len(expected)
 
 
+def test_few_shared_products_always_find_the_smallest_set(spark):
+    rows = [(f"b{n:02d}", ["hot", *(f"s{n}-{i}" for i in range(n % 5 + 1)), "top"]) for n in range(40)]
+    rows += [(f"c{n:03d}", [f"x{n}", f"y{n}", f"z{n}"]) for n in range(1_000)]
+    table = spark.createDataFrame(rows, "fullVisitorId string, products array<string>")
+    asked = [("a1", ["hot"]), ("a2", ["hot", "top"]), ("a3", ["hot", "other", "top"]), *((f"d{n:03d}", [f"x{n}"]) for n in range(1_000))]
+    found = {tuple(r) for r in most_similar(spark.createDataFrame(asked, table.schema), table).collect()}
+    popular = {("a1", "b00", 1 / 3), ("a2", "b00", 2 / 3), ("a3", "b00", 0.5)}
+    assert found == popular | {(f"d{n:03d}", f"c{n:03d}", 1 / 3) for n in range(1_000)}
+
+
 def test_nobody_to_compare_with(spark):
     table = spark.createDataFrame([("v", ["a"])], "fullVisitorId string, products array<string>")
     assert most_similar(table, table.limit(0)).count() == 0
