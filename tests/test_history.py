@@ -29,6 +29,24 @@ def test_an_empty_rerun_clears_its_date_only(spark, scratch):
     assert earlier.count() == 2
 
 
+def test_dates_without_folders_are_replaced_one_by_one(spark, scratch):
+    path = f"{scratch}/history"
+    rows = spark.createDataFrame([(FIRST, 1), (SECOND, 2)], "as_of date, v int")
+    replace_dates(rows, path, [FIRST, SECOND], folders=False)
+    replace_dates(rows.where("v = 2").withColumn("v", rows.v + 7), path, [SECOND], folders=False)
+    stored = read_dates(spark, path, rows.schema, [FIRST, SECOND])
+    assert sorted((r.as_of, r.v) for r in stored.collect()) == [(FIRST, 1), (SECOND, 9)]
+    replace_dates(rows.where("v = 1"), path, [FIRST, SECOND])
+    assert [(r.as_of, r.v) for r in read_dates(spark, path, rows.schema, [FIRST, SECOND]).collect()] == [(FIRST, 1)]
+
+
+def test_ranks_are_stored_without_sorting_them_by_date(spark, scratch):
+    frame(spark, [session("a", 1, hits=[hit("2", "sku")])]).write.parquet(f"{scratch}/ga_sessions.parquet")
+    ranks = history.percentile_rank_history(spark, scratch)
+    files = ranks.inputFiles()
+    assert ranks.count() > 1 and files and not any("as_of=" in file for file in files)
+
+
 def test_consumers_share_one_scoring_run(spark, scratch, monkeypatch):
     source, runs = f"{scratch}/ga_sessions.parquet", []
     compute = features.feat.visitor_features
